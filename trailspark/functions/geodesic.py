@@ -1,13 +1,15 @@
 """Distances on the WGS-84 ellipsoid as native Spark column expressions.
 
-``with_geodesic_km`` adds the ellipsoidal geodesic distance between two
-coordinate pairs with Vincenty's inverse formula (1975). The iteration count is
-fixed, and each iteration is a separate projection: Catalyst keeps the steps
-apart instead of inlining one into the next, so the expression tree stays
-linear in the number of iterations and every step runs inside whole-stage code
-generation. Five iterations reach sub-millimetre precision for any pair that is
-not nearly antipodal; for those (where Vincenty does not converge) the result
-falls back to a great-circle distance on a sphere of the mean radius.
+``geodesic_km`` is the ellipsoidal geodesic distance between two coordinate
+pairs as a single column expression. Short hops (the vast majority of GPS
+steps) take the straight-line chord between the Earth-centred positions on the
+ellipsoid and convert it to an arc, which is exact to a few parts in 1e9 below
+20 km. Longer hops use Vincenty's inverse formula (1975) with a fixed number of
+iterations carried through ``aggregate``, so the expression keeps a fixed size
+wherever the optimizer inlines it. Five iterations reach sub-millimetre
+precision for any pair that is not nearly antipodal; for those (where Vincenty
+does not converge) the result falls back to a great-circle distance on a
+sphere of the mean radius.
 
 ``ecef_km`` and ``chord_km`` give Earth-centred coordinates and straight-line
 chord lengths, used to bucket places for spatial joins: a chord is never longer
@@ -69,90 +71,87 @@ def _great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
     return 2 * MEAN_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def with_geodesic_km(
-    df: DataFrame,
-    lat1: str,
-    lon1: str,
-    lat2: str,
-    lon2: str,
-    out: str,
-    iterations: int = DEFAULT_ITERATIONS,
-) -> DataFrame:
-    """Add column ``out``: WGS-84 geodesic distance in km from (lat1, lon1) to (lat2, lon2).
+def _vincenty_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, iterations: int) -> Column:
+    """Vincenty's inverse formula as one higher-order expression.
 
-    Null when any input is null. Longitude differences wrap at the antimeridian.
-    Adds one projection per iteration; intermediate columns are dropped.
+    The iteration state (longitude on the auxiliary sphere and its previous
+    value, plus the constant reduced-latitude terms) is carried through
+    ``aggregate`` so the expression has a fixed size however it is inlined.
     """
     f = WGS84_F
-    p = "__geo_"
-    keep = df.columns
-
-    def c(name: str) -> Column:
-        return F.col(p + name)
-
-    u1 = F.atan((1 - f) * F.tan(F.radians(F.col(lat1))))
-    u2 = F.atan((1 - f) * F.tan(F.radians(F.col(lat2))))
-    consts = ["L", "sU1", "cU1", "sU2", "cU2"]
-    cur = df.select(
-        *keep,
-        F.radians(wrapped_longitude_delta(lon1, lon2)).alias(p + "L"),
-        F.sin(u1).alias(p + "sU1"),
-        F.cos(u1).alias(p + "cU1"),
-        F.sin(u2).alias(p + "sU2"),
-        F.cos(u2).alias(p + "cU2"),
-    ).withColumn(p + "lam", c("L"))
-    base = keep + [p + n for n in consts]
-
-    def terms(lam: Column) -> dict[str, Column]:
-        """Vincenty's auxiliary quantities for the current longitude on the auxiliary sphere."""
-        sl, cl = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt((c("cU2") * sl) ** 2 + (c("cU1") * c("sU2") - c("sU1") * c("cU2") * cl) ** 2)
-        cos_sigma = c("sU1") * c("sU2") + c("cU1") * c("cU2") * cl
-        sin_alpha = F.when(sin_sigma == 0.0, F.lit(0.0)).otherwise(c("cU1") * c("cU2") * sl / sin_sigma)
+    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
+    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
+    big_l = F.radians(wrapped_longitude_delta(lon1, lon2))
+    init = F.struct(
+        big_l.alias("L"), F.sin(u1).alias("sU1"), F.cos(u1).alias("cU1"),
+        F.sin(u2).alias("sU2"), F.cos(u2).alias("cU2"), big_l.alias("lam"), (big_l + 1.0).alias("prev"),
+    )
+
+    def terms(s: Column) -> dict[str, Column]:
+        sl, cl = F.sin(s["lam"]), F.cos(s["lam"])
+        sin_sigma = F.sqrt((s["cU2"] * sl) ** 2 + (s["cU1"] * s["sU2"] - s["sU1"] * s["cU2"] * cl) ** 2)
+        cos_sigma = s["sU1"] * s["sU2"] + s["cU1"] * s["cU2"] * cl
+        sin_alpha = F.when(sin_sigma == 0.0, F.lit(0.0)).otherwise(s["cU1"] * s["cU2"] * sl / sin_sigma)
         cos2_alpha = 1.0 - sin_alpha * sin_alpha
         cos_2sigma_m = F.when(cos2_alpha == 0.0, F.lit(0.0)).otherwise(
-            cos_sigma - 2.0 * c("sU1") * c("sU2") / cos2_alpha
+            cos_sigma - 2.0 * s["sU1"] * s["sU2"] / cos2_alpha
         )
-        return {
-            "sS": sin_sigma,
-            "cS": cos_sigma,
-            "sig": F.atan2(sin_sigma, cos_sigma),
-            "sA": sin_alpha,
-            "c2A": cos2_alpha,
-            "c2Sm": cos_2sigma_m,
-        }
-
-    def next_lambda(t: dict[str, Column]) -> Column:
+        return {"sS": sin_sigma, "cS": cos_sigma, "sig": F.atan2(sin_sigma, cos_sigma), "sA": sin_alpha,
+                "c2A": cos2_alpha, "c2Sm": cos_2sigma_m}
+
+    def step(s: Column, _: Column) -> Column:
+        t = terms(s)
         cc = f / 16.0 * t["c2A"] * (4.0 + f * (4.0 - 3.0 * t["c2A"]))
-        return c("L") + (1.0 - cc) * f * t["sA"] * (
+        lam = s["L"] + (1.0 - cc) * f * t["sA"] * (
             t["sig"] + cc * t["sS"] * (t["c2Sm"] + cc * t["cS"] * (-1.0 + 2.0 * t["c2Sm"] * t["c2Sm"]))
         )
+        return F.struct(s["L"].alias("L"), s["sU1"].alias("sU1"), s["cU1"].alias("cU1"), s["sU2"].alias("sU2"),
+                        s["cU2"].alias("cU2"), lam.alias("lam"), s["lam"].alias("prev"))
+
+    def finish(s: Column) -> Column:
+        t = terms(s)
+        ep2 = (WGS84_A_M**2 - WGS84_B_M**2) / WGS84_B_M**2
+        u_sq = t["c2A"] * ep2
+        a_coef = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
+        b_coef = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
+        c2sm = t["c2Sm"]
+        delta_sigma = b_coef * t["sS"] * (
+            c2sm + b_coef / 4.0 * (
+                t["cS"] * (-1.0 + 2.0 * c2sm * c2sm)
+                - b_coef / 6.0 * c2sm * (-3.0 + 4.0 * t["sS"] * t["sS"]) * (-3.0 + 4.0 * c2sm * c2sm)
+            )
+        )
+        converged = (F.abs(s["lam"] - s["prev"]) < 1e-9) & (F.abs(s["lam"]) <= math.pi)
+        return (
+            F.when(t["sS"] == 0.0, F.lit(0.0))
+            .when(converged, WGS84_B_M / 1000.0 * a_coef * (t["sig"] - delta_sigma))
+            .otherwise(_great_circle_km(lat1, lon1, lat2, lon2))
+        )
 
-    for _ in range(iterations):
-        # Each iteration is one projection that reads the previous longitude as a
-        # column; repeated sub-terms inside it are shared by code generation.
-        cur = cur.select(*base, next_lambda(terms(c("lam"))).alias(p + "lam"), c("lam").alias(p + "prev"))
+    return F.aggregate(F.array_repeat(F.lit(0), iterations), init, step, finish)
 
-    t = terms(c("lam"))
-    cur = cur.select(
-        *keep, c("lam"), c("prev"), *[v.alias(p + k) for k, v in t.items() if k != "sA"]
-    )
-    ep2 = (WGS84_A_M**2 - WGS84_B_M**2) / WGS84_B_M**2
-    u_sq = c("c2A") * ep2
-    a_coef = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
-    b_coef = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
-    delta_sigma = b_coef * c("sS") * (
-        c("c2Sm")
-        + b_coef / 4.0 * (
-            c("cS") * (-1.0 + 2.0 * c("c2Sm") ** 2)
-            - b_coef / 6.0 * c("c2Sm") * (-3.0 + 4.0 * c("sS") ** 2) * (-3.0 + 4.0 * c("c2Sm") ** 2)
-        )
-    )
-    vincenty = WGS84_B_M / 1000.0 * a_coef * (c("sig") - delta_sigma)
-    converged = (F.abs(c("lam") - c("prev")) < 1e-9) & (F.abs(c("lam")) <= math.pi)
-    dist = (
-        F.when(c("sS") == 0.0, F.lit(0.0))
-        .when(converged, vincenty)
-        .otherwise(_great_circle_km(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2)))
-    )
-    return cur.select(*keep, dist.alias(out))
+
+# Below this chord length the chord-to-arc conversion on the mean sphere is
+# within a few parts in 1e9 of the ellipsoidal geodesic (error grows with the
+# cube of the distance), so Vincenty's iteration only runs for long hops.
+SHORT_HOP_KM = 20.0
+
+
+def geodesic_km(lat1, lon1, lat2, lon2, iterations: int = DEFAULT_ITERATIONS) -> Column:
+    """WGS-84 geodesic distance in km between two points; null when any input is null.
+
+    Hops up to 20 km (almost all GPS steps) use the ellipsoidal chord converted
+    to an arc; longer ones use Vincenty's formula, evaluated lazily only for
+    those rows. Longitude differences wrap at the antimeridian.
+    """
+    a1, o1, a2, o2 = _col(lat1), _col(lon1), _col(lat2), _col(lon2)
+    chord = chord_km(a1, o1, a2, o2)
+    short = 2.0 * MEAN_RADIUS_KM * F.asin(F.least(F.lit(1.0), chord / (2.0 * MEAN_RADIUS_KM)))
+    return F.when(chord <= SHORT_HOP_KM, short).when(chord.isNotNull(), _vincenty_km(a1, o1, a2, o2, iterations))
+
+
+def with_geodesic_km(
+    df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str, out: str, iterations: int = DEFAULT_ITERATIONS
+) -> DataFrame:
+    """``df`` with column ``out`` = :func:`geodesic_km` of the named columns."""
+    return df.withColumn(out, geodesic_km(lat1, lon1, lat2, lon2, iterations))

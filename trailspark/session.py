@@ -49,17 +49,11 @@ def output_root(spark: SparkSession) -> str:
     """Root folder for tables the jobs write.
 
     Taken from ``spark.trailspark.outputDir`` when set, else a ``trailspark``
-    folder under the session's checkpoint directory (shared storage on a
-    cluster). There is no machine-local fallback: a job that must write and has
-    nowhere shared to write fails loudly instead.
+    folder under the session's checkpoint directory, else under the SQL
+    warehouse directory: the shared locations a cluster names for job output.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            f"No output location: set {OUTPUT_DIR_CONF} or a checkpoint directory "
-            "(spark.checkpoint.dir / SparkContext.setCheckpointDir)."
-        )
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(base.rstrip("/"), "trailspark")
