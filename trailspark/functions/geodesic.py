@@ -71,64 +71,102 @@ def _great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
     return 2 * MEAN_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-def _vincenty_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, iterations: int) -> Column:
-    """Vincenty's inverse formula as one higher-order expression.
+_STATE = ["L", "sU1", "cU1", "sU2", "cU2", "lam", "prev", "sl", "sS", "cS", "sig", "sA", "c2A", "c2Sm", "C", "A", "B"]
 
-    The iteration state (longitude on the auxiliary sphere and its previous
-    value, plus the constant reduced-latitude terms) is carried through
-    ``aggregate`` so the expression has a fixed size however it is inlined.
+
+def _state(**changes: str) -> str:
+    """named_struct text of the iteration state, with some fields replaced."""
+    return "named_struct(" + ", ".join(f"'{k}', {changes.get(k, 's.' + k)}" for k in _STATE) + ")"
+
+
+def _sql_vincenty_km(lat1: str, lon1: str, lat2: str, lon2: str, iterations: int) -> str:
+    """Vincenty's inverse formula as SQL text for one higher-order expression.
+
+    The state (longitude on the auxiliary sphere, its previous value, the
+    reduced-latitude terms and the auxiliary quantities) is carried through
+    ``aggregate``. Each iteration is split into small steps that only read
+    state fields, so the expression stays compact however it is inlined, and
+    it is SQL text so that building it is one call.
     """
-    f = WGS84_F
-    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-    big_l = F.radians(wrapped_longitude_delta(lon1, lon2))
-    init = F.struct(
-        big_l.alias("L"), F.sin(u1).alias("sU1"), F.cos(u1).alias("cU1"),
-        F.sin(u2).alias("sU2"), F.cos(u2).alias("cU2"), big_l.alias("lam"), (big_l + 1.0).alias("prev"),
+    f = repr(WGS84_F)
+    dlon = f"({lon2} - {lon1})"
+    wrapped = f"CASE WHEN {dlon} > 180 THEN {dlon} - 360 WHEN {dlon} < -180 THEN {dlon} + 360 ELSE {dlon} END"
+    big_l = f"radians({wrapped})"
+    u1 = f"atan((1 - {f}) * tan(radians({lat1})))"
+    u2 = f"atan((1 - {f}) * tan(radians({lat2})))"
+    init = "named_struct(" + ", ".join(
+        f"'{k}', {v}"
+        for k, v in {
+            "L": big_l, "sU1": f"sin({u1})", "cU1": f"cos({u1})", "sU2": f"sin({u2})", "cU2": f"cos({u2})",
+            "lam": big_l, "prev": f"{big_l} + 1.0",
+            **{k: "CAST(0.0 AS DOUBLE)" for k in _STATE[7:]},
+        }.items()
+    ) + ")"
+    ep2 = repr((WGS84_A_M**2 - WGS84_B_M**2) / WGS84_B_M**2)
+    steps = {
+        0: _state(
+            sl="sin(s.lam)",
+            sS="sqrt(pow(s.cU2 * sin(s.lam), 2) + pow(s.cU1 * s.sU2 - s.sU1 * s.cU2 * cos(s.lam), 2))",
+            cS="s.sU1 * s.sU2 + s.cU1 * s.cU2 * cos(s.lam)",
+        ),
+        1: _state(sig="atan2(s.sS, s.cS)", sA="CASE WHEN s.sS = 0 THEN 0.0 ELSE s.cU1 * s.cU2 * s.sl / s.sS END"),
+        2: _state(c2A="1.0 - s.sA * s.sA"),
+        3: _state(
+            c2Sm="CASE WHEN s.c2A = 0 THEN 0.0 ELSE s.cS - 2.0 * s.sU1 * s.sU2 / s.c2A END",
+            C=f"{f} / 16.0 * s.c2A * (4.0 + {f} * (4.0 - 3.0 * s.c2A))",
+        ),
+        4: _state(
+            lam=f"s.L + (1.0 - s.C) * {f} * s.sA * (s.sig + s.C * s.sS * (s.c2Sm + s.C * s.cS * "
+            "(-1.0 + 2.0 * s.c2Sm * s.c2Sm)))",
+            prev="s.lam",
+        ),
+        5: _state(
+            A=f"1.0 + s.c2A * {ep2} / 16384.0 * (4096.0 + s.c2A * {ep2} * (-768.0 + s.c2A * {ep2} * "
+            f"(320.0 - 175.0 * s.c2A * {ep2})))",
+            B=f"s.c2A * {ep2} / 1024.0 * (256.0 + s.c2A * {ep2} * (-128.0 + s.c2A * {ep2} * "
+            f"(74.0 - 47.0 * s.c2A * {ep2})))",
+        ),
+    }
+    # Each iteration runs steps 0-4; the final pass recomputes the terms of the
+    # last longitude (steps 0-3) and the series coefficients (step 5).
+    codes = [0, 1, 2, 3, 4] * int(iterations) + [0, 1, 2, 3, 5]
+    step = "(s, k) -> CASE k " + " ".join(f"WHEN {k} THEN {v}" for k, v in steps.items()) + " END"
+    delta_sigma = (
+        "s.B * s.sS * (s.c2Sm + s.B / 4.0 * (s.cS * (-1.0 + 2.0 * s.c2Sm * s.c2Sm) "
+        "- s.B / 6.0 * s.c2Sm * (-3.0 + 4.0 * s.sS * s.sS) * (-3.0 + 4.0 * s.c2Sm * s.c2Sm)))"
+    )
+    great_circle = _sql_great_circle_km(lat1, lon1, lat2, lon2, wrapped)
+    finish = (
+        "s -> CASE WHEN s.sS = 0 THEN 0.0 "
+        "WHEN abs(s.lam - s.prev) < 1e-9 AND abs(s.lam) <= pi() "
+        f"THEN {WGS84_B_M / 1000.0!r} * s.A * (s.sig - {delta_sigma}) "
+        f"ELSE {great_circle} END"
     )
+    return f"aggregate(array({', '.join(map(str, codes))}), {init}, {step}, {finish})"
 
-    def terms(s: Column) -> dict[str, Column]:
-        sl, cl = F.sin(s["lam"]), F.cos(s["lam"])
-        sin_sigma = F.sqrt((s["cU2"] * sl) ** 2 + (s["cU1"] * s["sU2"] - s["sU1"] * s["cU2"] * cl) ** 2)
-        cos_sigma = s["sU1"] * s["sU2"] + s["cU1"] * s["cU2"] * cl
-        sin_alpha = F.when(sin_sigma == 0.0, F.lit(0.0)).otherwise(s["cU1"] * s["cU2"] * sl / sin_sigma)
-        cos2_alpha = 1.0 - sin_alpha * sin_alpha
-        cos_2sigma_m = F.when(cos2_alpha == 0.0, F.lit(0.0)).otherwise(
-            cos_sigma - 2.0 * s["sU1"] * s["sU2"] / cos2_alpha
-        )
-        return {"sS": sin_sigma, "cS": cos_sigma, "sig": F.atan2(sin_sigma, cos_sigma), "sA": sin_alpha,
-                "c2A": cos2_alpha, "c2Sm": cos_2sigma_m}
-
-    def step(s: Column, _: Column) -> Column:
-        t = terms(s)
-        cc = f / 16.0 * t["c2A"] * (4.0 + f * (4.0 - 3.0 * t["c2A"]))
-        lam = s["L"] + (1.0 - cc) * f * t["sA"] * (
-            t["sig"] + cc * t["sS"] * (t["c2Sm"] + cc * t["cS"] * (-1.0 + 2.0 * t["c2Sm"] * t["c2Sm"]))
-        )
-        return F.struct(s["L"].alias("L"), s["sU1"].alias("sU1"), s["cU1"].alias("cU1"), s["sU2"].alias("sU2"),
-                        s["cU2"].alias("cU2"), lam.alias("lam"), s["lam"].alias("prev"))
-
-    def finish(s: Column) -> Column:
-        t = terms(s)
-        ep2 = (WGS84_A_M**2 - WGS84_B_M**2) / WGS84_B_M**2
-        u_sq = t["c2A"] * ep2
-        a_coef = 1.0 + u_sq / 16384.0 * (4096.0 + u_sq * (-768.0 + u_sq * (320.0 - 175.0 * u_sq)))
-        b_coef = u_sq / 1024.0 * (256.0 + u_sq * (-128.0 + u_sq * (74.0 - 47.0 * u_sq)))
-        c2sm = t["c2Sm"]
-        delta_sigma = b_coef * t["sS"] * (
-            c2sm + b_coef / 4.0 * (
-                t["cS"] * (-1.0 + 2.0 * c2sm * c2sm)
-                - b_coef / 6.0 * c2sm * (-3.0 + 4.0 * t["sS"] * t["sS"]) * (-3.0 + 4.0 * c2sm * c2sm)
-            )
-        )
-        converged = (F.abs(s["lam"] - s["prev"]) < 1e-9) & (F.abs(s["lam"]) <= math.pi)
+
+def _sql_great_circle_km(lat1: str, lon1: str, lat2: str, lon2: str, wrapped_dlon: str) -> str:
+    h = (
+        f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({wrapped_dlon}) / 2), 2)"
+    )
+    return f"(2.0 * {MEAN_RADIUS_KM!r} * asin(sqrt(least(1.0, {h}))))"
+
+
+def _sql_chord_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a_km = repr(WGS84_A_M / 1000.0)
+    e2 = repr(WGS84_E2)
+
+    def xyz(lat: str, lon: str) -> tuple[str, str, str]:
+        n = f"({a_km} / sqrt(1.0 - {e2} * pow(sin(radians({lat})), 2)))"
         return (
-            F.when(t["sS"] == 0.0, F.lit(0.0))
-            .when(converged, WGS84_B_M / 1000.0 * a_coef * (t["sig"] - delta_sigma))
-            .otherwise(_great_circle_km(lat1, lon1, lat2, lon2))
+            f"{n} * cos(radians({lat})) * cos(radians({lon}))",
+            f"{n} * cos(radians({lat})) * sin(radians({lon}))",
+            f"{n} * (1.0 - {e2}) * sin(radians({lat}))",
         )
 
-    return F.aggregate(F.array_repeat(F.lit(0), iterations), init, step, finish)
+    p, q = xyz(lat1, lon1), xyz(lat2, lon2)
+    return "sqrt(" + " + ".join(f"pow(({a}) - ({b}), 2)" for a, b in zip(p, q)) + ")"
 
 
 # Below this chord length the chord-to-arc conversion on the mean sphere is
@@ -137,17 +175,28 @@ def _vincenty_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, iterati
 SHORT_HOP_KM = 20.0
 
 
-def geodesic_km(lat1, lon1, lat2, lon2, iterations: int = DEFAULT_ITERATIONS) -> Column:
-    """WGS-84 geodesic distance in km between two points; null when any input is null.
+def geodesic_km_sql(lat1: str, lon1: str, lat2: str, lon2: str, iterations: int = DEFAULT_ITERATIONS) -> str:
+    """SQL text of :func:`geodesic_km` over four SQL expressions (for example quoted column names)."""
+    chord = _sql_chord_km(lat1, lon1, lat2, lon2)
+    short = f"2.0 * {MEAN_RADIUS_KM!r} * asin(least(1.0, ({chord}) / {2.0 * MEAN_RADIUS_KM!r}))"
+    return (
+        f"CASE WHEN ({chord}) <= {SHORT_HOP_KM!r} THEN {short} "
+        f"WHEN ({chord}) IS NOT NULL THEN {_sql_vincenty_km(lat1, lon1, lat2, lon2, iterations)} END"
+    )
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def geodesic_km(lat1: str, lon1: str, lat2: str, lon2: str, iterations: int = DEFAULT_ITERATIONS) -> Column:
+    """WGS-84 geodesic distance in km between two points given by column names; null if any is null.
 
     Hops up to 20 km (almost all GPS steps) use the ellipsoidal chord converted
     to an arc; longer ones use Vincenty's formula, evaluated lazily only for
     those rows. Longitude differences wrap at the antimeridian.
     """
-    a1, o1, a2, o2 = _col(lat1), _col(lon1), _col(lat2), _col(lon2)
-    chord = chord_km(a1, o1, a2, o2)
-    short = 2.0 * MEAN_RADIUS_KM * F.asin(F.least(F.lit(1.0), chord / (2.0 * MEAN_RADIUS_KM)))
-    return F.when(chord <= SHORT_HOP_KM, short).when(chord.isNotNull(), _vincenty_km(a1, o1, a2, o2, iterations))
+    return F.expr(geodesic_km_sql(_quote(lat1), _quote(lon1), _quote(lat2), _quote(lon2), iterations))
 
 
 def with_geodesic_km(

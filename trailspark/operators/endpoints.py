@@ -56,3 +56,24 @@ def endpoint_points(points: DataFrame) -> DataFrame:
                  last_row_value("longitude").alias("longitude")).alias("d"),
     )
     return agg.select("trip", F.inline(F.array_distinct(F.array("o", "d"))))
+
+
+# Reference SQL (DuckDB dialect) for trip_endpoints.
+TRIP_ENDPOINTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM track_points),
+agg AS (
+    SELECT trip,
+           min(seq) AS o_seq, arg_min(segment, seq) AS o_segment, arg_min(step, seq) AS o_step,
+           arg_min(time, seq) FILTER (WHERE time IS NOT NULL) AS o_time,
+           arg_min(latitude, seq) AS o_latitude, arg_min(longitude, seq) AS o_longitude,
+           arg_min(elevation, seq) FILTER (WHERE elevation IS NOT NULL) AS o_elevation,
+           max(seq) AS d_seq
+    FROM p GROUP BY trip
+)
+SELECT a.trip, 'origin' AS endpoint, o_seq AS seq, o_segment AS segment, o_step AS step, o_time AS time,
+       o_latitude AS latitude, o_longitude AS longitude, o_elevation AS elevation
+FROM agg a
+UNION ALL
+SELECT a.trip, 'destination', p.seq, p.segment, p.step, p.time, p.latitude, p.longitude, p.elevation
+FROM agg a JOIN p ON p.trip = a.trip AND p.seq = a.d_seq
+"""

@@ -119,3 +119,13 @@ def nearest_place(
         F.when(matched, F.col("_best._d")).alias("distance_km"),
         *[F.when(matched, F.col(f"_best.{c}")).alias(c) for c in ADDRESS_COLUMNS],
     )
+
+
+# Reference SQL (DuckDB dialect) for reading the address fields of the gazetteer.
+GAZETTEER_ADDRESS_FIELDS_SQL = """
+SELECT place_id, latitude, longitude,
+       address['country'] AS country, address['state'] AS state,
+       CASE WHEN map_contains(address, 'city') THEN address['city'] ELSE address['town'] END AS city,
+       address['suburb'] AS suburb, address['neighbourhood'] AS neighbourhood, address['postcode'] AS postcode
+FROM gazetteer
+"""

@@ -45,3 +45,10 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", st
         *df.columns,
         (F.col("_offset") + F.col("_local") + F.lit(start)).cast("long").alias(name),
     )
+
+
+# Reference SQL (DuckDB dialect) for the ranked point counts per trip.
+POINTS_PER_TRIP_RANKED_SQL = """
+WITH c AS (SELECT trip, count(DISTINCT seq) AS points FROM track_points GROUP BY trip)
+SELECT trip, points, row_number() OVER (ORDER BY points DESC, trip) AS rank FROM c
+"""

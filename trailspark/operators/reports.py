@@ -158,3 +158,15 @@ def approx_median_duration_by_weekday(trips: DataFrame) -> DataFrame:
             F.percentile_approx("distance", 0.5, PERCENTILE_ACCURACY).alias("median_distance"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) for the report that needs no distances.
+DEMAND_BY_WEEKDAY_HOUR_SQL = """
+WITH starts AS (
+    SELECT trip, arg_min(time, seq) FILTER (WHERE time IS NOT NULL) AS origin_time
+    FROM track_points GROUP BY trip
+)
+SELECT strftime(origin_time, '%A') AS origin_weekday, CAST(hour(origin_time) AS BIGINT) AS origin_hour,
+       count(*) AS trips
+FROM starts GROUP BY 1, 2
+"""

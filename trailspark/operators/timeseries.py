@@ -123,3 +123,99 @@ def point_calendar_in_zone(points: DataFrame, zone: str = "UTC") -> DataFrame:
         "trip", "seq", "time", "local_time",
         weekday_name("local_time").alias("weekday"), hour_of_day("local_time").alias("hour"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the time-series views.
+DISTINCT_TRIPS_SQL = "SELECT DISTINCT trip FROM track_points"
+
+COMPLETE_POINTS_SQL = """
+SELECT DISTINCT * FROM track_points
+WHERE trip IS NOT NULL AND segment IS NOT NULL AND step IS NOT NULL AND seq IS NOT NULL AND time IS NOT NULL
+  AND latitude IS NOT NULL AND longitude IS NOT NULL AND elevation IS NOT NULL
+"""
+
+ACTIVE_TRIPS_PER_HOUR_SQL = """
+WITH p AS (SELECT DISTINCT * FROM track_points WHERE time IS NOT NULL)
+SELECT date_trunc('hour', time) AS hour_start, count(*) AS points, count(DISTINCT trip) AS trips
+FROM p GROUP BY 1
+"""
+
+RESAMPLE_MINUTE_MAX_SQL = """
+SELECT * FROM (
+    SELECT date_trunc('minute', time) AS minute, max(trip) AS trip, max(segment) AS segment, max(step) AS step,
+           max(seq) AS seq, max(latitude) AS latitude, max(longitude) AS longitude, max(elevation) AS elevation
+    FROM track_points WHERE time IS NOT NULL GROUP BY 1
+) WHERE trip IS NOT NULL AND segment IS NOT NULL AND step IS NOT NULL AND seq IS NOT NULL
+    AND latitude IS NOT NULL AND longitude IS NOT NULL AND elevation IS NOT NULL
+"""
+
+RESAMPLE_MINUTE_MAX_PER_TRIP_SQL = """
+WITH p AS (SELECT DISTINCT * FROM track_points WHERE time IS NOT NULL)
+SELECT * FROM (
+    SELECT trip, date_trunc('minute', time) AS minute, count(*) AS points, max(seq) AS seq,
+           max(latitude) AS latitude, max(longitude) AS longitude, max(elevation) AS elevation
+    FROM p GROUP BY 1, 2
+) WHERE elevation IS NOT NULL
+"""
+
+RESAMPLE_MONTH_MIN_SQL = """
+WITH t AS (SELECT *, last_day(CAST(time AS DATE)) AS month_end FROM track_points WHERE time IS NOT NULL),
+agg AS (
+    SELECT month_end, min(trip) AS trip, min(segment) AS segment, min(step) AS step, min(seq) AS seq,
+           min(latitude) AS latitude, min(longitude) AS longitude, min(elevation) AS elevation
+    FROM t GROUP BY 1
+),
+months AS (
+    SELECT last_day(CAST(m AS DATE)) AS month_end
+    FROM (SELECT unnest(generate_series(date_trunc('month', min(month_end)), date_trunc('month', max(month_end)),
+                                        INTERVAL 1 MONTH)) AS m FROM t)
+)
+SELECT months.month_end, trip, segment, step, seq, latitude, longitude, elevation
+FROM months LEFT JOIN agg ON agg.month_end = months.month_end
+"""
+
+POINTS_SORTED_BY_TIME_SQL = """
+WITH p AS (SELECT DISTINCT * FROM track_points)
+SELECT row_number() OVER (ORDER BY time ASC NULLS LAST, trip, seq) - 1 AS position,
+       trip, segment, step, seq, time, latitude, longitude, elevation
+FROM p
+"""
+
+POINT_CALENDAR_UTC_SQL = """
+WITH p AS (SELECT DISTINCT * FROM track_points)
+SELECT trip, seq, time, time AS local_time, strftime(time, '%A') AS weekday, CAST(hour(time) AS BIGINT) AS hour
+FROM p
+"""
+
+POINTS_OF_BUSIEST_TRIP_SQL = """
+WITH busiest AS (SELECT trip FROM track_points GROUP BY trip ORDER BY count(*) DESC, trip LIMIT 1)
+SELECT DISTINCT p.* FROM track_points p JOIN busiest USING (trip)
+"""
+
+POINTS_ON_BUSIEST_DAY_SQL = """
+WITH busiest AS (
+    SELECT CAST(time AS DATE) AS d FROM track_points WHERE time IS NOT NULL
+    GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+)
+SELECT DISTINCT p.* FROM track_points p, busiest
+WHERE p.time >= CAST(busiest.d AS TIMESTAMP) AND p.time < CAST(busiest.d AS TIMESTAMP) + INTERVAL 1 DAY
+"""
+
+MERGE_RAW_AND_RESAMPLED_SQL = """
+WITH raw AS (
+    SELECT DISTINCT time, trip, latitude, longitude, elevation, seq FROM track_points
+),
+minutes AS ((""" + RESAMPLE_MINUTE_MAX_SQL + """)),
+u AS (
+    SELECT time, trip, latitude, longitude, elevation, seq, 'raw' AS source,
+           0 AS s, trip AS t, seq AS q, CAST(NULL AS TIMESTAMP) AS m FROM raw
+    UNION ALL
+    SELECT minute, trip, latitude, longitude, elevation, NULL, 'resampled', 1, NULL, NULL, minute FROM minutes
+)
+SELECT time, trip, latitude, longitude, elevation, seq, source FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY trip, latitude, longitude, elevation
+        ORDER BY s DESC, t DESC NULLS LAST, q DESC NULLS LAST, m DESC NULLS LAST) AS rn
+    FROM u
+) WHERE rn = 1
+"""

@@ -98,3 +98,28 @@ def trip_distance_3d_km(points: DataFrame) -> DataFrame:
 def elapsed_seconds(start: str, end: str) -> Column:
     """Seconds between two times with microsecond fractions."""
     return micros_between(start, end) / 1_000_000.0
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating the
+# same results without Spark; the tests compare the queries with it.
+TRIP_ELAPSED_MINUTES_SQL = """
+WITH ends AS (
+    SELECT trip,
+           arg_min(time, seq) FILTER (WHERE time IS NOT NULL) AS first_time,
+           arg_max(time, seq) FILTER (WHERE time IS NOT NULL) AS last_time
+    FROM track_points GROUP BY trip
+)
+SELECT trip,
+       CAST(round_even(date_diff('microsecond', first_time, last_time) / 60000000.0, 0) AS BIGINT) AS elapsed_time
+FROM ends
+"""
+
+TRIP_ELAPSED_INTERVAL_SQL = """
+WITH ends AS (
+    SELECT trip,
+           arg_min(time, seq) FILTER (WHERE time IS NOT NULL) AS first_time,
+           arg_max(time, seq) FILTER (WHERE time IS NOT NULL) AS last_time
+    FROM track_points GROUP BY trip
+)
+SELECT trip, last_time - first_time AS elapsed FROM ends
+"""

@@ -132,3 +132,9 @@ def recording_structure_counts(parsed: DataFrame) -> DataFrame:
         F.size(F.filter(pts, lambda p: p["ele"].isNull())).cast("long").alias("points_without_elevation"),
         later.alias("later_track_points"),
     )
+
+
+# Reference SQL (DuckDB dialect) for file selection.
+SELECT_GPX_FILES_SQL = """
+SELECT path, path AS trip, file_name, size_bytes, modified_at FROM recordings WHERE suffix(file_name, 'gpx')
+"""
