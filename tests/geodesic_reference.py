@@ -47,3 +47,7 @@ def vincenty_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
         c2sm + b_coef / 4 * (cs * (-1 + 2 * c2sm * c2sm) - b_coef / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm))
     )
     return B * a_coef * (sig - ds) / 1000.0
+
+# Note: in double precision this formula loses accuracy for hops of a few
+# centimetres (cancellation in sin(sigma)); tests compare such hops with the
+# absolute allowance of 1e-9 km rather than a relative one.
