@@ -36,6 +36,8 @@ def _norm(v):
 
 
 def rows_of(df) -> list[dict]:
+    if isinstance(df, list):
+        return [r.asDict() if hasattr(r, "asDict") else dict(r) for r in df]
     if isinstance(df, pd.DataFrame):
         return [{k: _norm(v) for k, v in r.items()} for r in df.to_dict("records")]
     return [r.asDict() for r in df.collect()]
