@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.address import address_fields
-from trailspark.functions.geodesic import ecef_km, with_geodesic_km
+from trailspark.functions.geodesic import MEAN_RADIUS_KM, SHORT_HOP_KM, ecef_km, geodesic_km
 from trailspark.schemas import ADDRESS_COLUMNS
 
 DEFAULT_RADIUS_KM = 6.0
@@ -69,49 +69,77 @@ def _neighbour_copies(places: DataFrame, edge_km: float) -> DataFrame:
     )
 
 
-def nearest_place(
-    points: DataFrame,
-    keys: list[str],
-    places: DataFrame,
-    radius_km: float = DEFAULT_RADIUS_KM,
-    lat: str = "latitude",
-    lon: str = "longitude",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+def _nearest_in_cubes(
+    points: DataFrame, keys: list[str], copies: DataFrame, edge: float, radius_km: float, lat: str, lon: str
 ) -> DataFrame:
-    """Attach the nearest place within ``radius_km`` to each row of ``points``.
+    """Best place among those with a chord of at most ``edge`` (cube side) and geodesic <= radius.
 
-    ``points`` must be unique on ``keys``. ``places`` is the output of
-    :func:`place_addresses` (or any frame with place_id, latitude, longitude and
-    the address columns). Returns every column of ``points`` plus ``place_id``,
-    ``distance_km`` and the six address columns, null when nothing is in range.
+    Returns the point columns plus ``_d`` (null when nothing qualifies) and ``_best``.
     """
-    edge = float(radius_km)
     pts = _with_cells(points, lat, lon, edge, "_q")
-    copies = _neighbour_copies(
-        places.select("place_id", "latitude", "longitude", *ADDRESS_COLUMNS), edge
-    ).withColumnsRenamed({"latitude": "_plat", "longitude": "_plon"})
-    if places.count() * 27 <= broadcast_rows:
-        copies = F.broadcast(copies)
     chord = F.sqrt(
         (F.col("_qx") - F.col("_px")) ** 2 + (F.col("_qy") - F.col("_py")) ** 2 + (F.col("_qz") - F.col("_pz")) ** 2
     )
     cond = [pts[c] == copies[c] for c in _CELL] + [chord <= F.lit(edge * (1 + 1e-9) + 1e-9)]
     joined = pts.join(copies, cond, "left").drop(*[copies[c] for c in _CELL])
-    measured = with_geodesic_km(joined, lat, lon, "_plat", "_plon", "_d")
-    in_range = measured.withColumn("_d", F.when(F.col("_d") <= F.lit(edge), F.col("_d")))
+    if radius_km <= SHORT_HOP_KM:
+        # Every candidate is a short hop: the geodesic follows from the chord already at hand.
+        exact = 2.0 * MEAN_RADIUS_KM * F.asin(F.least(F.lit(1.0), chord / (2.0 * MEAN_RADIUS_KM)))
+    else:
+        exact = geodesic_km(lat, lon, "_plat", "_plon")
+    in_range = joined.withColumn("_d", F.when(exact <= F.lit(radius_km), exact))
 
     part = Window.partitionBy(*_CELL, *keys)
     by_distance = part.orderBy(F.col("_d").asc_nulls_last(), F.col("place_id"))
     # Range frame in micrometres: every candidate no more than 1 um farther than this row.
     ties = part.orderBy((F.col("_d") / F.lit(TIE_KM)).asc_nulls_last()).rangeBetween(Window.unboundedPreceding, 1)
     best = F.min_by(F.struct("place_id", "_d", *ADDRESS_COLUMNS), F.when(F.col("_d").isNotNull(), F.col("place_id")))
-    ranked = in_range.select(
+    return in_range.select(
         *points.columns,
-        *_CELL,
         "_d",
         F.row_number().over(by_distance).alias("_rn"),
         best.over(ties).alias("_best"),
-    ).where(F.col("_rn") == 1)
+    ).where(F.col("_rn") == 1).drop("_rn")
+
+
+def nearest_place(
+    points: DataFrame,
+    keys: list[str],
+    places: DataFrame,
+    radius_km: float = DEFAULT_RADIUS_KM,
+    lat: str = "latitude",
+    lon: str = "longitude",
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    coarse_fraction: float = 0.25,
+) -> DataFrame:
+    """Attach the nearest place within ``radius_km`` to each row of ``points``.
+
+    ``points`` must be unique on ``keys``. ``places`` is the output of
+    :func:`place_addresses` (or any frame with place_id, latitude, longitude and
+    the address columns). Returns every column of ``points`` plus ``place_id``,
+    ``distance_km`` and the six address columns, null when nothing is in range.
+
+    The search runs in two passes. The first uses cubes of ``coarse_fraction``
+    of the radius, which hold few candidates; a point whose best candidate there
+    is clearly inside that smaller sphere is final, because any nearer place
+    (or tie) must be among those candidates. Only the remaining points are
+    searched with cubes of the full radius.
+    """
+    radius = float(radius_km)
+    inner = radius * coarse_fraction
+    base = places.select("place_id", "latitude", "longitude", *ADDRESS_COLUMNS)
+    small = places.count() * 27 <= broadcast_rows
+
+    def copies(edge: float) -> DataFrame:
+        c = _neighbour_copies(base, edge).withColumnsRenamed({"latitude": "_plat", "longitude": "_plon"})
+        return F.broadcast(c) if small else c
+
+    first = _nearest_in_cubes(points, keys, copies(inner), inner, radius, lat, lon)
+    settled = F.col("_d").isNotNull() & (F.col("_d") <= F.lit(inner * (1 - 1e-6)))
+    done = first.where(settled)
+    rest = first.where(~settled | F.col("_d").isNull()).select(*points.columns)
+    second = _nearest_in_cubes(rest, keys, copies(radius), radius, radius, lat, lon)
+    ranked = done.unionByName(second)
     matched = F.col("_d").isNotNull()
     return ranked.select(
         *points.columns,
