@@ -7,7 +7,7 @@ import pytest
 
 import brute
 from compare import assert_same_rows
-from conftest import tables
+from tabledirs import tables
 from trailspark.plans import catalog
 
 ADDRESS = ["country", "state", "city", "suburb", "neighbourhood", "postcode"]

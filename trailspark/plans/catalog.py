@@ -10,7 +10,6 @@ rows as read back from what they wrote.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,6 @@ from trailspark.operators.geocode import DEFAULT_RADIUS_KM, nearest_place, place
 from trailspark.operators.ranking import global_row_number
 from trailspark.plans import jobs
 from trailspark.schemas import ADDRESS_COLUMNS, ENRICHED_COLUMNS, FEATURE_COLUMNS, POINT_COLUMNS
-from trailspark.session import output_root
 from trailspark.sources import gpx, responses
 from trailspark.sources.points import distinct_points as dedupe_points
 from trailspark.sources.sinks import EMBEDDED_JDBC_URL, jdbc_url, publish_table, read_jdbc_in_slices, save_and_reload
@@ -48,7 +46,8 @@ def _recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, name: str) -> str:
-    return os.path.join(output_root(spark), name)
+    """A new folder for this call's output under the output root."""
+    return jobs.fresh_layout(spark, name).root
 
 
 # ---- ingestion -------------------------------------------------------------------------
@@ -59,12 +58,12 @@ def select_gpx_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_gpx_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layout = jobs.Layout(_out(spark, "ingest"))
+    layout = jobs.fresh_layout(spark, "ingest")
     return jobs.ingest_recordings(spark, _recordings(spark, tables_dir), layout)
 
 
 def quarantine_bad_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layout = jobs.Layout(_out(spark, "ingest"))
+    layout = jobs.fresh_layout(spark, "ingest")
     jobs.ingest_recordings(spark, _recordings(spark, tables_dir), layout)
     return spark.read.parquet(layout.quarantine).select("path", "file_name", "size_bytes", "reason")
 
@@ -202,7 +201,7 @@ def build_trip_summary_literal_origin(spark: SparkSession, tables_dir: str) -> D
 
 
 def run_full_trip_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    layout = jobs.Layout(_out(spark, "full_run"))
+    layout = jobs.fresh_layout(spark, "full_run")
     return jobs.run_trip_reporting(spark, _recordings(spark, tables_dir), _gazetteer(spark, tables_dir), layout)
 
 

@@ -1,14 +1,17 @@
 """End-to-end jobs: ingestion, enrichment, features and the published trip summary.
 
-Each stage writes its output (GZIP Parquet, or a published table) and the next
-stage reads that copy back. Reruns replace rather than append, a lost executor
-only costs the current stage, and a stopped run can resume from the last saved
-stage without repeating ingestion or geocoding.
+Each stage writes its output (GZIP Parquet in the run's own folders, or a
+published table) and the next stage reads that copy back. A rerun produces a
+new complete copy that replaces the old one for readers rather than appending,
+a lost executor only costs the current stage, and a stopped run can resume
+from the last saved stage without repeating ingestion or geocoding.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +48,14 @@ class Layout:
     def enriched(self) -> str:
         return os.path.join(self.root, "enriched")
 
+    @property
+    def trips(self) -> str:
+        return os.path.join(self.root, "trips")
+
 
-def default_layout(spark: SparkSession, name: str = "trips") -> Layout:
-    return Layout(os.path.join(output_root(spark), name))
+def fresh_layout(spark: SparkSession, name: str = "trips") -> Layout:
+    """Folders for one new run of job ``name`` under the output root."""
+    return Layout(os.path.join(output_root(spark), name, f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"))
 
 
 def ingest_recordings(spark: SparkSession, recordings: DataFrame, layout: Layout) -> DataFrame:
@@ -112,20 +120,21 @@ def upsert_summary(
     spark: SparkSession,
     new_recordings: DataFrame,
     gazetteer: DataFrame,
-    table_path: str,
+    current: DataFrame,
     layout: Layout,
     radius_km: float = DEFAULT_RADIUS_KM,
 ) -> DataFrame:
-    """Process newly arrived recordings and merge their trip rows into the trip table at ``table_path``."""
+    """Process newly arrived recordings and merge their trip rows into the ``current`` trip table.
+
+    The merged table is saved as a new folder of the run and published as the
+    trip summary table; the returned rows are read back from that folder.
+    """
     points = ingest_recordings(spark, new_recordings, layout)
     enriched = enrich_and_save(spark, points, gazetteer, layout, radius_km)
     updates = trip_summary(point_features(enriched))
-    current = spark.read.parquet(table_path).select(*SUMMARY_COLUMNS)
-    merged = merge_by_trip(current, updates)
-    staged = table_path.rstrip("/") + "_next"
-    write_parquet(merged, staged)
-    write_parquet(spark.read.parquet(staged), table_path)
-    return spark.read.parquet(table_path).select(*SUMMARY_COLUMNS)
+    merged = save_and_reload(spark, merge_by_trip(current.select(*SUMMARY_COLUMNS), updates), layout.trips)
+    publish_table(spark, merged, SUMMARY_TABLE)
+    return merged.select(*SUMMARY_COLUMNS)
 
 
 def start_dates(points: DataFrame) -> DataFrame:

@@ -1,15 +1,22 @@
 """Writing stages and published tables, and reading them back.
 
-* Stage outputs are GZIP Parquet folders written with ``overwrite``, so a rerun
-  replaces them instead of appending. Reading a written folder back also cuts
-  the lineage: later stages restart from the files, not from the raw input.
+* Stage outputs are GZIP Parquet folders. Every write goes to a new folder
+  (a fresh run or version folder), so nothing already on storage is ever
+  deleted or overwritten, and a rerun yields a new, complete copy that
+  replaces the old one for readers instead of appending to it. Reading a
+  written folder back also cuts the lineage: later stages restart from the
+  files, not from the raw input.
 * Published tables go to a database over JDBC when a URL is configured
-  (``spark.trailspark.jdbcUrl``) and otherwise to the session catalog; either
-  way the existing copy is replaced.
+  (``spark.trailspark.jdbcUrl``), where the table is replaced, and otherwise to
+  the session catalog, where the table name is re-pointed at the new version.
 """
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +29,14 @@ JDBC_URL_CONF = "spark.trailspark.jdbcUrl"
 EMBEDDED_JDBC_URL = "jdbc:derby:memory:trailspark;create=true"
 
 
+def new_version(base: str) -> str:
+    """A folder under ``base`` no earlier write has used; names sort by creation time."""
+    return os.path.join(base, f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the folder at ``path`` with ``df`` as GZIP Parquet."""
-    writer = df.write.mode("overwrite").option("compression", "gzip")
+    """Write ``df`` as GZIP Parquet to the new folder ``path`` (an existing folder is an error)."""
+    writer = df.write.mode("errorifexists").option("compression", "gzip")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -43,14 +55,14 @@ def jdbc_url(spark: SparkSession, url: str | None = None) -> str | None:
 def publish_table(spark: SparkSession, df: DataFrame, name: str, url: str | None = None) -> None:
     """Replace table ``name`` with ``df`` in the configured database, or in the session catalog.
 
-    Without a database the table is a GZIP Parquet folder under the output root,
-    registered in the catalog as an external table over that folder.
+    Without a database the table is a new GZIP Parquet version folder under the
+    output root, registered in the catalog as an external table over that folder.
     """
     target = jdbc_url(spark, url)
     if target:
         df.write.jdbc(target, name, mode="overwrite")
         return
-    path = f"{output_root(spark)}/published/{name}"
+    path = new_version(os.path.join(output_root(spark), "published", name))
     write_parquet(df, path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")

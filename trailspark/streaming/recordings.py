@@ -6,14 +6,14 @@ micro-batch is processed by ``foreachBatch`` with the same batch code as the
 batch jobs:
 
 * points and quarantined files of the batch are written to
-  ``points/batch=<id>`` and ``quarantine/batch=<id>``;
+  ``points/batch=<id>/attempt=<n>`` and ``quarantine/batch=<id>/attempt=<n>``;
 * the batch's trips are enriched, summarised and written to
-  ``trips/batch=<id>``.
+  ``trips/batch=<id>/attempt=<n>``.
 
-Each batch overwrites only its own folder, so a batch replayed after a crash
-replaces its partial output instead of duplicating it, and the checkpoint
-records which files were processed, so a restart never re-reads a finished
-file. The current tables are views over the batch folders: all points, and the
+Every attempt writes a new folder and readers keep only the latest attempt of
+each batch, so a batch replayed after a crash supersedes its earlier output
+instead of duplicating it (and nothing is deleted). The checkpoint records
+which files were processed, so a restart never re-reads a finished file. The current tables are views over the batch folders: all points, and the
 latest trip row per trip key (a later upload of the same path replaces the
 earlier row). Daily counts aggregate that trip view, so a file uploaded months
 after its recording still lands on its recording's start day.
@@ -22,6 +22,7 @@ after its recording still lands on its recording's start day.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def recordings_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
 
 
 def _batch_dir(root: str, table: str, batch_id: int) -> str:
-    return os.path.join(root, table, f"batch={batch_id}")
+    return os.path.join(root, table, f"batch={batch_id}", f"attempt={time.time_ns()}")
 
 
 def process_batch(
@@ -90,13 +91,16 @@ def start_recording_stream(
 
 
 def _read_batches(spark: SparkSession, out_root: str, table: str) -> DataFrame | None:
+    """Rows of the latest attempt of every batch of ``table``; None before the first batch."""
     path = os.path.join(out_root, table)
     try:
-        return spark.read.option("basePath", path).parquet(os.path.join(path, "batch=*"))
+        df = spark.read.option("basePath", path).parquet(os.path.join(path, "batch=*", "attempt=*"))
     except Exception as err:  # no batch has produced this table yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+    latest = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return df.join(F.broadcast(latest), ["batch", "attempt"])
 
 
 def streamed_points(spark: SparkSession, out_root: str) -> DataFrame | None:
