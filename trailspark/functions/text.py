@@ -15,10 +15,20 @@ def plain_decimal(value: str | Column) -> Column:
 
     Spark's double-to-text cast already yields the shortest digits that read back
     as the same double, but switches to scientific notation (``1.0E-4``) for
-    very small or large magnitudes; those are re-expanded through a decimal.
+    very small or large magnitudes; those are re-expanded by moving the decimal
+    point in the digit string, so no precision is lost.
     """
     text = _col(value).cast("string")
-    expanded = F.regexp_replace(F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    digits = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3))
+    digits = F.regexp_replace(digits, r"(?<=\d)0+$", "")
+    exp = F.regexp_extract(text, pattern, 4).cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.rpad(digits, exp + 1, "0")
+    rest = F.substring(digits, exp + 2, 1 << 20)
+    large = F.concat(sign, F.substring(whole, 1, exp + 1), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    expanded = F.when(exp < 0, small).otherwise(large)
     return F.when(text.contains("E"), expanded).otherwise(text)
 
 
