@@ -1,4 +1,4 @@
-"""Plain pandas/Python versions of the trip computations, written for clarity, used as test oracles."""
+"""Plain pandas/Python versions of the trip computations, written for clarity, used as independent expected values."""
 
 from __future__ import annotations
 
