@@ -185,3 +185,14 @@ def test_global_row_number(spark):
     want = sorted(((r.k, r.id) for r in ranked), key=lambda x: (-x[0], x[1]))
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [(r.k, r.id) for r in got] == want and [r["rank"] for r in got] == list(range(1, 5001))
+
+
+def test_gps_jumps(spark):
+    from trailspark.operators.pointops import gps_jumps
+
+    # Made-up trips: "spike" has one point thrown 1 degree north and back; "move" relocates once.
+    spike = [("spike", 0, i, i, _t(10, i), 0.0 if i != 2 else 1.0, 0.001 * i, None) for i in range(5)]
+    move = [("move", 0, i, i, _t(10, i), 0.0 if i < 2 else 1.0, 0.001 * i, None) for i in range(5)]
+    rows = gps_jumps(_points(spark, spike + move)).collect()
+    assert [(r.trip, r.seq) for r in rows] == [("spike", 2)]
+    assert rows[0].hop_in_km > 100 and rows[0].hop_out_km > 100 and rows[0].bypass_km < 1

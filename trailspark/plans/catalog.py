@@ -373,3 +373,8 @@ def approx_speed_quantiles_by_hour(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_median_duration_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_median_duration_by_weekday(_trips(spark, tables_dir))
+
+
+def trip_gps_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-point GPS spikes of more than 20 km, so trip lengths can be judged with and without them."""
+    return pointops.gps_jumps(_points(spark, tables_dir))
