@@ -90,3 +90,49 @@ def address_fields(addr) -> dict:
     out = {k: m.get(k) for k in keys}
     out["city"] = m["city"] if "city" in m else m.get("town")
     return out
+
+
+ADDRESS = ["country", "state", "city", "suburb", "neighbourhood", "postcode"]
+SUMMARY_FIELDS = ["time", "latitude", "longitude", "elevation", *ADDRESS, "weekday", "hour"]
+
+
+def features(tables_dir: str, radius_km: float = 6.0) -> list[dict]:
+    """Point features over distinct points: endpoint addresses, calendar fields and trip totals."""
+    pts = distinct_points(f"{tables_dir}/track_points.parquet")
+    gaz = pd.read_parquet(f"{tables_dir}/gazetteer.parquet")
+    places = [(int(r.place_id), r.latitude, r.longitude, r.address) for r in gaz.itertuples(index=False)]
+    hop_rows = hops(pts)
+    totals = trip_totals(hop_rows)
+    ends = {}
+    for trip, g in pts.groupby("trip"):
+        for seq in {int(g.seq.min()), int(g.seq.max())}:
+            r = g[g.seq == seq].iloc[0]
+            best = nearest(r.latitude, r.longitude, places, radius_km)
+            ends[(trip, seq)] = address_fields(best[2]) if best else dict.fromkeys(ADDRESS)
+    out = []
+    for h in hop_rows:
+        t = totals[h["trip"]]
+        out.append({**{k: h[k] for k in ["trip", "seq", "time", "latitude", "longitude", "elevation"]},
+                    **ends.get((h["trip"], h["seq"]), dict.fromkeys(ADDRESS)),
+                    "elapsed_time": t["elapsed_time"], "distance": t["distance"], "average_speed": t["average_speed"],
+                    "weekday": None if h["time"] is None else h["time"].strftime("%A"),
+                    "hour": None if h["time"] is None else h["time"].hour})
+    return out
+
+
+def summary(feature_rows: list[dict], literal_origin: bool = False) -> pd.DataFrame:
+    by_trip: dict[str, list[dict]] = {}
+    for f in feature_rows:
+        by_trip.setdefault(f["trip"], []).append(f)
+    rows = []
+    for trip, fs in by_trip.items():
+        fs.sort(key=lambda f: f["seq"])
+        row = {"trip": trip, "step": 0, **{k: fs[0][k] for k in ["elapsed_time", "distance", "average_speed"]}}
+        for x in SUMMARY_FIELDS:
+            if literal_origin:
+                row[f"origin_{x}"] = fs[0][x]
+            else:
+                row[f"origin_{x}"] = next((f[x] for f in fs if f[x] is not None), None)
+            row[f"destination_{x}"] = fs[-1][x]
+        rows.append(row)
+    return pd.DataFrame(rows).astype(object)

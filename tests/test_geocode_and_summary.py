@@ -10,75 +10,42 @@ from compare import assert_same_rows
 from tabledirs import tables
 from trailspark.plans import catalog
 
-ADDRESS = ["country", "state", "city", "suburb", "neighbourhood", "postcode"]
-FIELDS = ["time", "latitude", "longitude", "elevation", *ADDRESS, "weekday", "hour"]
+ADDRESS = brute.ADDRESS
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request):
     d = tables(request.param)
-    pts = brute.distinct_points(f"{d}/track_points.parquet")
-    gaz = pd.read_parquet(f"{d}/gazetteer.parquet")
-    places = [(int(r.place_id), r.latitude, r.longitude, r.address) for r in gaz.itertuples(index=False)]
-    hop_rows = brute.hops(pts)
-    totals = brute.trip_totals(hop_rows)
-    ends = {}
-    for trip, g in pts.groupby("trip"):
-        for seq in {int(g.seq.min()), int(g.seq.max())}:
-            r = g[g.seq == seq].iloc[0]
-            best = brute.nearest(r.latitude, r.longitude, places, 6.0)
-            ends[(trip, seq)] = brute.address_fields(best[2] if best else None) if best else dict.fromkeys(ADDRESS)
-    features = []
-    for h in hop_rows:
-        addr = ends.get((h["trip"], h["seq"]), dict.fromkeys(ADDRESS))
-        t = totals[h["trip"]]
-        features.append({**{k: h[k] for k in ["trip", "seq", "time", "latitude", "longitude", "elevation"]}, **addr,
-                         "elapsed_time": t["elapsed_time"], "distance": t["distance"],
-                         "average_speed": t["average_speed"],
-                         "weekday": None if h["time"] is None else h["time"].strftime("%A"),
-                         "hour": None if h["time"] is None else h["time"].hour})
-    return d, features, ends
+    return d, brute.features(d)
 
 
 def test_enrich_trip_endpoints(spark, case):
-    d, features, _ = case
+    d, features = case
     cols = ["trip", "seq", "time", "latitude", "longitude", "elevation", *ADDRESS]
     expected = pd.DataFrame([{c: f[c] for c in cols} for f in features]).astype(object)
     actual = catalog.enrich_trip_endpoints(spark, d).select(*cols)
     assert_same_rows(actual, expected, ["trip", "seq"])
 
 
-def _summary(features: list[dict], literal_origin: bool) -> pd.DataFrame:
-    by_trip: dict[str, list[dict]] = {}
-    for f in features:
-        by_trip.setdefault(f["trip"], []).append(f)
-    rows = []
-    for trip, fs in by_trip.items():
-        fs.sort(key=lambda f: f["seq"])
-        row = {"trip": trip, "step": 0, **{k: fs[0][k] for k in ["elapsed_time", "distance", "average_speed"]}}
-        for x in FIELDS:
-            if literal_origin:
-                row[f"origin_{x}"] = fs[0][x]
-            else:
-                row[f"origin_{x}"] = next((f[x] for f in fs if f[x] is not None), None)
-            row[f"destination_{x}"] = fs[-1][x]
-        rows.append(row)
-    return pd.DataFrame(rows).astype(object)
-
-
 def test_build_trip_summary(spark, case):
-    d, features, _ = case
-    assert_same_rows(catalog.build_trip_summary(spark, d), _summary(features, False), ["trip"], rel=1e-6, abs_tol=1e-9)
+    d, features = case
+    assert_same_rows(catalog.build_trip_summary(spark, d), brute.summary(features), ["trip"], rel=1e-6, abs_tol=1e-9)
 
 
 def test_build_trip_summary_literal_origin(spark, case):
-    d, features, _ = case
-    assert_same_rows(catalog.build_trip_summary_literal_origin(spark, d), _summary(features, True), ["trip"],
+    d, features = case
+    assert_same_rows(catalog.build_trip_summary_literal_origin(spark, d), brute.summary(features, True), ["trip"],
+                     rel=1e-6, abs_tol=1e-9)
+
+
+def test_summary_survives_database_round_trip(spark, case):
+    d, features = case
+    assert_same_rows(catalog.summary_from_published_features(spark, d), brute.summary(features), ["trip"],
                      rel=1e-6, abs_tol=1e-9)
 
 
 def test_forward_fill_stays_within_trip(spark, case):
-    d, features, _ = case
+    d, features = case
     expected, last = [], {}
     for f in sorted(features, key=lambda f: (f["trip"], f["seq"])):
         carried = last.setdefault(f["trip"], dict.fromkeys(ADDRESS))
@@ -88,3 +55,13 @@ def test_forward_fill_stays_within_trip(spark, case):
         expected.append({"trip": f["trip"], "seq": f["seq"], **carried})
     actual = catalog.forward_fill_addresses(spark, d).select("trip", "seq", *ADDRESS)
     assert_same_rows(actual, pd.DataFrame(expected).astype(object), ["trip", "seq"])
+
+
+def test_unmatched_endpoints_have_no_place_in_range(spark, case):
+    d, _ = case
+    gaz = pd.read_parquet(f"{d}/gazetteer.parquet")
+    places = [(int(r.place_id), r.latitude, r.longitude, r.address) for r in gaz.itertuples(index=False)]
+    ends = catalog.trip_endpoints(spark, d).collect()
+    want = {(e.trip, e.endpoint) for e in ends if brute.nearest(e.latitude, e.longitude, places, 6.0) is None}
+    got = {(r.trip, r.endpoint) for r in catalog.unmatched_endpoints(spark, d).collect()}
+    assert got == want
