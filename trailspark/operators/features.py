@@ -17,9 +17,10 @@ from trailspark.functions.timefmt import hour_of_day, weekday_name
 from trailspark.operators.fill import forward_fill
 from trailspark.operators.endpoints import endpoint_points, first_non_null, first_row_value, last_row_value
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM, nearest_place, place_addresses
-from trailspark.operators.hops import point_hops
-from trailspark.operators.trips import trip_totals_from_hops
+from trailspark.operators.hops import BUCKET, bucketed_distinct_points, point_hops, with_bucket
+from trailspark.operators.trips import bucket_totals, trip_totals_from_buckets
 from trailspark.schemas import (
+    POINTS,
     ADDRESS_COLUMNS,
     ENRICHED_COLUMNS,
     FEATURE_COLUMNS,
@@ -27,7 +28,6 @@ from trailspark.schemas import (
     SUMMARY_COLUMNS,
     SUMMARY_ENDPOINT_FIELDS,
 )
-from trailspark.sources.points import distinct_points
 
 
 def geocode_endpoints(points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
@@ -37,19 +37,56 @@ def geocode_endpoints(points: DataFrame, gazetteer: DataFrame, radius_km: float
     return located.select("trip", "seq", *ADDRESS_COLUMNS)
 
 
+def enrich_points_bucketed(points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Enriched points keeping the seq bucket column and their ``(trip, bucket)`` clustering.
+
+    Point rows and the endpoint address rows (at most two per trip) go through
+    one shuffle on ``(trip, bucket)`` and meet in one aggregate per
+    ``(trip, bucket, seq)``, which also collapses repeated rows. Later stages on
+    the same key (hops, trip totals per bucket) reuse the clustering without
+    moving the points again.
+    """
+    addresses = with_bucket(geocode_endpoints(points, gazetteer, radius_km))
+    point_rows = with_bucket(points.select(*POINT_COLUMNS)).select(
+        *POINT_COLUMNS, BUCKET, *[F.lit(None).cast("string").alias(c) for c in ADDRESS_COLUMNS]
+    )
+    address_rows = addresses.select(
+        "trip",
+        *[F.lit(None).cast(POINTS[c].dataType).alias(c) for c in POINT_COLUMNS if c not in ("trip", "seq")],
+        "seq",
+        BUCKET,
+        *ADDRESS_COLUMNS,
+    )
+    merged = point_rows.unionByName(address_rows).repartition("trip", BUCKET)
+    others = [c for c in POINT_COLUMNS if c not in ("trip", "seq")]
+    return (
+        merged.groupBy("trip", BUCKET, "seq")
+        .agg(*[F.first(c, ignorenulls=True).alias(c) for c in others], *[F.max(c).alias(c) for c in ADDRESS_COLUMNS])
+        # An address row whose point is missing cannot occur; the guard keeps points only.
+        .where(F.col("latitude").isNotNull())
+        .select(*ENRICHED_COLUMNS, BUCKET)
+    )
+
+
 def enrich_points(points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Distinct points with address columns filled on each trip's endpoints and null elsewhere."""
-    addresses = geocode_endpoints(points, gazetteer, radius_km)
-    return distinct_points(points).join(addresses, ["trip", "seq"], "left").select(*ENRICHED_COLUMNS)
+    return enrich_points_bucketed(points, gazetteer, radius_km).select(*ENRICHED_COLUMNS)
 
 
 def point_features(enriched: DataFrame) -> DataFrame:
-    """Enriched points plus weekday, hour and the trip's elapsed_time, distance and average_speed."""
-    totals = trip_totals_from_hops(point_hops(enriched.select(*POINT_COLUMNS))).select(
-        "trip", "elapsed_time", "distance", "average_speed"
-    )
+    """Enriched points plus weekday, hour and the trip's elapsed_time, distance and average_speed.
+
+    Trip totals are aggregated from the hops (partially, map-side) and then
+    copied to every ``(trip, bucket)`` of the trip, so they join back on the key
+    the points are already clustered by: the point rows are not shuffled again,
+    and a very long trip is spread over many tasks.
+    """
+    hops = point_hops(enriched)
+    buckets = bucket_totals(hops)
+    totals = trip_totals_from_buckets(buckets).select("trip", "elapsed_time", "distance", "average_speed")
+    per_bucket = buckets.select("trip", BUCKET).join(totals, "trip")
     return (
-        enriched.join(totals, "trip", "left")
+        hops.join(per_bucket, ["trip", BUCKET], "left")
         .withColumns({"weekday": weekday_name("time"), "hour": hour_of_day("time")})
         .select(*FEATURE_COLUMNS)
     )

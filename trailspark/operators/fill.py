@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailspark.operators.hops import BUCKET, DEFAULT_BUCKET_SIZE
+from trailspark.operators.hops import BUCKET, DEFAULT_BUCKET_SIZE, with_bucket
 
 
 def forward_fill(rows: DataFrame, columns: list[str], bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
@@ -21,7 +21,7 @@ def forward_fill(rows: DataFrame, columns: list[str], bucket_size: int = DEFAULT
     to another; rows before a trip's first value stay null.
     """
     keep = rows.columns
-    bucketed = rows.withColumn(BUCKET, F.floor(F.col("seq") / F.lit(bucket_size))).repartition("trip", BUCKET)
+    bucketed = with_bucket(rows, bucket_size)
     running = Window.partitionBy("trip", BUCKET).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     filled = bucketed.select(
         *[c for c in bucketed.columns if c not in columns],

@@ -5,8 +5,9 @@ task; one always-on tracker can hold a large share of all points, so that task
 would dominate the job. Instead points are partitioned by ``(trip, seq bucket)``
 where a bucket holds at most ``bucket_size`` consecutive ``seq`` values:
 
-1. one shuffle on ``(trip, bucket)`` removes repeated rows and feeds a ``lag``
-   window inside each bucket;
+1. one shuffle on ``(trip, bucket)`` feeds a window that drops repeated rows
+   and a ``lag`` inside each bucket (input already clustered that way, such as
+   enriched points, is not shuffled again);
 2. the last point of every bucket is found by a map-side-combined aggregate
    (one small row per bucket) and shifted to the next non-empty bucket of the
    same trip with a second, tiny window;
@@ -22,30 +23,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.geodesic import with_geodesic_km
-from trailspark.schemas import POINT_COLUMNS
 
 DEFAULT_BUCKET_SIZE = 4096
 BUCKET = "_seq_bucket"
 CARRIED = ["seq", "segment", "time", "latitude", "longitude", "elevation"]
 
 
+def with_bucket(points: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """Add the seq bucket column unless it is already there."""
+    if BUCKET in points.columns:
+        return points
+    return points.withColumn(BUCKET, F.floor(F.col("seq") / F.lit(bucket_size)))
+
+
 def bucketed_distinct_points(points: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
-    """Distinct points, hash-partitioned on ``(trip, seq bucket)`` with the bucket column kept."""
-    return (
-        points.select(*POINT_COLUMNS)
-        .withColumn(BUCKET, F.floor(F.col("seq") / F.lit(bucket_size)))
-        # Keys are never null; saying so keeps both uses of this shuffle identical, so it runs once.
-        .where(F.col("trip").isNotNull() & F.col(BUCKET).isNotNull())
-        .repartition("trip", BUCKET)
-        .dropDuplicates(["trip", BUCKET, "seq"])
-    )
+    """Distinct points (one row per ``(trip, seq)``) clustered on ``(trip, seq bucket)``, bucket kept.
+
+    Repeats are dropped with a window over the bucket rather than a separate
+    aggregate, so the single shuffle on ``(trip, bucket)`` also serves every
+    later window and join on that key. Input that is already clustered that way
+    (for example enriched points from :func:`bucketed_distinct_points`) is not
+    shuffled again. Other columns are carried through.
+    """
+    rows = with_bucket(points, bucket_size)
+    in_bucket = Window.partitionBy("trip", BUCKET).orderBy("seq")
+    repeat = F.coalesce(F.lag("seq").over(in_bucket) == F.col("seq"), F.lit(False))
+    return rows.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_repeat")
 
 
 def with_previous_point(points: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """Distinct points with ``previous_<c>`` for c in seq, segment, time, latitude, longitude, elevation.
 
     The previous point is the one with the next smaller ``seq`` in the same trip;
-    all are null for a trip's first point. The seq bucket column is kept.
+    all are null for a trip's first point. The seq bucket column and any extra
+    input columns are kept.
     """
     bucketed = bucketed_distinct_points(points, bucket_size)
     in_bucket = Window.partitionBy("trip", BUCKET).orderBy("seq")
@@ -56,7 +67,7 @@ def with_previous_point(points: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZ
     # identical copies, so they cannot change a max_by): only one partial row per
     # bucket and task is shuffled. Per-column max_by keeps it a hash aggregate.
     bucket_last = (
-        points.withColumn(BUCKET, F.floor(F.col("seq") / F.lit(bucket_size)))
+        with_bucket(points, bucket_size)
         .groupBy("trip", BUCKET)
         .agg(*[F.max_by(c, "seq").alias(c) for c in CARRIED])
     )
@@ -79,7 +90,7 @@ def point_hops(points: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> Dat
     """Distinct points with their previous point and ``hop_km``, the geodesic step to this point.
 
     ``hop_km`` is 0 for a trip's first point; elevation is ignored. The seq
-    bucket column is kept for callers that aggregate per bucket.
+    bucket column and any extra input columns are kept.
     """
     prev = with_previous_point(points, bucket_size)
     hops = with_geodesic_km(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.timefmt import micros_between, rounded_minutes
-from trailspark.operators.hops import hop_3d_km, point_hops
+from trailspark.operators.hops import BUCKET, hop_3d_km, point_hops
 
 
 def timed_seq() -> Column:
@@ -61,6 +61,36 @@ def trip_elapsed_interval(points: DataFrame) -> DataFrame:
     )
 
 
+def bucket_totals(hops: DataFrame) -> DataFrame:
+    """Per (trip, seq bucket): first and last timed point (time and seq) and the sum of hops.
+
+    Hops are clustered on (trip, bucket), so this aggregate needs no shuffle.
+    """
+    return hops.groupBy("trip", BUCKET).agg(
+        F.min_by("time", timed_seq()).alias("first_time"),
+        F.min(timed_seq()).alias("first_seq"),
+        F.max_by("time", timed_seq()).alias("last_time"),
+        F.max(timed_seq()).alias("last_seq"),
+        F.sum("hop_km").alias("distance"),
+    )
+
+
+def trip_totals_from_buckets(buckets: DataFrame) -> DataFrame:
+    """trip, first_time, last_time, elapsed_time, distance, average_speed from :func:`bucket_totals` rows."""
+    agg = buckets.groupBy("trip").agg(
+        F.min_by("first_time", "first_seq").alias("first_time"),
+        F.max_by("last_time", "last_seq").alias("last_time"),
+        F.sum("distance").alias("distance"),
+    )
+    return agg.select(
+        "trip",
+        "first_time",
+        "last_time",
+        rounded_minutes("first_time", "last_time").alias("elapsed_time"),
+        "distance",
+    ).withColumn("average_speed", average_speed())
+
+
 def trip_totals_from_hops(hops: DataFrame) -> DataFrame:
     """trip, first_time, last_time, elapsed_time, distance, average_speed from :func:`point_hops` rows."""
     agg = hops.groupBy("trip").agg(*first_last_time_aggs(), F.sum("hop_km").alias("distance"))

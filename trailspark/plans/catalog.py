@@ -19,6 +19,7 @@ from trailspark.operators import pointops, reports, timeseries, trips
 from trailspark.operators.endpoints import trip_endpoints as endpoint_rows
 from trailspark.operators.features import (
     enrich_points,
+    enrich_points_bucketed,
     forward_fill_addresses as fill_addresses,
     point_features,
     trip_summary,
@@ -157,7 +158,14 @@ def enrich_trip_endpoints(spark: SparkSession, tables_dir: str, radius_km: float
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich_points(_points(spark, tables_dir), _gazetteer(spark, tables_dir))
+    """Enriched points saved to a new folder and read back.
+
+    Features, summaries and reports read the enriched points from several
+    branches of their plans; saving them once cuts the lineage there, so the
+    geocoding and the point shuffle run once instead of once per branch.
+    """
+    enriched = enrich_points(_points(spark, tables_dir), _gazetteer(spark, tables_dir))
+    return save_and_reload(spark, enriched, _out(spark, "enriched")).select(*ENRICHED_COLUMNS)
 
 
 def forward_fill_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
