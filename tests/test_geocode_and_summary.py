@@ -65,3 +65,18 @@ def test_unmatched_endpoints_have_no_place_in_range(spark, case):
     want = {(e.trip, e.endpoint) for e in ends if brute.nearest(e.latitude, e.longitude, places, 6.0) is None}
     got = {(r.trip, r.endpoint) for r in catalog.unmatched_endpoints(spark, d).collect()}
     assert got == want
+
+
+def test_reverse_geocode_all_points_matches_brute_force(spark, case):
+    d, _ = case
+    gaz = pd.read_parquet(f"{d}/gazetteer.parquet")
+    places = [(int(r.place_id), r.latitude, r.longitude, r.address) for r in gaz.itertuples(index=False)]
+    rows = catalog.reverse_geocode_all_points(spark, d).collect()
+    assert len(rows) == len({(r.trip, r.seq) for r in rows})
+    for r in rows[::7]:  # every seventh point keeps the pure-Python search short
+        best = brute.nearest(r.latitude, r.longitude, places, 6.0)
+        if best is None:
+            assert r.place_id is None and r.city is None
+        else:
+            assert r.place_id == best[1] and abs(r.distance_km - best[0]) <= 1e-6 * best[0] + 1e-9
+            assert r.city == brute.address_fields(best[2])["city"]

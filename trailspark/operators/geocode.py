@@ -13,7 +13,8 @@ nearest place wins; distances within one micrometre tie and go to the smallest
 
 The copied gazetteer is broadcast only when its row count is below a limit;
 beyond that the join is a shuffled sort-merge join on the cube, which adaptive
-execution splits when one cube is hot.
+execution splits when one cube is hot (the ranking of candidates afterwards is
+partitioned by the point key, not the cube, so it does not undo the split).
 """
 
 from __future__ import annotations
@@ -89,7 +90,10 @@ def _nearest_in_cubes(
         exact = geodesic_km(lat, lon, "_plat", "_plon")
     in_range = joined.withColumn("_d", F.when(exact <= F.lit(radius_km), exact))
 
-    part = Window.partitionBy(*_CELL, *keys)
+    # Partitioned by the point key alone: after a broadcast join the points keep their
+    # own clustering (no shuffle); after a shuffled join on the cube this is a separate
+    # exchange, which leaves adaptive execution free to split a hot cube in the join.
+    part = Window.partitionBy(*keys)
     by_distance = part.orderBy(F.col("_d").asc_nulls_last(), F.col("place_id"))
     # Range frame in micrometres: every candidate no more than 1 um farther than this row.
     ties = part.orderBy((F.col("_d") / F.lit(TIE_KM)).asc_nulls_last()).rangeBetween(Window.unboundedPreceding, 1)

@@ -165,7 +165,8 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     geocoding and the point shuffle run once instead of once per branch.
     """
     enriched = enrich_points(_points(spark, tables_dir), _gazetteer(spark, tables_dir))
-    return save_and_reload(spark, enriched, _out(spark, "enriched")).select(*ENRICHED_COLUMNS)
+    saved = save_and_reload(spark, enriched, _out(spark, "enriched"), compression="zstd")
+    return saved.select(*ENRICHED_COLUMNS)
 
 
 def forward_fill_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:

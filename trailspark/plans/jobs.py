@@ -23,7 +23,7 @@ from trailspark.operators.trips import timed_seq
 from trailspark.schemas import ENRICHED_COLUMNS, FEATURE_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS
 from trailspark.session import output_root
 from trailspark.sources import gpx
-from trailspark.sources.points import distinct_points
+from trailspark.operators.hops import BUCKET, bucketed_distinct_points, with_bucket
 from trailspark.sources.sinks import publish_table, read_published, save_and_reload, write_parquet
 
 FEATURE_TABLE = "feature_data"
@@ -143,8 +143,16 @@ def start_dates(points: DataFrame) -> DataFrame:
 
 
 def write_points_by_start_date(spark: SparkSession, points: DataFrame, path: str) -> DataFrame:
-    """Save distinct points partitioned by their trip's start date; return the rows read back."""
-    dated = distinct_points(points).join(start_dates(points), "trip")
+    """Save distinct points partitioned by their trip's start date; return the rows read back.
+
+    Start dates (one row per trip, partially aggregated) are copied to every seq
+    bucket of the trip and joined on (trip, bucket), the key the distinct points
+    are clustered by, so a very long trip is never gathered into one task.
+    """
+    dated = start_dates(points)
+    buckets = with_bucket(points).select("trip", BUCKET).distinct().join(dated, "trip")
+    rows = bucketed_distinct_points(points.select(*POINT_COLUMNS)).join(buckets, ["trip", BUCKET])
+    out = rows.select(*POINT_COLUMNS, "start_date")
     # Range partitioning keeps each task to one or two dates with balanced sizes, even for a hot day or trip.
-    write_parquet(dated.repartitionByRange("start_date", "trip", "seq"), path, partition_by=["start_date"])
+    write_parquet(out.repartitionByRange("start_date", "trip", "seq"), path, partition_by=["start_date"])
     return spark.read.parquet(path).select(*POINT_COLUMNS, "start_date")

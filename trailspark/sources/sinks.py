@@ -34,17 +34,28 @@ def new_version(base: str) -> str:
     return os.path.join(base, f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as GZIP Parquet to the new folder ``path`` (an existing folder is an error)."""
-    writer = df.write.mode("errorifexists").option("compression", "gzip")
+def write_parquet(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str = "gzip"
+) -> None:
+    """Write ``df`` as Parquet (GZIP unless told otherwise) to the new folder ``path``.
+
+    An existing folder is an error: callers always write to a fresh one.
+    """
+    writer = df.write.mode("errorifexists").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def save_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def save_and_reload(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    compression: str = "gzip",
+) -> DataFrame:
     """Write ``df`` to ``path`` and return what was written, read back from the files."""
-    write_parquet(df, path, partition_by)
+    write_parquet(df, path, partition_by, compression)
     return spark.read.parquet(path).select(*df.columns)
 
 
@@ -63,7 +74,7 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, url: str | None
         df.write.jdbc(target, name, mode="overwrite")
         return
     path = new_version(os.path.join(output_root(spark), "published", name))
-    write_parquet(df, path)
+    write_parquet(df, path, compression="zstd")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
 
