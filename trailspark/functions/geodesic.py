@@ -19,8 +19,6 @@ than the geodesic it spans, so "chord <= r" is a safe pre-filter for
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,13 +62,6 @@ def chord_km(lat1, lon1, lat2, lon2) -> Column:
     return F.sqrt((x1 - x2) ** 2 + (y1 - y2) ** 2 + (z1 - z2) ** 2)
 
 
-def _great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dl = F.radians(wrapped_longitude_delta(lon1, lon2))
-    h = F.sin((p2 - p1) / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dl / 2) ** 2
-    return 2 * MEAN_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
 _STATE = ["L", "sU1", "cU1", "sU2", "cU2", "lam", "prev", "sl", "sS", "cS", "sig", "sA", "c2A", "c2Sm", "C", "A", "B"]
 
 

@@ -17,7 +17,7 @@ from trailspark.functions.timefmt import hour_of_day, weekday_name
 from trailspark.operators.fill import forward_fill
 from trailspark.operators.endpoints import endpoint_points, first_non_null, first_row_value, last_row_value
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM, nearest_place, place_addresses
-from trailspark.operators.hops import BUCKET, bucketed_distinct_points, point_hops, with_bucket
+from trailspark.operators.hops import BUCKET, point_hops, with_bucket
 from trailspark.operators.trips import bucket_totals, trip_totals_from_buckets
 from trailspark.schemas import (
     POINTS,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailspark.functions.timefmt import micros_between, rounded_minutes
+from trailspark.functions.timefmt import rounded_minutes
 from trailspark.operators.hops import BUCKET, hop_3d_km, point_hops
 
 
@@ -125,11 +125,6 @@ def trip_distance_3d_km(points: DataFrame) -> DataFrame:
     )
 
 
-def elapsed_seconds(start: str, end: str) -> Column:
-    """Seconds between two times with microsecond fractions."""
-    return micros_between(start, end) / 1_000_000.0
-
-
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating the
 # same results without Spark; the tests compare the queries with it.
 TRIP_ELAPSED_MINUTES_SQL = """

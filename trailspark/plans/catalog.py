@@ -19,7 +19,6 @@ from trailspark.operators import pointops, reports, timeseries, trips
 from trailspark.operators.endpoints import trip_endpoints as endpoint_rows
 from trailspark.operators.features import (
     enrich_points,
-    enrich_points_bucketed,
     forward_fill_addresses as fill_addresses,
     point_features,
     trip_summary,
