@@ -75,3 +75,20 @@ def test_segment_summary(spark, case):
             for (t, g), v in segs.items()]
     assert_same_rows(catalog.segment_summary(spark, d), pd.DataFrame(rows).astype(object), ["trip", "segment"],
                      rel=REL, abs_tol=1e-9)
+
+
+def test_segment_gaps(spark, case):
+    d, hop_rows, _ = case
+    rows = []
+    for before, h in zip([None, *hop_rows], hop_rows):
+        if h["previous_segment"] is None or h["previous_segment"] == h["segment"]:
+            continue
+        gap = None
+        if h["time"] is not None and h["previous_time"] is not None:
+            gap = (h["time"] - h["previous_time"]).total_seconds()
+        rows.append({"trip": h["trip"], "previous_segment": h["previous_segment"], "segment": h["segment"],
+                     "last_seq_before": before["seq"], "first_seq_after": h["seq"],
+                     "gap_start": h["previous_time"], "gap_end": h["time"], "gap_seconds": gap, "jump_km": h["hop_km"]})
+    assert rows, "the tables hold multi-segment trips"
+    assert_same_rows(catalog.segment_gaps(spark, d), pd.DataFrame(rows).astype(object), ["trip", "first_seq_after"],
+                     rel=REL, abs_tol=1e-9)

@@ -119,6 +119,11 @@ def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pointops.segment_summary(_points(spark, tables_dir))
 
 
+def segment_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pauses between recorded segments: duration and distance jumped at each boundary."""
+    return pointops.segment_gaps(_points(spark, tables_dir))
+
+
 def point_quality_by_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pointops.point_quality_by_trip(_points(spark, tables_dir))
 
