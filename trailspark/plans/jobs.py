@@ -40,6 +40,10 @@ class Layout:
     def points(self) -> str:
         return os.path.join(self.root, "points")
 
+    @property
+    def files(self) -> str:
+        return os.path.join(self.root, "files")
+
     @property
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
@@ -59,10 +63,16 @@ def fresh_layout(spark: SparkSession, name: str = "trips") -> Layout:
 
 
 def ingest_recordings(spark: SparkSession, recordings: DataFrame, layout: Layout) -> DataFrame:
-    """Parse recordings; write points and the quarantine of rejected files; return the saved points."""
-    parsed = gpx.parse_recordings(recordings)
-    write_parquet(gpx.quarantine(parsed), layout.quarantine)
-    return save_and_reload(spark, gpx.recording_points(parsed), layout.points).select(*POINT_COLUMNS)
+    """Parse recordings; write points and the quarantine of rejected files; return the saved points.
+
+    XML parsing is the costly step and both tables come from it, so every
+    document is parsed once into a saved per-file copy (reason and first track
+    only) that the two writes then read.
+    """
+    parsed = gpx.parsed_files(gpx.parse_recordings(recordings))
+    files = save_and_reload(spark, parsed, layout.files, compression="zstd")
+    write_parquet(gpx.quarantine(files), layout.quarantine)
+    return save_and_reload(spark, gpx.recording_points(files), layout.points).select(*POINT_COLUMNS)
 
 
 def enrich_and_save(

@@ -59,6 +59,15 @@ def parse_recordings(recordings: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("_trk", F.get(F.col("_doc.trk"), 0))
 
 
+def parsed_files(parsed: DataFrame) -> DataFrame:
+    """One row per selected file with its ``reason`` and first track ``_trk``, the rest of the document dropped.
+
+    This is what both :func:`quarantine` and :func:`recording_points` read, so a
+    saved copy of it lets a job parse every document once and write both tables.
+    """
+    return parsed.select("path", "file_name", "size_bytes", "modified_at", "reason", "_trk")
+
+
 def quarantine(parsed: DataFrame) -> DataFrame:
     """path, file_name, size_bytes, reason for every rejected file."""
     return parsed.where(F.col("reason").isNotNull()).select("path", "file_name", "size_bytes", "reason")

@@ -13,7 +13,9 @@ batch jobs:
 Every attempt writes a new folder and readers keep only the latest attempt of
 each batch, so a batch replayed after a crash supersedes its earlier output
 instead of duplicating it (and nothing is deleted). The checkpoint records
-which files were processed, so a restart never re-reads a finished file. The current tables are views over the batch folders: all points, and the
+which files were processed, so a restart never re-reads a finished file.
+
+The current tables are views over the batch folders: all points, and the
 latest trip row per trip key (a later upload of the same path replaces the
 earlier row). Daily counts aggregate that trip view, so a file uploaded months
 after its recording still lands on its recording's start day.
@@ -24,6 +26,7 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,11 +53,20 @@ def _batch_dir(root: str, table: str, batch_id: int) -> str:
 def process_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str, gazetteer: DataFrame | None, radius_km: float
 ) -> None:
-    """Write one micro-batch's points, quarantine and (with a gazetteer) trip rows under ``out_root``."""
-    parsed = gpx.parse_recordings(batch)
-    write_parquet(gpx.quarantine(parsed), _batch_dir(out_root, "quarantine", batch_id))
+    """Write one micro-batch's points, quarantine and (with a gazetteer) trip rows under ``out_root``.
+
+    The parsed batch feeds two writes, so it is kept (memory, spilling to disk)
+    for the second one instead of reading and parsing the files again; its size
+    is bounded by the files per trigger. A lost block is recomputed from the
+    landed files.
+    """
+    parsed = gpx.parse_recordings(batch).persist(StorageLevel.MEMORY_AND_DISK)
     points_dir = _batch_dir(out_root, "points", batch_id)
-    write_parquet(gpx.recording_points(parsed), points_dir)
+    try:
+        write_parquet(gpx.quarantine(parsed), _batch_dir(out_root, "quarantine", batch_id))
+        write_parquet(gpx.recording_points(parsed), points_dir)
+    finally:
+        parsed.unpersist()
     if gazetteer is not None:
         points = spark.read.parquet(points_dir).select(*POINT_COLUMNS)
         summary = trip_summary(point_features(enrich_points(points, gazetteer, radius_km)))
