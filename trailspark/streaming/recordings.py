@@ -112,7 +112,10 @@ def _read_batches(spark: SparkSession, out_root: str, table: str) -> DataFrame |
             return None
         raise
     latest = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return df.join(F.broadcast(latest), ["batch", "attempt"])
+    # One row per batch, but batches accumulate for as long as the stream runs, so
+    # no broadcast is forced: adaptive execution broadcasts it while its measured
+    # size is under the threshold and falls back to a sort-merge join beyond.
+    return df.join(latest, ["batch", "attempt"])
 
 
 def streamed_points(spark: SparkSession, out_root: str) -> DataFrame | None:
