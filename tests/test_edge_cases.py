@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from trailspark.operators import hops, trips
+from trailspark.operators import hops, pointops, trips
 from trailspark.operators.features import trip_summary
 from trailspark.operators.fill import forward_fill
 from trailspark.operators.ranking import global_row_number
@@ -141,6 +141,23 @@ def test_rounding_speed_and_order(spark):
     assert res["notime"].elapsed_time is None and res["notime"].average_speed is None
 
 
+def test_segment_gaps(spark):
+    # Made-up trips on the equator, 0.01 degrees (1.113194908 km) apart.
+    rows = [("gap", 0, 0, 0, _t(10), 0.0, 0.00, 1.0), ("gap", 0, 1, 1, _t(10, 1), 0.0, 0.01, 1.0),
+            ("gap", 1, 0, 2, _t(12), 0.0, 0.02, 1.0), ("gap", 1, 1, 3, _t(12, 1), 0.0, 0.03, 1.0),
+            ("notime", 0, 0, 0, _t(10), 0.0, 0.0, None), ("notime", 1, 0, 1, None, 0.0, 0.01, None),
+            ("flat", 0, 0, 0, _t(10), 0.0, 0.0, None), ("flat", 0, 1, 1, _t(10, 1), 0.0, 0.01, None),
+            ("one", 0, 0, 0, _t(10), 0.0, 0.0, None)]
+    got = {r.trip: r for r in pointops.segment_gaps(_points(spark, rows + rows[1:3])).collect()}
+    assert sorted(got) == ["gap", "notime"]
+    g = got["gap"]
+    assert (g.previous_segment, g.segment, g.last_seq_before, g.first_seq_after) == (0, 1, 1, 2)
+    assert (g.gap_start, g.gap_end, g.gap_seconds) == (_t(10, 1), _t(12), 7140.0)
+    assert abs(g.jump_km - 1.113194908) < 1e-9
+    n = got["notime"]
+    assert n.gap_end is None and n.gap_seconds is None and abs(n.jump_km - 1.113194908) < 1e-9
+
+
 def test_bucketed_previous_point_matches_plain_lag(spark):
     """Tiny buckets force many bucket boundaries, empty buckets and seq gaps."""
     rows = []
