@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from trailspark.llm import bpe, fingerprints, following
 from trailspark.llm.host_reputation import UrlRule, judge_urls, url_path
+from trailspark.llm.labelled import in_fold
+from trailspark.llm.quality_ranking import fit_quality, score_quality
 from trailspark.llm.secret_scan import KINDS, scan_secrets
 from trailspark.llm.topk_search import most_similar
 from trailspark.sources.tables import read_table
@@ -101,3 +103,11 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double",
     )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_quality(docs, read_table(spark, tables_dir, "labels"))
+    scored = score_quality(docs.withColumn("held_out", in_fold(F.col("doc_id"))), model)
+    return scored.select("doc_id", "held_out", "score", "predicted")

@@ -71,7 +71,8 @@ class Words:
     """Words of the texts first .. first + len(bounds) - 2 of a column.
 
     ``hashes[bounds[i]:bounds[i + 1]]`` are the words of text ``first + i``;
-    ``begins`` and ``ends`` are their byte positions in ``raw``.
+    ``begins`` and ``ends`` are their byte positions in ``raw``, in which
+    ``offsets`` has the texts' own bounds.
     """
 
     first: int
@@ -80,15 +81,12 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
+    offsets: np.ndarray
 
     @property
     def texts(self) -> int:
         return len(self.bounds) - 1
 
-    def owners(self) -> np.ndarray:
-        """For each word, its text's position within this slice."""
-        return np.repeat(np.arange(self.texts), np.diff(self.bounds))
-
 
 def slices(starts: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts of about ``size`` bytes; a longer text stands alone."""
@@ -125,7 +123,7 @@ def _cut(first: int, raw: np.ndarray, starts: np.ndarray) -> Words:
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[raw] * powers[:n], out=total[1:])
     hashes = mix((total[ends] - total[begins]) * inverses[begins])
-    return Words(first, raw, begins, ends, hashes, np.searchsorted(begins, starts))
+    return Words(first, raw, begins, ends, hashes, np.searchsorted(begins, starts), starts)
 
 
 def shingle_hashes(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
