@@ -19,6 +19,7 @@ from trailspark.llm.labelled import in_fold
 from trailspark.llm.quality_ranking import fit_quality, score_quality
 from trailspark.llm.secret_scan import KINDS, scan_secrets
 from trailspark.llm.topk_search import most_similar
+from trailspark.llm.toxicity import fit_toxicity, score_toxicity
 from trailspark.sources.tables import read_table
 
 URL_RULES = (
@@ -111,3 +112,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_quality(docs, read_table(spark, tables_dir, "labels"))
     scored = score_quality(docs.withColumn("held_out", in_fold(F.col("doc_id"))), model)
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    scored = score_toxicity(docs.withColumn("held_out", in_fold(F.col("doc_id"))), model)
+    return scored.select("doc_id", "held_out", "score", "predicted")
