@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from trailspark.llm import bpe, fingerprints, following
 from trailspark.llm.host_reputation import UrlRule, judge_urls, url_path
 from trailspark.llm.labelled import in_fold
+from trailspark.llm.language_model import score_texts
+from trailspark.llm.packing import pack_documents
 from trailspark.llm.quality_ranking import fit_quality, score_quality
 from trailspark.llm.secret_scan import KINDS, scan_secrets
 from trailspark.llm.topk_search import most_similar
@@ -120,3 +122,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
     scored = score_toxicity(docs.withColumn("held_out", in_fold(F.col("doc_id"))), model)
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of them, and under plain word frequencies."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", in_fold(F.col("doc_id"), folds=7, fold=2))
+    return score_texts(docs, ~F.col("held_out"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
