@@ -46,8 +46,9 @@ class TreeEncoder:
     def __init__(self, rank_file: bytes, leaf: int = LEAF_CHARACTERS):
         import tiktoken
 
+        # merge encodes a text in one go; all else here arranges what it is given.
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
-        self._merge = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.merge = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
@@ -56,8 +57,8 @@ class TreeEncoder:
     def encode(self, text: str) -> list[int]:
         part = self._part(text, 0, len(text))
         if part.ids is None:
-            return self._merge(part.left)
-        return self._merge(part.left) + part.ids + self._merge(part.right)
+            return self.merge(part.left)
+        return self.merge(part.left) + part.ids + self.merge(part.right)
 
     def _part(self, text: str, begin: int, end: int) -> Part:
         if end - begin > self.leaf:
@@ -68,7 +69,7 @@ class TreeEncoder:
         if first is None:
             return Part(own, None, "")
         last = _SETTLED_LAST.match(own).end()
-        return Part(own[: first.start()], self._merge(own[first.start() : last]), own[last:])
+        return Part(own[: first.start()], self.merge(own[first.start() : last]), own[last:])
 
     def join(self, a: Part, b: Part) -> Part:
         """The part that covers both, taking over their ids; joins may be grouped in any way."""
@@ -78,7 +79,7 @@ class TreeEncoder:
             return self._between(Part("", None, ""), a.left + b.left, b)
         if b.ids is None:
             return self._between(a, a.right + b.left, Part("", None, ""))
-        window = self._merge(a.right + b.left)
+        window = self.merge(a.right + b.left)
         a.ids.extend(window)
         a.ids.extend(b.ids)
         return Part(a.left, a.ids, b.right)
@@ -96,11 +97,11 @@ class TreeEncoder:
             if place is None:
                 return Part(a.left, a.ids, window)
             last = _SETTLED_LAST.match(window).end()
-            a.ids.extend(self._merge(window[:last]))
+            a.ids.extend(self.merge(window[:last]))
             return Part(a.left, a.ids, window[last:])
         if place is None:
             return Part(window, b.ids, b.right)
-        return Part(window[: place.start()], self._merge(window[place.start() :]) + b.ids, b.right)
+        return Part(window[: place.start()], self.merge(window[place.start() :]) + b.ids, b.right)
 
     def decode(self, ids: list[int]) -> bytes:
         """The tokens' bytes, concatenated up the tree."""

@@ -34,7 +34,7 @@ KNOWN_WORDS = 100_000
 COUNTER_WORDS = 1_000_000
 END = np.int64(0)  # stands for the end among word hashes
 
-VECTOR, NOISE, STEPS, BATCH = 24, 10, 1500, 4096
+VECTOR, NOISE, STEPS, BATCH = 24, 10, 1000, 2048
 
 
 class Vocabulary(NamedTuple):

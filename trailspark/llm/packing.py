@@ -12,9 +12,7 @@ by length and rank.
 
 from __future__ import annotations
 
-import re
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -32,40 +30,6 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 ROUNDS = 24
 STRENGTH = 0.3
-CACHED_WORDS = 200_000
-
-_LOOSE_SPACE = re.compile(r"\s ")
-_SETTLED_SPACE = re.compile(r"(?<=\S)(?= )")
-
-
-class _WordIds(dict):
-    """Token ids of words as bytes, kept for the first ``CACHED_WORDS`` different ones."""
-
-    def __init__(self, encode, lead: str):
-        self.encode, self.lead = encode, lead
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.encode(self.lead + word)).tobytes()
-        if len(self) < CACHED_WORDS and len(word) < 64:
-            self[word] = ids
-        return ids
-
-
-class SequenceEncoder:
-    """Token ids of whole texts as little-endian 32-bit integers, followed by the end id."""
-
-    def __init__(self, rank_file: bytes):
-        encode = bpe.encoder(rank_file).encode
-        self.first, self.after_space = _WordIds(encode, ""), _WordIds(encode, " ")
-
-    def encode(self, text: str) -> bytes:
-        # The split pattern always ends a match before a space that follows anything but white space.
-        if _LOOSE_SPACE.search(text):
-            parts = map(self.first.__getitem__, _SETTLED_SPACE.split(text))
-        else:
-            head, *rest = text.split(" ")
-            parts = [self.first[head], *map(self.after_space.__getitem__, rest)]
-        return b"".join(parts) + END_ID.to_bytes(4, "little")
 
 
 def tokenised_pieces(docs: DataFrame, rank_path: str | None, capacity: int, id_column: str, text_column: str) -> DataFrame:
@@ -74,11 +38,11 @@ def tokenised_pieces(docs: DataFrame, rank_path: str | None, capacity: int, id_c
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file: under a few MB
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = SequenceEncoder(ranks.value)
+        merge = bpe.encoder(ranks.value).merge
         for batch in batches:
             rows = []
             for number, value in enumerate(batch.column(1)):
-                ids = memoryview(coder.encode(value.as_py() or ""))
+                ids = memoryview(np.array([*merge(value.as_py() or ""), END_ID], "<u4").tobytes())
                 end = (len(ids) // 4 - 1) % capacity + 1
                 start = 0
                 for piece in range(-(-len(ids) // (4 * capacity))):
