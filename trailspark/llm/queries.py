@@ -20,6 +20,7 @@ from trailspark.llm.language_model import score_texts
 from trailspark.llm.packing import pack_documents
 from trailspark.llm.quality_ranking import fit_quality, score_quality
 from trailspark.llm.secret_scan import KINDS, scan_secrets
+from trailspark.llm.similar_sets import similar_documents
 from trailspark.llm.topk_search import most_similar
 from trailspark.llm.toxicity import fit_toxicity, score_toxicity
 from trailspark.sources.tables import read_table
@@ -134,3 +135,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), width=3, percent=90)

@@ -78,8 +78,8 @@ def similar_documents(
         "sketches",
     )
     meetings = _meetings(sketches)
-    alive = saved(_with_partner(meetings, sketches), "meetings")
-    links = _verified(alive, _sets(docs, sketches, alive, width), percent)
+    alive = saved(_with_partner(meetings, sketches, percent), "meetings")
+    links = saved(_verified(alive, _sets(docs, sketches, alive, width), percent), "links", batch_rows=500)
     roots = connected_components(links)
 
     lowest = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("lowest"))
@@ -142,34 +142,93 @@ def _meetings(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _with_partner(meetings: DataFrame, sketches: DataFrame) -> DataFrame:
+def _with_partner(meetings: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Meetings without the sets that the bitmaps prove to have no partner there."""
     maps = sketches.where("parity is not null").groupBy("node").agg(
-        F.min("n_shingles").alias("n_shingles"), F.min("parity").alias("parity")
+        F.min("n_shingles").alias("size"), F.min("parity").alias("parity")
     )
     dealt = meetings.join(maps, "node").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
-    return dealt.mapInArrow(_bounded, "hub long, i int, j int, node long, own int")
 
-
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in runs(batches, ["hub", "i", "j"]):
-        if group.num_rows < 2:
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, ["hub", "i", "j"]):
+            sizes, own = group["size"].to_numpy(), group["own"].to_numpy()
+            maps = _folded([np.frombuffer(m, np.uint64) for m in group["parity"].to_pylist()])
+            across = group["i"][0].as_py() != group["j"][0].as_py()
+            partner = np.zeros(len(sizes), bool)
+            for k in range(len(sizes)):
+                if not partner[k]:
+                    near = _possible(maps, sizes, k, percent)
+                    near &= own != own[k] if across else np.arange(len(sizes)) != k
+                    partner |= near
+                    partner[k] = near.any()
+            if partner.any():
+                kept = group.select(["hub", "i", "j", "node", "own"]).filter(pa.array(partner))
+                yield from kept.combine_chunks().to_batches()
+
+    return dealt.mapInArrow(bounded, "hub long, i int, j int, node long, own int")
+
+
+def _possible(maps: np.ndarray, sizes: np.ndarray, k: int, percent: int) -> np.ndarray:
+    """Which sets the bitmaps allow to be as similar to set k as asked."""
+    both = sizes + sizes[k]
+    difference = both - 2 * -(-percent * both // (100 + percent))
+    return np.bitwise_count(maps ^ maps[k]).sum(axis=1, dtype=np.int64) <= difference
+
+
+def _sets(docs: DataFrame, sketches: DataFrame, alive: DataFrame, width: int) -> DataFrame:
+    """(node, elements) of the sets still in question, made again from one text each."""
+    wanted = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("_id"))
+    wanted = wanted.join(alive.select("node").distinct(), "node")
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", "node")
+
+    def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in words(batch.column(0)):
+                hashes, bounds = distinct_by_text(*shingle_hashes(found, width))
+                nodes = _node_keys(hashes, bounds)
+                # An id that several texts have also brings texts of other nodes.
+                asked = np.flatnonzero(nodes == batch.column(1).slice(found.first, found.texts).to_numpy())
+                elements = [hashes[bounds[i] : bounds[i + 1]].tobytes() for i in asked]
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[asked]), pa.array(elements, pa.binary())], ["node", "elements"])
+
+    return texts.mapInArrow(again, "node long, elements binary")
+
+
+def _verified(alive: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links between similar sets that suffice to join all that are similar."""
+    dealt = alive.join(sets, "node").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, ["hub", "i", "j"]):
+            nodes, own = group["node"].to_numpy(), group["own"].to_numpy()
+            elements = [np.frombuffer(e, np.uint64) for e in group["elements"].to_pylist()]
+            across = group["i"][0].as_py() != group["j"][0].as_py()
+            root = _joined(elements, own if across else None, percent)
+            inner = np.flatnonzero(root != np.arange(len(root)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[inner]), pa.array(nodes[root[inner]])], ["a", "b"])
+
+    return dealt.mapInArrow(linked, "a long, b long")
+
+
+def _joined(elements: list[np.ndarray], side: np.ndarray | None, percent: int) -> np.ndarray:
+    """For each set the first one it is joined with by links; with ``side``, only sets of unlike sides are compared."""
+    sizes = np.array([len(e) for e in elements])
+    maps = _folded([_parity(e) for e in elements])
+    root = np.arange(len(elements))
+    for k in range(len(elements) - 1):
+        later = _possible(maps, sizes, k, percent) & (root != root[k])
+        later[: k + 1] = False
+        if side is not None:
+            later &= side != side[k]
+        later = np.flatnonzero(later)
+        if not len(later):
             continue
-        maps = _folded([np.frombuffer(m.as_buffer(), np.uint64) for m in group["parity"]])
-        sizes = group["n_shingles"].to_numpy()
-        own = group["own"].to_numpy()
-        across = group["i"][0] != group["j"][0]
-        partner = np.zeros(len(sizes), bool)
-        for k in range(len(sizes)):
-            if partner[k]:
-                continue
-            # The least similarity is settled later; a bound for any similarity of 1/2 would keep too much.
-            near = _possible(maps, sizes, k)
-            near[k] = False
-            if across:
-                near &= own != own[k]
-            partner[k] = near.any()
-            partner |= near
-        if partner.any():
-            kept = group.select(["hub", "i", "j", "node", "own"]).filter(pa.array(partner)).combine_chunks()
-            yield from kept.to_batches()
+        others = np.concatenate([elements[i] for i in later])
+        place = np.minimum(np.searchsorted(elements[k], others), sizes[k] - 1)
+        starts = np.cumsum(sizes[later]) - sizes[later]
+        shared = np.add.reduceat((elements[k][place] == others).astype(np.int64), starts)
+        similar = later[100 * shared >= percent * (sizes[later] + sizes[k] - shared)]
+        if len(similar):
+            parts = np.unique(np.append(root[similar], root[k]))
+            root[np.isin(root, parts)] = parts[0]
+    return root

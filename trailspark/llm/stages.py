@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame
 from trailspark.session import output_root
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def saved(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder of the shared job storage and read it back.
 
     Later steps then start from the files: a lost executor costs no recomputation
-    of what stands before, and a table used twice is computed once.
+    of what stands before, and a table used twice is computed once. ``batch_rows``
+    bounds the rows that cross into Python at once, for tables with large values.
     """
     path = os.path.join(output_root(df.sparkSession), f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_ROWS)
+    try:
+        conf.set(BATCH_ROWS, str(batch_rows or before))
+        df.write.parquet(path)
+    finally:
+        conf.set(BATCH_ROWS, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
