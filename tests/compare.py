@@ -77,6 +77,7 @@ def assert_same_rows(actual, expected, keys: list[str], rel: float = 1e-9, abs_t
 
     index = {key(r): r for r in want}
     assert len(index) == len(want), "expected rows are not unique on the key"
+    assert len({key(r) for r in got}) == len(got), "actual rows are not unique on the key"
     for r in got:
         w = index.get(key(r))
         assert w is not None, f"unexpected row {r}"

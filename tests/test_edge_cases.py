@@ -204,6 +204,39 @@ def test_global_row_number(spark):
     assert [(r.k, r.id) for r in got] == want and [r["rank"] for r in got] == list(range(1, 5001))
 
 
+def test_global_row_number_over_many_partitions(spark):
+    # Wide rows over many range partitions: counts and rows must come from one and the same placing.
+    df = spark.range(0, 60_000).select("id", F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = global_row_number(df, [F.col("k").asc()], "position", start=0).toPandas().sort_values("position")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert got["position"].tolist() == list(range(60_000))
+    assert got["k"].is_monotonic_increasing and got["text"].nunique() == 60_000
+
+
+def test_gpx_prefixes_trailing_text_and_spaces(spark):
+    # Made-up recordings.
+    point = '<{0}trkpt lat="1" lon="2"><{0}time> 2024-01-01T10:00:00Z </{0}time></{0}trkpt>'
+    body = '<{0}gpx{1}><{0}trk><{0}trkseg>' + point + "</{0}trkseg></{0}trk></{0}gpx>"
+    bodies = {
+        "plain": body.format("", ""),
+        "prefixed": body.format("g:", ' xmlns:g="http://www.topografix.com/GPX/1/1"'),
+        "comment after": body.format("", "") + "\n<!-- done -->\n",
+        "text after": body.format("", "") + "done",
+    }
+    rows = [(k, k + ".gpx", len(v), _t(10, 0), v) for k, v in bodies.items()]
+    parsed = gpx.parse_recordings(spark.createDataFrame(rows, RECORDINGS))
+    assert {r.path: r.reason for r in parsed.collect()} == {
+        "plain": None, "prefixed": None, "comment after": None, "text after": "malformed"
+    }
+    times = gpx.point_time_text(parsed).collect()
+    assert {r.time_text for r in times} == {" 2024-01-01T10:00:00Z "} and {str(r.time) for r in times} == {"2024-01-01 10:00:00"}
+    assert {(r.latitude, r.longitude) for r in gpx.recording_points(parsed).collect()} == {(1.0, 2.0)}
+
+
 def test_gps_jumps(spark):
     from trailspark.operators.pointops import gps_jumps
 

@@ -4,8 +4,10 @@
 Here the rows are range-partitioned in the requested order (Spark samples the
 keys to pick balanced boundaries) and sorted within each partition; the
 partition index and the position inside it come from
-``monotonically_increasing_id``. Each row is then shifted by the row count of
-all earlier partitions, from a table with one row per partition.
+``monotonically_increasing_id``. The rows are saved with these numbers, since a
+second evaluation may place the boundaries elsewhere. Each saved row is then
+shifted by the row count of all earlier partitions, from a table with one row per
+partition.
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailspark.session import output_root
+from trailspark.sources.sinks import new_version, save_and_reload
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
 
 
@@ -26,12 +31,13 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", st
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
-        .withColumns(
-            {
-                "_part": F.shiftright(F.col("_id"), _LOCAL_BITS),
-                "_local": F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-            }
-        )
+    )
+    spark = df.sparkSession
+    ids = save_and_reload(spark, ids, new_version(f"{output_root(spark)}/ordered"), compression="zstd").withColumns(
+        {
+            "_part": F.shiftright(F.col("_id"), _LOCAL_BITS),
+            "_local": F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
+        }
     )
     sizes = ids.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select(

@@ -20,7 +20,15 @@ from trailspark.schemas import GPX_XML, POINT_COLUMNS
 # Prolog (declaration, comments, processing instructions, doctype) then the root start tag.
 _ROOT_TAG = r"(?s)^\s*(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
 
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# What may follow the root's name in its end tag: comments, processing instructions and white space.
+_AFTER_ROOT = r"(?s)^(?:[\w.\-]+:)?gpx\s*>\s*(?:(?:<\?.*?\?>|<!--.*?-->)\s*)*$"
+
+_XML_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "ignoreNamespace": "true",  # <g:gpx> is read like <gpx>
+    "ignoreSurroundingSpaces": "false",  # time texts are shown as written
+}
 
 
 def select_gpx_files(recordings: DataFrame) -> DataFrame:
@@ -49,8 +57,11 @@ def parse_recordings(recordings: DataFrame) -> DataFrame:
         doc.alias("_doc"),
         F.regexp_extract(body, _ROOT_TAG, 1).alias("_root"),
         (F.trim(body) == "").alias("_empty"),
+        # The parser stops at the end of the root, so what follows its end tag is looked at here.
+        (F.contains(body, F.lit("</")) & ~F.rlike(F.substring_index(body, "</", -1), F.lit(_AFTER_ROOT))).alias("_trailing"),
     )
     malformed = F.col("_empty") | F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
+    malformed = malformed | ((F.col("_root") == "gpx") & F.col("_trailing"))
     reason = (
         F.when(malformed, F.lit("malformed"))
         .when(F.col("_root") != "gpx", F.lit("not_gpx"))
@@ -73,6 +84,10 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("path", "file_name", "size_bytes", "reason")
 
 
+def _trimmed(name: str) -> Column:
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def _segments() -> Column:
     return F.coalesce(F.col("_trk.trkseg"), F.array())
 
@@ -104,16 +119,16 @@ def recording_points(parsed: DataFrame) -> DataFrame:
         F.col("p.segment").alias("segment"),
         F.col("p.step").alias("step"),
         F.col("seq").cast("long").alias("seq"),
-        parse_wall_clock("p.time").alias("time"),
-        F.col("p.lat").try_cast("double").alias("latitude"),
-        F.col("p.lon").try_cast("double").alias("longitude"),
-        F.col("p.ele").try_cast("double").alias("elevation"),
+        parse_wall_clock(_trimmed("p.time")).alias("time"),
+        _trimmed("p.lat").try_cast("double").alias("latitude"),
+        _trimmed("p.lon").try_cast("double").alias("longitude"),
+        _trimmed("p.ele").try_cast("double").alias("elevation"),
     ).select(*POINT_COLUMNS)
 
 
 def point_time_text(parsed: DataFrame) -> DataFrame:
     """trip, seq, the time text as written, its wall-clock value and the value cut to whole seconds."""
-    t = parse_wall_clock("p.time")
+    t = parse_wall_clock(_trimmed("p.time"))
     return _exploded(parsed).select(
         "trip", F.col("seq").cast("long").alias("seq"), F.col("p.time").alias("time_text"),
         t.alias("time"), truncate_to_second(t).alias("time_seconds"),
