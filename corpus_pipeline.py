@@ -36,6 +36,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Of each group linked by similar texts (five-word shingles, four fifths shared), the document with the smallest id.
 
     Documents without words are in no group and stay. Repeated rows count as copies.
+    Rows without an id cannot be told apart: if one of them is to stay, all do.
     """
     groups = similar_documents(docs, width=5, percent=80)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))

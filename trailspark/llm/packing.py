@@ -29,7 +29,8 @@ from trailspark.llm.stages import saved
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 ROUNDS = 24
-STRENGTH = 0.3
+STRENGTH = 0.05
+LENGTH_POWER = 1.1
 
 
 def tokenised_pieces(docs: DataFrame, rank_path: str | None, capacity: int, id_column: str, text_column: str) -> DataFrame:
@@ -82,7 +83,8 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
     """Patterns that hold all pieces exactly once; ``histogram[n]`` pieces have length n, the last index is the capacity."""
     capacity = len(histogram) - 1
     left, plan = histogram.astype(np.int64).copy(), Plan([], [])
-    sizes = np.arange(capacity + 1) / capacity
+    # A little more than in proportion to length: short pieces are kept for rooms that no long one fits.
+    sizes = (np.arange(capacity + 1) / capacity) ** LENGTH_POWER
     for turn in range(ROUNDS):
         if left.sum() <= capacity:
             break
