@@ -4,12 +4,12 @@
 pairs as a single column expression. Short hops (the vast majority of GPS
 steps) take the straight-line chord between the Earth-centred positions on the
 ellipsoid and convert it to an arc, which is exact to a few parts in 1e9 below
-20 km. Longer hops use Vincenty's inverse formula (1975) with a fixed number of
-iterations carried through ``aggregate``, so the expression keeps a fixed size
-wherever the optimizer inlines it. Five iterations reach sub-millimetre
-precision for any pair that is not nearly antipodal; for those (where Vincenty
-does not converge) the result falls back to a great-circle distance on a
-sphere of the mean radius.
+20 km. Longer hops use Vincenty's inverse formula (1975) with its iterations
+carried through ``aggregate``, so the expression keeps a fixed size wherever the
+optimizer inlines it. Five iterations reach sub-millimetre precision up to about
+17,000 km; farther pairs get more. Where Vincenty does not converge at all (within
+about half a degree of the antipode) the result falls back to a great-circle
+distance on a sphere of the mean radius.
 
 ``ecef_km`` and ``chord_km`` give Earth-centred coordinates and straight-line
 chord lengths, used to bucket places for spatial joins: a chord is never longer
@@ -31,6 +31,9 @@ WGS84_E2 = WGS84_F * (2 - WGS84_F)
 MEAN_RADIUS_KM = 6371.0088
 
 DEFAULT_ITERATIONS = 5
+# Pairs whose straight-line distance is above this (about 15,700 km along the surface) converge more slowly.
+FAR_CHORD_KM = 12_000.0
+FAR_ITERATIONS = 200
 
 
 def _col(c: str | Column) -> Column:
@@ -120,7 +123,8 @@ def _sql_vincenty_km(lat1: str, lon1: str, lat2: str, lon2: str, iterations: int
     }
     # Each iteration runs steps 0-4; the final pass recomputes the terms of the
     # last longitude (steps 0-3) and the series coefficients (step 5).
-    codes = [0, 1, 2, 3, 4] * int(iterations) + [0, 1, 2, 3, 5]
+    repeats = f"CASE WHEN {_sql_chord_km(lat1, lon1, lat2, lon2)} > {FAR_CHORD_KM!r} THEN {FAR_ITERATIONS} ELSE {int(iterations)} END"
+    codes = f"concat(flatten(array_repeat(array(0, 1, 2, 3, 4), {repeats})), array(0, 1, 2, 3, 5))"
     step = "(s, k) -> CASE k " + " ".join(f"WHEN {k} THEN {v}" for k, v in steps.items()) + " END"
     delta_sigma = (
         "s.B * s.sS * (s.c2Sm + s.B / 4.0 * (s.cS * (-1.0 + 2.0 * s.c2Sm * s.c2Sm) "
@@ -133,7 +137,7 @@ def _sql_vincenty_km(lat1: str, lon1: str, lat2: str, lon2: str, iterations: int
         f"THEN {WGS84_B_M / 1000.0!r} * s.A * (s.sig - {delta_sigma}) "
         f"ELSE {great_circle} END"
     )
-    return f"aggregate(array({', '.join(map(str, codes))}), {init}, {step}, {finish})"
+    return f"aggregate({codes}, {init}, {step}, {finish})"
 
 
 def _sql_great_circle_km(lat1: str, lon1: str, lat2: str, lon2: str, wrapped_dlon: str) -> str:

@@ -44,16 +44,14 @@ def trip_endpoints(points: DataFrame) -> DataFrame:
     return agg.select("trip", F.inline(F.array("o", "d")))
 
 
-def endpoint_points(points: DataFrame) -> DataFrame:
-    """Distinct endpoint points (trip, seq, latitude, longitude): smallest and largest seq of each trip.
+def endpoint_points(points: DataFrame, fields: tuple[str, ...] = ("latitude", "longitude")) -> DataFrame:
+    """The points with the smallest and the largest seq of each trip: trip, seq and ``fields``.
 
     A one-point trip gives one row.
     """
     agg = points.groupBy("trip").agg(
-        F.struct(F.min("seq").alias("seq"), first_row_value("latitude").alias("latitude"),
-                 first_row_value("longitude").alias("longitude")).alias("o"),
-        F.struct(F.max("seq").alias("seq"), last_row_value("latitude").alias("latitude"),
-                 last_row_value("longitude").alias("longitude")).alias("d"),
+        F.struct(F.min("seq").alias("seq"), *[first_row_value(c).alias(c) for c in fields]).alias("o"),
+        F.struct(F.max("seq").alias("seq"), *[last_row_value(c).alias(c) for c in fields]).alias("d"),
     )
     return agg.select("trip", F.inline(F.array_distinct(F.array("o", "d"))))
 

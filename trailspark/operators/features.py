@@ -5,12 +5,12 @@
 * :func:`point_features` adds calendar fields and the trip totals (duration,
   distance, average speed) repeated on every point.
 * :func:`trip_summary` collapses features to one origin-destination row per
-  trip in a single partially-aggregated ``groupBy``.
+  trip; :func:`trip_summary_from_points` gives the same rows without them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.timefmt import hour_of_day, weekday_name
@@ -18,7 +18,12 @@ from trailspark.operators.fill import forward_fill
 from trailspark.operators.endpoints import endpoint_points, first_non_null, first_row_value, last_row_value
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM, nearest_place, place_addresses
 from trailspark.operators.hops import BUCKET, point_hops, with_bucket
-from trailspark.operators.trips import bucket_totals, trip_totals_from_buckets
+from trailspark.operators.trips import (
+    bucket_totals,
+    trip_duration_distance_speed,
+    trip_totals_from_buckets,
+    trip_totals_from_hops,
+)
 from trailspark.schemas import (
     POINTS,
     ADDRESS_COLUMNS,
@@ -77,16 +82,26 @@ def point_features(enriched: DataFrame) -> DataFrame:
     """Enriched points plus weekday, hour and the trip's elapsed_time, distance and average_speed.
 
     Trip totals are aggregated from the hops (partially, map-side) and then
-    copied to every ``(trip, bucket)`` of the trip, so they join back on the key
-    the points are already clustered by: the point rows are not shuffled again,
-    and a very long trip is spread over many tasks.
+    copied to every ``(trip, bucket)`` of the trip, so a very long trip is spread
+    over many tasks when they join back. Only the totals need the previous points.
     """
-    hops = point_hops(enriched)
-    buckets = bucket_totals(hops)
+    buckets = bucket_totals(point_hops(enriched.select(*POINT_COLUMNS)))
     totals = trip_totals_from_buckets(buckets).select("trip", "elapsed_time", "distance", "average_speed")
     per_bucket = buckets.select("trip", BUCKET).join(totals, "trip")
     return (
-        hops.join(per_bucket, ["trip", BUCKET], "left")
+        with_bucket(enriched)
+        .join(per_bucket, ["trip", BUCKET], "left")
+        .withColumns({"weekday": weekday_name("time"), "hour": hour_of_day("time")})
+        .select(*FEATURE_COLUMNS)
+    )
+
+
+def endpoint_features(points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """The :func:`point_features` rows of each trip's first and last point, the only ones with an address."""
+    fields = tuple(c for c in POINT_COLUMNS if c not in ("trip", "seq"))
+    located = nearest_place(endpoint_points(points, fields), ["trip", "seq"], place_addresses(gazetteer), radius_km)
+    return (
+        located.join(trip_duration_distance_speed(points), "trip")
         .withColumns({"weekday": weekday_name("time"), "hour": hour_of_day("time")})
         .select(*FEATURE_COLUMNS)
     )
@@ -97,17 +112,62 @@ def trip_summary(features: DataFrame, literal_origin: bool = False) -> DataFrame
 
     origin_X is the first non-null X in seq order, column by column (or, with
     ``literal_origin``, X of the first point, nulls kept); destination_X is X of
-    the point with the largest seq, nulls kept. ``step`` is always 0.
+    the point with the largest seq, nulls kept. Weekday and hour are those of the
+    endpoint's time. ``step`` is always 0.
+    """
+    trips = features.groupBy("trip").agg(
+        *[F.max(c).alias(c) for c in ("elapsed_time", "distance", "average_speed")], *_endpoint_values(literal_origin)
+    )
+    located = features.where(F.coalesce(*ADDRESS_COLUMNS).isNotNull())
+    return _with_places(trips, located, literal_origin)
+
+
+def trip_summary_from_points(
+    points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, literal_origin: bool = False
+) -> DataFrame:
+    """:func:`trip_summary` straight from recorded points, without building their features.
+
+    One pass over the hops gives totals and endpoint values; at most two points
+    per trip are geocoded and joined to them.
     """
+    trips = trip_totals_from_hops(point_hops(points), *_endpoint_values(literal_origin))
+    return _with_places(trips, geocode_endpoints(points, gazetteer, radius_km), literal_origin)
+
+
+def _endpoint_values(literal_origin: bool) -> list[Column]:
+    """Aggregates for time and position at both ends of a trip, and the seq of its first and last point."""
     pick_origin = first_row_value if literal_origin else first_non_null
-    agg = features.groupBy("trip").agg(
-        F.max("elapsed_time").alias("elapsed_time"),
-        F.max("distance").alias("distance"),
-        F.max("average_speed").alias("average_speed"),
-        *[pick_origin(c).alias(f"origin_{c}") for c in SUMMARY_ENDPOINT_FIELDS],
-        *[last_row_value(c).alias(f"destination_{c}") for c in SUMMARY_ENDPOINT_FIELDS],
+    measured = [c for c in SUMMARY_ENDPOINT_FIELDS if c in POINT_COLUMNS]
+    return [
+        F.min("seq").alias("_first_seq"),
+        F.max("seq").alias("_last_seq"),
+        *[pick_origin(c).alias(f"origin_{c}") for c in measured],
+        *[last_row_value(c).alias(f"destination_{c}") for c in measured],
+    ]
+
+
+def _with_places(trips: DataFrame, located: DataFrame, literal_origin: bool) -> DataFrame:
+    """Summary rows from trip rows and the few points (trip, seq, addresses) that have an address.
+
+    Text is aggregated here only, over those few rows: the pass over all points
+    keeps to fixed-width values, which Spark aggregates by hash instead of sorting.
+    """
+    point = F.struct("seq", *ADDRESS_COLUMNS)
+    places = located.groupBy("trip").agg(
+        F.min_by(point, "seq").alias("_first"),
+        F.max_by(point, "seq").alias("_last"),
+        *[first_non_null(c).alias(f"_any_{c}") for c in ADDRESS_COLUMNS],
     )
-    return agg.withColumn("step", F.lit(0).cast("long")).select(*SUMMARY_COLUMNS)
+    at_first = F.col("_first.seq") == F.col("_first_seq")
+    at_last = F.col("_last.seq") == F.col("_last_seq")
+    texts = {"step": F.lit(0).cast("long")}
+    for c in ADDRESS_COLUMNS:
+        texts[f"origin_{c}"] = F.when(at_first, F.col(f"_first.{c}")) if literal_origin else F.col(f"_any_{c}")
+        texts[f"destination_{c}"] = F.when(at_last, F.col(f"_last.{c}"))
+    for side in ("origin", "destination"):
+        texts[f"{side}_weekday"] = weekday_name(f"{side}_time")
+        texts[f"{side}_hour"] = hour_of_day(f"{side}_time")
+    return trips.join(places, "trip", "left").withColumns(texts).select(*SUMMARY_COLUMNS)
 
 
 def forward_fill_addresses(enriched: DataFrame) -> DataFrame:

@@ -11,15 +11,18 @@ The exact geodesic distance is computed for the surviving candidates only. The
 nearest place wins; distances within one micrometre tie and go to the smallest
 ``place_id``. Points without a place in range are kept with nulls.
 
-The copied gazetteer is broadcast only when its row count is below a limit;
-beyond that the join is a shuffled sort-merge join on the cube, which adaptive
-execution splits when one cube is hot (the ranking of candidates afterwards is
-partitioned by the point key, not the cube, so it does not undo the split).
+No broadcast is forced: Spark ships the copied gazetteer to every task while its
+size is under the configured threshold. Beyond that the join is a shuffled
+sort-merge join on the cube, which adaptive execution splits when one cube is hot
+(the ranking of candidates afterwards is partitioned by the point key, not the
+cube, so it does not undo the split).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.address import address_fields
@@ -27,8 +30,6 @@ from trailspark.functions.geodesic import MEAN_RADIUS_KM, SHORT_HOP_KM, ecef_km,
 from trailspark.schemas import ADDRESS_COLUMNS
 
 DEFAULT_RADIUS_KM = 6.0
-# Largest number of (place x neighbour cube) rows shipped to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 TIE_KM = 1e-9  # one micrometre
 
 _CELL = ["_cx", "_cy", "_cz"]
@@ -71,13 +72,26 @@ def _neighbour_copies(places: DataFrame, edge_km: float) -> DataFrame:
 
 
 def _nearest_in_cubes(
-    points: DataFrame, keys: list[str], copies: DataFrame, edge: float, radius_km: float, lat: str, lon: str
+    points: DataFrame,
+    keys: list[str],
+    places: DataFrame,
+    edge: float,
+    radius_km: float,
+    lat: str,
+    lon: str,
+    settled: Column | None = None,
 ) -> DataFrame:
     """Best place among those with a chord of at most ``edge`` (cube side) and geodesic <= radius.
 
-    Returns the point columns plus ``_d`` (null when nothing qualifies) and ``_best``.
+    Returns the point columns plus ``_best`` (null when nothing qualifies). Points
+    that are ``settled`` are passed through without a search.
     """
+    copies = _neighbour_copies(places, edge).withColumnsRenamed({"latitude": "_plat", "longitude": "_plon"})
     pts = _with_cells(points, lat, lon, edge, "_q")
+    if settled is not None:
+        # Moved to cubes beyond the globe, which hold no place; unlike null keys these stay spread over the tasks.
+        beyond = F.lit(4 * math.ceil(7000.0 / edge))
+        pts = pts.withColumn("_cx", F.when(settled, F.col("_cx") + beyond).otherwise(F.col("_cx")))
     chord = F.sqrt(
         (F.col("_qx") - F.col("_px")) ** 2 + (F.col("_qy") - F.col("_py")) ** 2 + (F.col("_qz") - F.col("_pz")) ** 2
     )
@@ -100,7 +114,6 @@ def _nearest_in_cubes(
     best = F.min_by(F.struct("place_id", "_d", *ADDRESS_COLUMNS), F.when(F.col("_d").isNotNull(), F.col("place_id")))
     return in_range.select(
         *points.columns,
-        "_d",
         F.row_number().over(by_distance).alias("_rn"),
         best.over(ties).alias("_best"),
     ).where(F.col("_rn") == 1).drop("_rn")
@@ -113,7 +126,6 @@ def nearest_place(
     radius_km: float = DEFAULT_RADIUS_KM,
     lat: str = "latitude",
     lon: str = "longitude",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     coarse_fraction: float = 0.25,
 ) -> DataFrame:
     """Attach the nearest place within ``radius_km`` to each row of ``points``.
@@ -127,29 +139,21 @@ def nearest_place(
     of the radius, which hold few candidates; a point whose best candidate there
     is clearly inside that smaller sphere is final, because any nearer place
     (or tie) must be among those candidates. Only the remaining points are
-    searched with cubes of the full radius.
+    searched with cubes of the full radius. Both passes are steps of one plan, so
+    the points are computed once.
     """
     radius = float(radius_km)
     inner = radius * coarse_fraction
     base = places.select("place_id", "latitude", "longitude", *ADDRESS_COLUMNS)
-    small = places.count() * 27 <= broadcast_rows
-
-    def copies(edge: float) -> DataFrame:
-        c = _neighbour_copies(base, edge).withColumnsRenamed({"latitude": "_plat", "longitude": "_plon"})
-        return F.broadcast(c) if small else c
-
-    first = _nearest_in_cubes(points, keys, copies(inner), inner, radius, lat, lon)
-    settled = F.col("_d").isNotNull() & (F.col("_d") <= F.lit(inner * (1 - 1e-6)))
-    done = first.where(settled)
-    rest = first.where(~settled | F.col("_d").isNull()).select(*points.columns)
-    second = _nearest_in_cubes(rest, keys, copies(radius), radius, radius, lat, lon)
-    ranked = done.unionByName(second)
-    matched = F.col("_d").isNotNull()
-    return ranked.select(
+    near = _nearest_in_cubes(points, keys, base, inner, radius, lat, lon).withColumnRenamed("_best", "_near")
+    settled = F.coalesce(F.col("_near._d") <= F.lit(inner * (1 - 1e-6)), F.lit(False))
+    found = _nearest_in_cubes(near, keys, base, radius, radius, lat, lon, settled)
+    found = found.withColumn("_place", F.when(settled, F.col("_near")).otherwise(F.col("_best")))
+    return found.select(
         *points.columns,
-        F.when(matched, F.col("_best.place_id")).alias("place_id"),
-        F.when(matched, F.col("_best._d")).alias("distance_km"),
-        *[F.when(matched, F.col(f"_best.{c}")).alias(c) for c in ADDRESS_COLUMNS],
+        F.col("_place.place_id").alias("place_id"),
+        F.col("_place._d").alias("distance_km"),
+        *[F.col(f"_place.{c}").alias(c) for c in ADDRESS_COLUMNS],
     )
 
 

@@ -7,11 +7,10 @@ compared exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.timefmt import hour_of_day, weekday_name
-from trailspark.operators.ranking import global_row_number
 from trailspark.operators.trips import first_last_time_aggs, trip_totals_from_hops
 from trailspark.operators.hops import point_hops
 
@@ -126,10 +125,12 @@ def top_trips(trips: DataFrame, by: str, k: int) -> DataFrame:
     """The k trips with the largest ``by`` (ties to the smaller trip key), ranked from 1.
 
     ``orderBy(...).limit(k)`` plans as a per-partition top-k followed by a merge
-    of k rows per partition, so only k rows per task ever move.
+    of k rows per partition, so only k rows per task ever move. The k rows left
+    are in one partition already, so a plain window numbers them.
     """
-    top = trips.where(F.col(by).isNotNull()).orderBy(F.col(by).desc(), F.col("trip").asc()).limit(k)
-    return global_row_number(top, [F.col(by).desc(), F.col("trip").asc()], "rank")
+    order = [F.col(by).desc(), F.col("trip").asc()]
+    top = trips.where(F.col(by).isNotNull()).orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def approx_distinct_trips_per_city(located: DataFrame) -> DataFrame:

@@ -91,16 +91,15 @@ def trip_totals_from_buckets(buckets: DataFrame) -> DataFrame:
     ).withColumn("average_speed", average_speed())
 
 
-def trip_totals_from_hops(hops: DataFrame) -> DataFrame:
-    """trip, first_time, last_time, elapsed_time, distance, average_speed from :func:`point_hops` rows."""
-    agg = hops.groupBy("trip").agg(*first_last_time_aggs(), F.sum("hop_km").alias("distance"))
-    return agg.select(
-        "trip",
-        "first_time",
-        "last_time",
-        rounded_minutes("first_time", "last_time").alias("elapsed_time"),
-        "distance",
-    ).withColumn("average_speed", average_speed())
+def trip_totals_from_hops(hops: DataFrame, *more: Column) -> DataFrame:
+    """trip, first_time, last_time, distance, elapsed_time, average_speed from :func:`point_hops` rows.
+
+    ``more`` are further aggregates over the points of a trip, taken in the same pass.
+    """
+    agg = hops.groupBy("trip").agg(*first_last_time_aggs(), F.sum("hop_km").alias("distance"), *more)
+    return agg.withColumn("elapsed_time", rounded_minutes("first_time", "last_time")).withColumn(
+        "average_speed", average_speed()
+    )
 
 
 def trip_duration_distance_speed(points: DataFrame) -> DataFrame:

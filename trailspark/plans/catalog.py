@@ -18,10 +18,13 @@ from trailspark.functions.text import coordinate_key
 from trailspark.operators import pointops, reports, timeseries, trips
 from trailspark.operators.endpoints import trip_endpoints as endpoint_rows
 from trailspark.operators.features import (
+    endpoint_features,
     enrich_points,
     forward_fill_addresses as fill_addresses,
+    geocode_endpoints,
     point_features,
     trip_summary,
+    trip_summary_from_points,
 )
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM, nearest_place, place_addresses
 from trailspark.operators.ranking import global_row_number
@@ -68,12 +71,18 @@ def quarantine_bad_recordings(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(layout.quarantine).select("path", "file_name", "size_bytes", "reason")
 
 
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed recordings, saved and read back: the parse is the costly step, and filters on it would repeat it."""
+    parsed = gpx.parse_recordings(_recordings(spark, tables_dir)).select("path", "size_bytes", "reason", "_doc", "_trk")
+    return save_and_reload(spark, parsed, _out(spark, "parsed"), compression="zstd")
+
+
 def recording_structure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gpx.recording_structure_counts(gpx.parse_recordings(_recordings(spark, tables_dir)))
+    return gpx.recording_structure_counts(_parsed(spark, tables_dir))
 
 
 def parse_point_time_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gpx.point_time_text(gpx.parse_recordings(_recordings(spark, tables_dir)))
+    return gpx.point_time_text(_parsed(spark, tables_dir))
 
 
 # ---- trip measures ---------------------------------------------------------------------
@@ -157,18 +166,18 @@ def unmatched_endpoints(spark: SparkSession, tables_dir: str, radius_km: float =
 
 
 def enrich_trip_endpoints(spark: SparkSession, tables_dir: str, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    enriched = enrich_points(_points(spark, tables_dir), _gazetteer(spark, tables_dir), radius_km)
-    return save_and_reload(spark, enriched, _out(spark, "enriched")).select(*ENRICHED_COLUMNS)
+    layout = jobs.fresh_layout(spark, "enriched")
+    return jobs.enrich_and_save(spark, _points(spark, tables_dir), _gazetteer(spark, tables_dir), layout, radius_km)
 
 
-def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, tables_dir: str, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """Enriched points saved to a new folder and read back.
 
-    Features, summaries and reports read the enriched points from several
-    branches of their plans; saving them once cuts the lineage there, so the
-    geocoding and the point shuffle run once instead of once per branch.
+    Features and forward fill read every enriched point from several branches of
+    their plans; saving them once cuts the lineage there, so the geocoding and the
+    point shuffle run once instead of once per branch.
     """
-    enriched = enrich_points(_points(spark, tables_dir), _gazetteer(spark, tables_dir))
+    enriched = enrich_points(_points(spark, tables_dir), _gazetteer(spark, tables_dir), radius_km)
     saved = save_and_reload(spark, enriched, _out(spark, "enriched"), compression="zstd")
     return saved.select(*ENRICHED_COLUMNS)
 
@@ -197,41 +206,45 @@ def gazetteer_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- features and summary --------------------------------------------------------------
 
 
-def compute_point_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.publish_features(spark, _enriched(spark, tables_dir))
+def compute_point_features(spark: SparkSession, tables_dir: str, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    return jobs.publish_features(spark, _enriched(spark, tables_dir, radius_km))
 
 
-def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return point_features(_enriched(spark, tables_dir))
+def _summary(spark: SparkSession, tables_dir: str, radius_km: float = DEFAULT_RADIUS_KM, **options: bool) -> DataFrame:
+    return trip_summary_from_points(_points(spark, tables_dir), _gazetteer(spark, tables_dir), radius_km, **options)
 
 
-def build_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.publish_summary(spark, _features(spark, tables_dir))
+def build_trip_summary(spark: SparkSession, tables_dir: str, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    return jobs.publish_summary(spark, _summary(spark, tables_dir, radius_km))
 
 
-def build_trip_summary_literal_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trip_summary(_features(spark, tables_dir), literal_origin=True)
+def build_trip_summary_literal_origin(
+    spark: SparkSession, tables_dir: str, radius_km: float = DEFAULT_RADIUS_KM
+) -> DataFrame:
+    return _summary(spark, tables_dir, radius_km, literal_origin=True)
 
 
-def run_full_trip_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_full_trip_reporting(spark: SparkSession, tables_dir: str, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     layout = jobs.fresh_layout(spark, "full_run")
-    return jobs.run_trip_reporting(spark, _recordings(spark, tables_dir), _gazetteer(spark, tables_dir), layout)
+    recordings, gazetteer = _recordings(spark, tables_dir), _gazetteer(spark, tables_dir)
+    return jobs.run_trip_reporting(spark, recordings, gazetteer, layout, radius_km)
 
 
 def summary_from_published_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish features over JDBC, read them back in parallel slices and rebuild the summary."""
     url = jdbc_url(spark) or EMBEDDED_JDBC_URL
-    publish_table(spark, _features(spark, tables_dir), jobs.FEATURE_TABLE, url)
+    publish_table(spark, point_features(_enriched(spark, tables_dir)), jobs.FEATURE_TABLE, url)
     slices = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     features = read_jdbc_in_slices(spark, url, jobs.FEATURE_TABLE, "seq", slices).select(*FEATURE_COLUMNS)
-    return jobs.publish_summary(spark, features)
+    return jobs.publish_summary(spark, trip_summary(features))
 
 
 # ---- point table views -----------------------------------------------------------------
 
 
 def distinct_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return save_and_reload(spark, dedupe_points(_points(spark, tables_dir)), _out(spark, "distinct_points"))
+    points = dedupe_points(_points(spark, tables_dir))
+    return jobs.save_stage(spark, points, _out(spark, "distinct_points"), jobs.DISTINCT_STAGE)
 
 
 def distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,14 +280,14 @@ def points_per_trip_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def points_per_city_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = _enriched(spark, tables_dir).where(F.col("city").isNotNull()).groupBy("city").agg(
-        F.count("*").alias("points")
-    )
+    located = geocode_endpoints(_points(spark, tables_dir), _gazetteer(spark, tables_dir))
+    counts = located.where(F.col("city").isNotNull()).groupBy("city").agg(F.count("*").alias("points"))
     return global_row_number(counts, [F.col("points").desc(), F.col("city").asc()], "rank")
 
 
 def non_null_counts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = _features(spark, tables_dir).where(F.col("city").isNotNull())
+    features = endpoint_features(_points(spark, tables_dir), _gazetteer(spark, tables_dir))
+    features = features.where(F.col("city").isNotNull())
     others = [c for c in FEATURE_COLUMNS if c != "city"]
     return features.groupBy("city").agg(*[F.count(c).alias(f"n_{c}") for c in others])
 
@@ -314,10 +327,6 @@ def points_sorted_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- reports ---------------------------------------------------------------------------
 
 
-def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trip_summary(_features(spark, tables_dir))
-
-
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trips_with_start(_points(spark, tables_dir))
 

@@ -17,17 +17,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailspark.operators.features import enrich_points, point_features, trip_summary
+from trailspark.operators.features import enrich_points, point_features, trip_summary, trip_summary_from_points
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM
 from trailspark.operators.trips import timed_seq
 from trailspark.schemas import ENRICHED_COLUMNS, FEATURE_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS
 from trailspark.session import output_root
 from trailspark.sources import gpx
 from trailspark.operators.hops import BUCKET, bucketed_distinct_points, with_bucket
-from trailspark.sources.sinks import publish_table, read_published, save_and_reload, write_parquet
+from trailspark.sources.sinks import name_table, publish_table, read_published, save_and_reload, write_parquet
 
 FEATURE_TABLE = "feature_data"
 SUMMARY_TABLE = "compact_data"
+# Catalog names of the newest saved copy of each stage.
+POINT_STAGE = "recorded_points"
+QUARANTINE_STAGE = "rejected_recordings"
+ENRICHED_STAGE = "enriched_points"
+DISTINCT_STAGE = "distinct_points"
 
 
 @dataclass(frozen=True)
@@ -52,6 +57,10 @@ class Layout:
     def enriched(self) -> str:
         return os.path.join(self.root, "enriched")
 
+    @property
+    def updates(self) -> str:
+        return os.path.join(self.root, "updates")
+
     @property
     def trips(self) -> str:
         return os.path.join(self.root, "trips")
@@ -62,6 +71,13 @@ def fresh_layout(spark: SparkSession, name: str = "trips") -> Layout:
     return Layout(os.path.join(output_root(spark), name, f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"))
 
 
+def save_stage(spark: SparkSession, df: DataFrame, path: str, name: str) -> DataFrame:
+    """Save ``df`` as GZIP Parquet, make it the current copy of table ``name``, return the saved rows."""
+    saved = save_and_reload(spark, df, path)
+    name_table(spark, name, path)
+    return saved
+
+
 def ingest_recordings(spark: SparkSession, recordings: DataFrame, layout: Layout) -> DataFrame:
     """Parse recordings; write points and the quarantine of rejected files; return the saved points.
 
@@ -71,17 +87,16 @@ def ingest_recordings(spark: SparkSession, recordings: DataFrame, layout: Layout
     """
     parsed = gpx.parsed_files(gpx.parse_recordings(recordings))
     files = save_and_reload(spark, parsed, layout.files, compression="zstd")
-    write_parquet(gpx.quarantine(files), layout.quarantine)
-    return save_and_reload(spark, gpx.recording_points(files), layout.points).select(*POINT_COLUMNS)
+    save_stage(spark, gpx.quarantine(files), layout.quarantine, QUARANTINE_STAGE)
+    return save_stage(spark, gpx.recording_points(files), layout.points, POINT_STAGE).select(*POINT_COLUMNS)
 
 
 def enrich_and_save(
     spark: SparkSession, points: DataFrame, gazetteer: DataFrame, layout: Layout, radius_km: float = DEFAULT_RADIUS_KM
 ) -> DataFrame:
     """Geocode trip endpoints, save the enriched points, return the saved copy."""
-    return save_and_reload(spark, enrich_points(points, gazetteer, radius_km), layout.enriched).select(
-        *ENRICHED_COLUMNS
-    )
+    enriched = enrich_points(points, gazetteer, radius_km)
+    return save_stage(spark, enriched, layout.enriched, ENRICHED_STAGE).select(*ENRICHED_COLUMNS)
 
 
 def publish_features(spark: SparkSession, enriched: DataFrame, url: str | None = None) -> DataFrame:
@@ -90,16 +105,16 @@ def publish_features(spark: SparkSession, enriched: DataFrame, url: str | None =
     return read_published(spark, FEATURE_TABLE, url).select(*FEATURE_COLUMNS)
 
 
-def publish_summary(spark: SparkSession, features: DataFrame, url: str | None = None) -> DataFrame:
-    """Compute the trip summary, publish it (replacing), return the published copy."""
-    publish_table(spark, trip_summary(features), SUMMARY_TABLE, url)
+def publish_summary(spark: SparkSession, summary: DataFrame, url: str | None = None) -> DataFrame:
+    """Publish the rows of a trip summary (replacing), return the published copy."""
+    publish_table(spark, summary, SUMMARY_TABLE, url)
     return read_published(spark, SUMMARY_TABLE, url).select(*SUMMARY_COLUMNS)
 
 
 def finish_from_enriched(spark: SparkSession, enriched_path: str, url: str | None = None) -> DataFrame:
     """Resume a run from its saved enriched points: publish features and summary, return the summary."""
     enriched = spark.read.parquet(enriched_path).select(*ENRICHED_COLUMNS)
-    return publish_summary(spark, publish_features(spark, enriched, url), url)
+    return publish_summary(spark, trip_summary(publish_features(spark, enriched, url)), url)
 
 
 def run_trip_reporting(
@@ -140,8 +155,8 @@ def upsert_summary(
     trip summary table; the returned rows are read back from that folder.
     """
     points = ingest_recordings(spark, new_recordings, layout)
-    enriched = enrich_and_save(spark, points, gazetteer, layout, radius_km)
-    updates = trip_summary(point_features(enriched))
+    # The merge reads the new rows twice.
+    updates = save_and_reload(spark, trip_summary_from_points(points, gazetteer, radius_km), layout.updates)
     merged = save_and_reload(spark, merge_by_trip(current.select(*SUMMARY_COLUMNS), updates), layout.trips)
     publish_table(spark, merged, SUMMARY_TABLE)
     return merged.select(*SUMMARY_COLUMNS)
@@ -165,4 +180,5 @@ def write_points_by_start_date(spark: SparkSession, points: DataFrame, path: str
     out = rows.select(*POINT_COLUMNS, "start_date")
     # Range partitioning keeps each task to one or two dates with balanced sizes, even for a hot day or trip.
     write_parquet(out.repartitionByRange("start_date", "trip", "seq"), path, partition_by=["start_date"])
-    return spark.read.parquet(path).select(*POINT_COLUMNS, "start_date")
+    # Declared, not inferred: without any dated trip the folder names would not show a date.
+    return spark.read.schema(out.schema).parquet(path)

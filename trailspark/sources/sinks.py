@@ -6,9 +6,11 @@
   replaces the old one for readers instead of appending to it. Reading a
   written folder back also cuts the lineage: later stages restart from the
   files, not from the raw input.
+* Saved stages have a name in the session catalog that always stands for the
+  newest complete copy (:func:`name_table`).
 * Published tables go to a database over JDBC when a URL is configured
   (``spark.trailspark.jdbcUrl``), where the table is replaced, and otherwise to
-  the session catalog, where the table name is re-pointed at the new version.
+  the session catalog, under such a name.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailspark.session import output_root
 
@@ -59,6 +60,23 @@ def save_and_reload(
     return spark.read.parquet(path).select(*df.columns)
 
 
+def name_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let catalog table ``name`` stand for the Parquet folder ``path``.
+
+    A table with the same columns is re-pointed in one step, so readers find the
+    old copy or the new one, never none.
+    """
+    columns = [(c.name, c.dataType) for c in spark.read.parquet(path).schema]
+    if spark.catalog.tableExists(name):
+        if [(c.name, c.dataType) for c in spark.table(name).schema] == columns:
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def jdbc_url(spark: SparkSession, url: str | None = None) -> str | None:
     return url or spark.conf.get(JDBC_URL_CONF, None)
 
@@ -75,8 +93,7 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, url: str | None
         return
     path = new_version(os.path.join(output_root(spark), "published", name))
     write_parquet(df, path, compression="zstd")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    name_table(spark, name, path)
 
 
 def read_published(spark: SparkSession, name: str, url: str | None = None) -> DataFrame:
@@ -89,19 +106,11 @@ def read_published(spark: SparkSession, name: str, url: str | None = None) -> Da
 def read_jdbc_in_slices(
     spark: SparkSession, url: str, table: str, column: str, num_partitions: int
 ) -> DataFrame:
-    """Read ``table`` in ``num_partitions`` parallel range slices of a numeric ``column``.
+    """Read ``table`` in ``num_partitions`` parallel slices by the remainder of an integer ``column``.
 
-    Bounds come from one small ``min``/``max`` query; rows outside them still
-    land in the first or last slice, so the slices never lose a row.
+    Remainders deal consecutive values out evenly, however they are distributed;
+    rows without a value are read with the first slice.
     """
-    bounds = (
-        spark.read.option("preferTimestampNTZ", "true")
-        .jdbc(url, f'(SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}) b')
-        .select(F.col("lo").cast("long"), F.col("hi").cast("long"))
-        .first()
-    )
-    lo, hi = (bounds[0], bounds[1]) if bounds and bounds[0] is not None else (0, 0)
-    return (
-        spark.read.option("preferTimestampNTZ", "true")
-        .jdbc(url, table, column=f'"{column}"', lowerBound=lo, upperBound=hi + 1, numPartitions=num_partitions)
-    )
+    slices = [f'ABS(MOD("{column}", {num_partitions})) = {i}' for i in range(num_partitions)]
+    slices[0] += f' OR "{column}" IS NULL'
+    return spark.read.option("preferTimestampNTZ", "true").jdbc(url, table, predicates=slices)

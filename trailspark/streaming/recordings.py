@@ -7,8 +7,8 @@ batch jobs:
 
 * points and quarantined files of the batch are written to
   ``points/batch=<id>/attempt=<n>`` and ``quarantine/batch=<id>/attempt=<n>``;
-* the batch's trips are enriched, summarised and written to
-  ``trips/batch=<id>/attempt=<n>``.
+* the batch's trips are summarised and written to ``trips/batch=<id>/attempt=<n>``,
+  and the trip table merged from all batches is published, replacing the last one.
 
 Every attempt writes a new folder and readers keep only the latest attempt of
 each batch, so a batch replayed after a crash supersedes its earlier output
@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailspark.operators.features import enrich_points, point_features, trip_summary
+from trailspark.operators.features import trip_summary_from_points
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM
+from trailspark.plans.jobs import publish_summary
 from trailspark.schemas import POINT_COLUMNS, RECORDINGS, SUMMARY_COLUMNS
 from trailspark.sources import gpx
 from trailspark.sources.sinks import write_parquet
@@ -69,8 +70,8 @@ def process_batch(
         parsed.unpersist()
     if gazetteer is not None:
         points = spark.read.parquet(points_dir).select(*POINT_COLUMNS)
-        summary = trip_summary(point_features(enrich_points(points, gazetteer, radius_km)))
-        write_parquet(summary, _batch_dir(out_root, "trips", batch_id))
+        write_parquet(trip_summary_from_points(points, gazetteer, radius_km), _batch_dir(out_root, "trips", batch_id))
+        publish_summary(spark, current_trips(spark, out_root))
 
 
 def start_recording_stream(
