@@ -80,3 +80,23 @@ def test_reverse_geocode_all_points_matches_brute_force(spark, case):
         else:
             assert r.place_id == best[1] and abs(r.distance_km - best[0]) <= 1e-6 * best[0] + 1e-9
             assert r.city == brute.address_fields(best[2])["city"]
+
+
+def test_point_features(spark, case):
+    d, features = case
+    expected = pd.DataFrame(features).astype(object)
+    actual = catalog.compute_point_features(spark, d).select(*expected.columns)
+    assert_same_rows(actual, expected, ["trip", "seq"], rel=1e-6, abs_tol=1e-9)
+
+
+def test_reverse_geocode_endpoints(spark, case):
+    """Origins are located at the first point of a trip and destinations at the last."""
+    d, features = case
+    ends = {}
+    for f in sorted(features, key=lambda f: (f["trip"], f["seq"])):
+        ends.setdefault((f["trip"], "origin"), f)
+        ends[(f["trip"], "destination")] = f
+    expected = pd.DataFrame([{"trip": t, "endpoint": e, **{c: f[c] for c in ["seq", "latitude", "longitude", *ADDRESS]}}
+                             for (t, e), f in ends.items()]).astype(object)
+    actual = catalog.reverse_geocode_endpoints(spark, d).select(*expected.columns)
+    assert_same_rows(actual, expected, ["trip", "endpoint"])

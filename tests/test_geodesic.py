@@ -53,3 +53,15 @@ def test_random_pairs(spark, spread):
     for (a, b, c, d), km in zip(rows, _distances(spark, rows)):
         ref = vincenty_km(a, b, c, d)
         assert abs(km - ref) <= max(1e-6 * ref, 1e-9)
+
+
+def test_far_pairs(spark):
+    rnd = random.Random(7)
+    rows = []
+    while len(rows) < 2000:
+        a, b, c, d = rnd.uniform(-85, 85), rnd.uniform(-180, 180), rnd.uniform(-85, 85), rnd.uniform(-180, 180)
+        ref = vincenty_km(a, b, c, d)
+        if ref is not None and 15_000 < ref < 19_000:
+            rows.append((a, b, c, d, ref))
+    for (*_, ref), km in zip(rows, _distances(spark, [r[:4] for r in rows])):
+        assert abs(km - ref) <= 1e-6 * ref

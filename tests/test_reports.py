@@ -127,3 +127,41 @@ def test_approximate_reports(spark, case):
         rank_hi = sum(v <= med[day].median_elapsed_time for v in vals)
         assert rank_lo - 0.01 * n - 1 <= 0.5 * n <= rank_hi + 0.01 * n + 1
         assert med[day].trips == len(g)
+
+
+def test_demand_by_destination_and_suburb(spark, case):
+    d, _, s = case
+    keys = ["destination_country", "destination_state", "destination_city"]
+    want = _group(s, keys, {"trips": len, "total_distance": lambda g: float(g.distance.sum())})
+    assert_same_rows(catalog.demand_by_destination_place(spark, d), want, keys, rel=1e-6, abs_tol=1e-9)
+    keys = ["origin_country", "origin_city", "origin_suburb", "origin_postcode"]
+    want = _group(s, keys, {"trips": len, "avg_distance": lambda g: float(g.distance.mean()),
+                            "avg_elapsed_time": lambda g: _mean(list(g.elapsed_time))})
+    assert_same_rows(catalog.demand_by_origin_suburb(spark, d), want, keys, rel=1e-6, abs_tol=1e-9)
+
+
+def test_trip_stats(spark, case):
+    d, _, s = case
+    stats = {
+        "trips": len,
+        "avg_speed": lambda g: _mean(list(g.average_speed)),
+        "avg_distance": lambda g: float(g.distance.mean()),
+        "avg_elapsed_time": lambda g: _mean(list(g.elapsed_time)),
+    }
+    assert_same_rows(catalog.trip_stats_by_hour(spark, d), _group(s, ["origin_hour"], stats), ["origin_hour"],
+                     rel=1e-6, abs_tol=1e-9)
+    stats["total_distance"] = lambda g: float(g.distance.sum())
+    assert_same_rows(catalog.trip_stats_by_weekday(spark, d), _group(s, ["origin_weekday"], stats), ["origin_weekday"],
+                     rel=1e-6, abs_tol=1e-9)
+
+
+def test_speed_quantiles(spark, case):
+    d, _, _ = case
+    speeds = catalog.point_speeds(spark, d).where("hour is not null and speed_kmh is not null").toPandas()
+    got = {r.hour: r for r in catalog.approx_speed_quantiles_by_hour(spark, d).collect()}
+    assert set(got) == set(speeds.hour)
+    for hour, g in speeds.groupby("hour"):
+        assert got[hour].points == len(g)
+        for q, value in ((0.5, got[hour].p50), (0.9, got[hour].p90), (0.99, got[hour].p99)):
+            below, upto = (g.speed_kmh < value).mean(), (g.speed_kmh <= value).mean()
+            assert below - 0.01 <= q <= upto + 0.01

@@ -92,3 +92,21 @@ def test_segment_gaps(spark, case):
     assert rows, "the tables hold multi-segment trips"
     assert_same_rows(catalog.segment_gaps(spark, d), pd.DataFrame(rows).astype(object), ["trip", "first_seq_after"],
                      rel=REL, abs_tol=1e-9)
+
+
+def test_trip_distance_and_3d_hops(spark, case):
+    d, hop_rows, totals = case
+    expected = pd.DataFrame([{"trip": k, "distance": v["distance"]} for k, v in totals.items()])
+    assert_same_rows(catalog.trip_distance_km(spark, d), expected, ["trip"], rel=REL, abs_tol=1e-9)
+    expected = pd.DataFrame([{c: h[c] for c in ("trip", "seq", "hop_3d_km")} for h in hop_rows]).astype(object)
+    assert_same_rows(catalog.point_hop_distances_3d(spark, d), expected, ["trip", "seq"], rel=REL, abs_tol=1e-9)
+
+
+def test_distinct_points(spark, case):
+    """A second run replaces what the table name stands for instead of adding to it."""
+    d, hop_rows, _ = case
+    cols = ["trip", "seq", "time", "latitude", "longitude", "elevation"]
+    expected = pd.DataFrame([{c: h[c] for c in cols} for h in hop_rows]).astype(object)
+    for _ in range(2):
+        catalog.distinct_points(spark, d)
+    assert_same_rows(spark.table("distinct_points").select(*cols), expected, ["trip", "seq"])
