@@ -25,7 +25,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _SHINGLE_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
-SLICE_BYTES = 4 << 20
+# A slice takes some 50 times its bytes while it is worked on, in every Python worker of an executor.
+SLICE_BYTES = 1 << 20
 _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
 
