@@ -125,13 +125,13 @@ def known_forms(text: str) -> list[Span]:
 
 
 def hard_values(text: str, known: list[Span], least_bits: float = LEAST_BITS, words: Sequence[str] = COMMON_WORDS) -> list[Span]:
-    """Values in a credential context that cost ``least_bits`` or more to guess and touch no span of ``known``."""
+    """Values in a credential context that cost ``least_bits`` or more to guess, unless one span of ``known`` covers them."""
     if ":" not in text and "=" not in text:
         return []
     return [
         Span(m.start(1), 3, m.end(1))
         for m in _CONTEXT.finditer(text)
-        if not any(s.start < m.end(1) and m.start(1) < s.end for s in known) and guess_bits(m[1], words) >= least_bits
+        if not any(s.start <= m.start(1) and m.end(1) <= s.end for s in known) and guess_bits(m[1], words) >= least_bits
     ]
 
 
