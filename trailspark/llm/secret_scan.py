@@ -27,9 +27,12 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _LONG_HEX = re.compile(r"[0-9a-f]{16}")
+# After "bearer" white space is enough; outside an authorization header the value then needs a digit or a capital after
+# a small letter, as "bearer" is also a word of prose.
 _CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth|(?:api|access|private)[_-]?key)"""
-    r"""["']?\x20*(?:=>|:=|[:=])\x20*["']?([^\s"',;<>]{8,})""",
+    r"""(?:(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth|(?:api|access|private|secret)[_-]?key)"""
+    r"""["']?\x20*(?:=>|:=|[:=])\x20*|authorization["']?\x20*[:=]\x20*["']?bearer\s+"""
+    r"""|bearer\s+(?=["']?[^\s"',;<>]*(?-i:[0-9]|[a-z][A-Z])))["']?([^\s"',;<>]{8,})""",
     re.IGNORECASE | re.ASCII,
 )
 
@@ -126,7 +129,7 @@ def known_forms(text: str) -> list[Span]:
 
 def hard_values(text: str, known: list[Span], least_bits: float = LEAST_BITS, words: Sequence[str] = COMMON_WORDS) -> list[Span]:
     """Values in a credential context that cost ``least_bits`` or more to guess, unless one span of ``known`` covers them."""
-    if ":" not in text and "=" not in text:
+    if ":" not in text and "=" not in text and "bearer" not in text.lower():
         return []
     return [
         Span(m.start(1), 3, m.end(1))
