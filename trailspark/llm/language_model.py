@@ -1,21 +1,25 @@
 """Probability of texts under a log-bilinear language model.
 
-Words are sorted into classes: each of the most frequent words is one, all others
-share classes by their first two bytes. The model predicts a word's class from the
-classes of the two words before it, and the word from its class by frequency:
+Every word seen often enough has a vector of its own and is a class of its own; the
+others share classes by their first two bytes. What counts as often grows with the
+square root of the corpus, so the number of vectors grows with it without an end. The
+model predicts a word's class from the two words before it, and the word from its
+class by frequency:
 
-    P(word | before) = P(class | two classes before) * (c + 1) / (N_class + V_class + 1)
+    P(word | before) = P(class | two before) * (c + 1) / (N_class + V_class + 1)
 
 with c the word's count; one more type per class stands for all unseen words. The
-class part is log-bilinear: context vectors are position-wise linear maps of class
-vectors, and scores their products with the next class's vector. It is trained by
-noise-contrastive estimation on the counts of all class triples in the corpus. One
-batched matrix product then normalises it for every pair of classes.
+class part is log-bilinear: a context vector is the sum of position-wise linear maps of
+the vectors before. It chooses the class by the decisions on its way through a Huffman
+tree, each a logistic function of the context's product with the decision's vector. So
+the probabilities of all classes sum to one without a sum over them. Training reads all
+tokens once, in shards whose parameters are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +31,16 @@ from pyspark.sql import functions as F
 from trailspark.llm.stages import saved
 from trailspark.llm.wordhash import Words, fold_case, mix, words
 
-FREQUENT_CLASSES = 63
 REST_CLASSES = 32
-CLASSES = 1 + FREQUENT_CLASSES + REST_CLASSES  # class 0 is the end of a text, and what stands before its first word
+SHARED_CLASSES = 1 + REST_CLASSES  # class 0 is the end of a text, and what stands before its first word
+LEAST_SEEN = 5  # a word with a vector of its own is seen so often at least, and sqrt(tokens) / 200 times
 KNOWN_WORDS = 100_000
 COUNTER_WORDS = 1_000_000
 END = np.int64(0)  # stands for the end among word hashes
 
-VECTOR, NOISE, STEPS, BATCH = 24, 10, 1000, 2048
+VECTOR, BATCH, RATE = 24, 4096, 0.1
+HEAVY_NODES = 255
+SHARD_TOKENS = 8_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -60,7 +66,7 @@ def _rest_classes(found: Words) -> np.ndarray:
         return np.zeros(0, np.int64)
     raw = fold_case(found.raw)
     two = raw[found.begins].astype(np.uint64) | raw[np.minimum(found.begins + 1, found.ends - 1)].astype(np.uint64) << np.uint64(8)
-    return 1 + FREQUENT_CLASSES + (mix(two + np.uint64(1)) % np.uint64(REST_CLASSES)).astype(np.int64)
+    return 1 + (mix(two + np.uint64(1)) % np.uint64(REST_CLASSES)).astype(np.int64)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,18 +101,20 @@ def count_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     """Counts of all words of ``texts`` (text), as a table (word, rest, n), and their summary."""
     parts = texts.mapInArrow(_counted, "word long, rest long, n long")
     counts = saved(parts.groupBy("word").agg(F.min("rest").alias("rest"), F.sum("n").alias("n")), "words")
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
-    word, rest, n = (top[c].to_numpy().copy() for c in ("word", "rest", "n"))
-    own = np.flatnonzero(word != END)[:FREQUENT_CLASSES]
     by_rest = counts.groupBy("rest").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()
-    class_tokens, class_types = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+    class_tokens, class_types = np.zeros(SHARED_CLASSES, np.int64), np.zeros(SHARED_CLASSES, np.int64)
     class_tokens[by_rest["rest"].to_numpy()] = by_rest["n"].to_numpy()
     class_types[by_rest["rest"].to_numpy()] = by_rest["v"].to_numpy()
     tokens, types = int(class_tokens.sum()), int(class_types.sum())
+    least = max(LEAST_SEEN, int(tokens**0.5 / 200))
+    often = counts.where(F.col("n") >= least).count()
+    top = counts.orderBy(F.desc("n"), "word").limit(max(KNOWN_WORDS, often)).toArrow()
+    word, rest, n = (top[c].to_numpy().copy() for c in ("word", "rest", "n"))
+    own = np.flatnonzero((word != END) & (n >= least))
     np.subtract.at(class_tokens, rest[own], n[own])
     np.subtract.at(class_types, rest[own], 1)
-    rest[own] = 1 + np.arange(len(own))
-    class_tokens[rest[own]], class_types[rest[own]] = n[own], 1
+    rest[own] = SHARED_CLASSES + np.arange(len(own))
+    class_tokens, class_types = np.concatenate([class_tokens, n[own]]), np.concatenate([class_types, np.ones(len(own), np.int64)])
     order = np.argsort(word)
     return counts, Vocabulary(word[order], n[order], rest[order], tokens, types, class_tokens, class_types)
 
@@ -126,65 +134,168 @@ def _sequences(found: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
     return full, one, two, place, known, bounds
 
 
-def count_triples(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each class follows each pair of classes, over all ``texts``; a table of fixed size."""
-    known = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**3, np.int64)
+class Tree(NamedTuple):
+    """Decisions between each class and the root, ``nodes[starts[c]:starts[c + 1]]``, and whether each is a yes."""
+
+    starts: np.ndarray
+    nodes: np.ndarray
+    yes: np.ndarray
+    odds: np.ndarray  # of a yes by frequency alone, as a logarithm, by node
+
+    @property
+    def classes(self) -> int:
+        return len(self.starts) - 1
+
+    def levels(self, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the root on, nodes and answers of the first ``classes`` that get so far; the longest ways must come first."""
+        lengths = self.lengths(classes)
+        last = self.starts[classes + 1] - 1
+        for level in range(lengths[0] if len(lengths) else 0):
+            at = last[: np.searchsorted(-lengths, -level)] - level
+            yield self.nodes[at], self.yes[at]
+
+    def lengths(self, classes: np.ndarray) -> np.ndarray:
+        return self.starts[classes + 1] - self.starts[classes]
+
+
+def huffman_tree(tokens: np.ndarray) -> Tree:
+    """Tree in which frequent classes take few decisions."""
+    n = len(tokens)
+    order = np.argsort(tokens, kind="stable")
+    leaves, weights = order.tolist(), (tokens[order] + 0.5).tolist()
+    weight, children, leaf, node = [], [], 0, 0
+    for _ in range(n - 1):
+        pair = []
+        for _ in range(2):
+            if node == len(weight) or (leaf < n and weights[leaf] <= weight[node]):
+                pair.append((leaves[leaf], weights[leaf]))
+                leaf += 1
+            else:
+                pair.append((n + node, weight[node]))
+                node += 1
+        weight.append(pair[0][1] + pair[1][1])
+        children.append((pair[0][0], pair[1][0], pair[1][1] / pair[0][1]))
+    no, yes, odds = (np.array(c) for c in zip(*children))
+    parent, answer = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool)
+    parent[no] = parent[yes] = np.arange(n - 1)
+    answer[yes] = True
+    # From all classes up to the root at once.
+    at, here, steps = np.arange(n), np.arange(n), []
+    while len(at):
+        steps.append((at, parent[here], answer[here]))
+        up = parent[here] < n - 2
+        at, here = at[up], n + parent[here][up]
+    at, nodes, answers = (np.concatenate(c) for c in zip(*steps))
+    by_class = np.argsort(at, kind="stable")
+    starts = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=n))])
+    return Tree(starts, nodes[by_class].astype(np.int32), answers[by_class], np.log(odds))
+
+
+class Model:
+    """Parameters as rows of one table: a vector per class, one per decision, and the maps of both positions."""
+
+    def __init__(self, tree: Tree):
+        n = tree.classes
+        self.tree = tree
+        self.rows = np.zeros((2 * n - 1 + 2 * VECTOR, VECTOR + 1), np.float32)
+        self.rows[:n, :VECTOR] = np.random.default_rng(5).standard_normal((n, VECTOR), np.float32) * 0.3
+        self.rows[n : 2 * n - 1, VECTOR] = tree.odds
+        self.rows[2 * n - 1 :, :VECTOR] = np.tile(np.eye(VECTOR), (2, 1))
+
+    def _contexts(self, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before = np.concatenate([self.rows[two, :VECTOR], self.rows[one, :VECTOR]], axis=1)
+        context = before @ self.rows[2 * self.tree.classes - 1 :]
+        context[:, VECTOR] = 1  # times a decision's last number, its odds in any context
+        return before, context
+
+    def log10(self, two: np.ndarray, one: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """log10 P(class | two classes before) of each token."""
+        total = np.zeros(len(classes))
+        for i in range(0, len(classes), BATCH):
+            some = i + np.argsort(-self.tree.lengths(classes[i : i + BATCH]))
+            context = self._contexts(two[some], one[some])[1]
+            for nodes, yes in self.tree.levels(classes[some]):
+                score = np.einsum("ij,ij->i", context[: len(nodes)], self.rows.take(self.tree.classes + nodes, axis=0))
+                total[some[: len(nodes)]] -= np.log1p(np.exp(np.minimum(np.where(yes, -score, score), 80)))
+        return total / np.log(10)
+
+    def learn(self, two: np.ndarray, one: np.ndarray, classes: np.ndarray, squares: np.ndarray, times: np.ndarray) -> None:
+        """One step on a batch of tokens; ``squares`` and ``times`` hold each row's squared slopes and steps so far."""
+        n = self.tree.classes
+        order = np.argsort(-self.tree.lengths(classes))
+        two, one, classes = two[order], one[order], classes[order]
+        before, context = self._contexts(two, one)
+        on_context = np.zeros_like(context)
+        # The heaviest nodes are the last ones. Most decisions are theirs, so their slopes are one matrix product.
+        heavy = n - 1 - min(HEAVY_NODES, n - 2)
+        errors = np.zeros((len(classes), n - heavy), np.float32)
+        every, light = np.arange(len(classes)), []
+        for nodes, yes in self.tree.levels(classes):
+            k = len(nodes)
+            decisions = self.rows.take(n + nodes, axis=0)
+            error = 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", context[:k], decisions), 80))) - yes.astype(np.float32)
+            on_context[:k] += decisions * error[:, None]
+            column = np.maximum(nodes - heavy + 1, 0)
+            errors[every[:k], column] = error
+            rest = np.flatnonzero(column == 0)
+            light.append((n + nodes[rest], rest, error[rest]))
+        on_context[:, VECTOR] = 0
+        on_before = on_context @ self.rows[2 * n - 1 :].T
+        on_vectors = np.zeros((2 * len(classes), VECTOR + 1), np.float32)
+        on_vectors[:, :VECTOR] = np.concatenate([on_before[:, :VECTOR], on_before[:, VECTOR:]])
+        rows, at, error = (np.concatenate(c) for c in zip(*light))
+        on_heavy = (errors.T @ context)[1:]
+        asked = np.flatnonzero(on_heavy.any(axis=1))
+        for rows, slopes in (
+            (n + heavy + asked, on_heavy[asked]),
+            _summed(rows, context.take(at, axis=0) * error[:, None]),
+            _summed(np.concatenate([two, one]), on_vectors),
+            (np.arange(2 * n - 1, len(self.rows)), before.T @ on_context),
+        ):
+            new = squares.take(rows, axis=0) + slopes**2
+            squares[rows] = new
+            times[rows] += 1
+            self.rows[rows] -= RATE * slopes / np.sqrt(new)
+
+
+def _summed(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``rows`` with the sums of their slopes."""
+    rows, at = np.unique(rows, return_inverse=True)
+    total = np.zeros((len(rows), slopes.shape[1]), np.float32)
+    np.add.at(total.reshape(-1), (at[:, None] * slopes.shape[1] + np.arange(slopes.shape[1])).reshape(-1), slopes.reshape(-1))
+    return rows, total
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary) -> Model:
+    """Model of all tokens of ``texts``: each shard of them is read once, and a parameter's values are averaged by its steps."""
+    model = Model(huffman_tree(vocabulary.class_tokens))
+    start = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+    names = [f"v{i}" for i in range(VECTOR + 1)]
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, first = start.value
+        own = copy(first)  # a later task of this process starts from the same values
+        own.rows = first.rows.copy()
+        squares, times = np.ones_like(own.rows), np.zeros(len(own.rows), np.int64)
+        draw = np.random.default_rng(7)
         for batch in batches:
             for found in words(batch.column(0)):
-                token, one, two, *_ = _sequences(found, known.value)
-                total += np.bincount((two * CLASSES + one) * CLASSES + token, minlength=len(total))
-        there = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["triple", "n"])
-
-    rows = texts.mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(CLASSES**3, np.int64)
-    total[rows["triple"].to_numpy()] = rows["n"].to_numpy()
-    return total
-
-
-def train(triples: np.ndarray) -> np.ndarray:
-    """log10 P(class | two classes before) as an array [two before, one before, class]."""
-    draw = np.random.default_rng(5)
-    weights = {
-        "two": draw.standard_normal((CLASSES, VECTOR)) * 0.1,
-        "one": draw.standard_normal((CLASSES, VECTOR)) * 0.1,
-        "next": draw.standard_normal((CLASSES, VECTOR)) * 0.1,
-    }
-    single = triples.reshape(-1, CLASSES).sum(axis=0) + 0.5
-    noise = np.log(single / single.sum())
-    weights["bias"] = noise.copy()
-    first = {name: np.zeros_like(value) for name, value in weights.items()}
-    second = {name: np.zeros_like(value) for name, value in weights.items()}
-    seen = np.cumsum(triples)
-    noise_sum = np.cumsum(np.exp(noise))
-    unit, rows = np.eye(CLASSES), np.arange(BATCH)[:, None] * CLASSES
-    for step in range(1, STEPS + 1 if seen[-1] else 1):
-        some = np.searchsorted(seen, draw.integers(seen[-1], size=BATCH), side="right")
-        two, one, true = some // CLASSES**2, some // CLASSES % CLASSES, some % CLASSES
-        false = np.minimum(np.searchsorted(noise_sum, draw.random((BATCH, NOISE)) * noise_sum[-1]), CLASSES - 1)
-        asked = np.concatenate([true[:, None], false], axis=1)
-        context = weights["two"][two] + weights["one"][one]
-        score = np.take_along_axis(context @ weights["next"].T + weights["bias"], asked, axis=1)
-        # Is a class the true next one, or one of NOISE drawn by frequency?
-        error = 1 / (1 + np.exp(-(score - noise[asked] - np.log(NOISE))))
-        error[:, 0] -= 1
-        by_class = np.bincount((rows + asked).reshape(-1), error.reshape(-1) / BATCH, minlength=BATCH * CLASSES).reshape(BATCH, CLASSES)
-        on_context = by_class @ weights["next"]
-        slopes = {"next": by_class.T @ context, "bias": by_class.sum(axis=0)}
-        slopes |= {name: unit[place].T @ on_context for name, place in (("two", two), ("one", one))}
-        rate = 0.03 * (1 - step / (STEPS + 1))
-        for name, slope in slopes.items():
-            first[name] += 0.1 * (slope - first[name])
-            second[name] += 0.01 * (slope**2 - second[name])
-            weights[name] -= rate * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)
-    context = (weights["two"][:, None, :] + weights["one"][None, :, :]).reshape(-1, VECTOR)
-    score = context @ weights["next"].T + weights["bias"]
-    score -= score.max(axis=1, keepdims=True)
-    score -= np.log(np.exp(score).sum(axis=1, keepdims=True))
-    return (score / np.log(10)).reshape(CLASSES, CLASSES, CLASSES)
+                token, one, two, *_ = _sequences(found, known)
+                mixed = draw.permutation(len(token))
+                for i in range(0, len(mixed), BATCH):
+                    some = mixed[i : i + BATCH]
+                    own.learn(two[some], one[some], token[some], squares, times)
+        there = np.flatnonzero(times)
+        for i in range(0, len(there), 10_000):
+            some = there[i : i + 10_000]
+            values = own.rows[some] * times[some, None].astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(times[some]), *map(pa.array, values.T.copy())], ["row", "n", *names])
+
+    shards = texts.coalesce(-(-vocabulary.tokens // SHARD_TOKENS) or 1)
+    parts = shards.mapInArrow(learned, "row long, n long, " + ", ".join(f"{v} float" for v in names))
+    means = parts.groupBy("row").agg(*((F.sum(v) / F.sum("n")).cast("float").alias(v) for v in names)).toArrow()
+    model.rows[means["row"].to_numpy()] = np.stack([means[v].to_numpy() for v in names], axis=1)
+    return model
 
 
 def score_texts(docs: DataFrame, is_training: Column, text_column: str = "text") -> DataFrame:
@@ -199,8 +310,7 @@ def score_texts(docs: DataFrame, is_training: Column, text_column: str = "text")
     added = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
     texts = docs.where(is_training).select(F.col(text_column).cast("string").alias("text"))
     counts, vocabulary = count_words(texts)
-    table = train(count_triples(texts, vocabulary))
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, table))
+    model = docs.sparkSession.sparkContext.broadcast((vocabulary, train(texts, vocabulary)))
     others = [c for c in docs.columns if c not in added and c != text_column]
     rows = docs.select(F.col(text_column).cast("string").alias("text"), F.struct(*others).alias("kept"))
 
@@ -231,7 +341,7 @@ def score_texts(docs: DataFrame, is_training: Column, text_column: str = "text")
     )
 
 
-def _scored(found: Words, vocabulary: Vocabulary, table: np.ndarray) -> list[pa.Array]:
+def _scored(found: Words, vocabulary: Vocabulary, model: Model) -> list[pa.Array]:
     """Per text: tokens, known ones, both scores, and the words whose counts are still to be added."""
     token, one, two, place, known, bounds = _sequences(found, vocabulary)
     counts = np.zeros(len(found.hashes))
@@ -242,7 +352,7 @@ def _scored(found: Words, vocabulary: Vocabulary, table: np.ndarray) -> list[pa.
     seen = seen + np.log10(ends + 1)
     every = np.diff(bounds)
     base = seen - every * np.log10(vocabulary.tokens + vocabulary.types + 1.0)
-    class_part = table[two, one, token] - np.log10(vocabulary.class_tokens + vocabulary.class_types + 1.0)[token]
+    class_part = model.log10(two, one, token) - np.log10(vocabulary.class_tokens + vocabulary.class_types + 1.0)[token]
     full = seen + np.bincount(np.repeat(np.arange(found.texts), every), class_part, minlength=found.texts)
     total = np.concatenate([[0], np.cumsum(~known)])
     rare = pa.ListArray.from_arrays(pa.array(total[found.bounds].astype(np.int32)), pa.array(found.hashes.view(np.int64)[~known]))
