@@ -17,8 +17,11 @@ from trailspark.llm import bpe, fingerprints, following
 from trailspark.llm.host_reputation import UrlRule, judge_urls, url_path
 from trailspark.llm.labelled import in_fold
 from trailspark.llm.language_model import score_texts
+from trailspark.llm.lexical_search import rank_documents
 from trailspark.llm.packing import pack_documents
+from trailspark.llm.plane_clustering import cluster_vectors
 from trailspark.llm.quality_ranking import fit_quality, score_quality
+from trailspark.llm.repeated_passages import drop_repeated_passages
 from trailspark.llm.secret_scan import KINDS, scan_secrets
 from trailspark.llm.similar_sets import similar_documents
 from trailspark.llm.topk_search import most_similar
@@ -140,3 +143,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(read_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, to find leaked test questions."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of fifty words that an earlier one has are removed."""
+    left = drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight groups of similar vectors, with how tight each group is."""
+    grouped = cluster_vectors(read_table(spark, tables_dir, "embeddings"), seed=3)
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return grouped.withColumn("centroid_sha256", F.sha2(listed, 256)).drop("centroid")

@@ -1,7 +1,7 @@
 """Words of many texts at once, as 64-bit hashes held in numpy arrays.
 
 A word is a maximal run of bytes other than space, tab, line feed, vertical tab,
-form feed and carriage return, with A-Z lower-cased. All of these are single
+form feed and carriage return, with A-Z lower-cased unless asked otherwise. All of these are single
 bytes in UTF-8, so an Arrow string column can be cut into words without decoding
 it. A word's hash is a polynomial over a random value per byte, taken from one
 running sum over the whole buffer; equal words have equal hashes wherever they
@@ -20,7 +20,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_VALUE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER] | np.uint64(1)
+_CASED_VALUE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTE_VALUE = _CASED_VALUE[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _SHINGLE_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -104,14 +105,14 @@ def slices(starts: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, i
         i = j
 
 
-def words(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Words]:
+def words(column: pa.Array, size: int = SLICE_BYTES, lower: bool = True) -> Iterator[Words]:
     """Cut every text of ``column`` into words, in slices that bound the memory used."""
     data, starts = text_buffers(column)
     for i, j in slices(starts, size):
-        yield _cut(i, data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
+        yield _cut(i, data[starts[i] : starts[j]], starts[i : j + 1] - starts[i], _BYTE_VALUE if lower else _CASED_VALUE)
 
 
-def _cut(first: int, raw: np.ndarray, starts: np.ndarray) -> Words:
+def _cut(first: int, raw: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> Words:
     n = len(raw)
     letter = np.empty(n + 2, dtype=bool)
     letter[0] = letter[-1] = False
@@ -127,7 +128,7 @@ def _cut(first: int, raw: np.ndarray, starts: np.ndarray) -> Words:
         ends = np.sort(np.concatenate([ends, inner]))
     powers, inverses = _power_tables(n + 1)
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[raw] * powers[:n], out=total[1:])
+    np.cumsum(values[raw] * powers[:n], out=total[1:])
     hashes = mix((total[ends] - total[begins]) * inverses[begins])
     return Words(first, raw, begins, ends, hashes, np.searchsorted(begins, starts), starts)
 
