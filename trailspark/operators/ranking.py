@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trailspark.session import output_root
 from trailspark.sources.sinks import new_version, save_and_reload
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
+LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", start: int = 1) -> DataFrame:
@@ -35,8 +35,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", st
     spark = df.sparkSession
     ids = save_and_reload(spark, ids, new_version(f"{output_root(spark)}/ordered"), compression="zstd").withColumns(
         {
-            "_part": F.shiftright(F.col("_id"), _LOCAL_BITS),
-            "_local": F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
+            "_part": F.shiftright(F.col("_id"), LOCAL_BITS),
+            "_local": F.col("_id").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1)),
         }
     )
     sizes = ids.groupBy("_part").agg(F.count("*").alias("_n"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.functions.text import coordinate_key
-from trailspark.operators import pointops, reports, timeseries, trips
+from trailspark.operators import devices, pointops, reports, speeds, timeseries, trips
 from trailspark.operators.endpoints import trip_endpoints as endpoint_rows
 from trailspark.operators.features import (
     endpoint_features,
@@ -27,6 +27,7 @@ from trailspark.operators.features import (
     trip_summary_from_points,
 )
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM, nearest_place, place_addresses
+from trailspark.operators.journeys import DEFAULT_PAUSE_MINUTES
 from trailspark.operators.ranking import global_row_number
 from trailspark.plans import jobs
 from trailspark.schemas import ADDRESS_COLUMNS, ENRICHED_COLUMNS, FEATURE_COLUMNS, POINT_COLUMNS
@@ -239,6 +240,15 @@ def summary_from_published_features(spark: SparkSession, tables_dir: str) -> Dat
     return jobs.publish_summary(spark, trip_summary(features))
 
 
+def build_journey_summary(
+    spark: SparkSession, tables_dir: str, pause_minutes: float = DEFAULT_PAUSE_MINUTES, radius_km: float = DEFAULT_RADIUS_KM
+) -> DataFrame:
+    """One row per journey between pauses, so trackers that never stop don't distort duration and speed."""
+    layout = jobs.fresh_layout(spark, "journeys")
+    points, gazetteer = _points(spark, tables_dir), _gazetteer(spark, tables_dir)
+    return jobs.publish_journeys(spark, points, gazetteer, layout, pause_minutes, radius_km)
+
+
 # ---- point table views -----------------------------------------------------------------
 
 
@@ -324,6 +334,26 @@ def points_sorted_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.points_sorted_by_time(_points(spark, tables_dir))
 
 
+# ---- devices and speeds ----------------------------------------------------------------
+
+
+def device_logbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's trips in time order, with the idle time and unrecorded distance before each."""
+    return devices.device_logbook(_points(spark, tables_dir))
+
+
+def speed_map_by_hour(
+    spark: SparkSession, tables_dir: str, cells_per_degree: float = speeds.DEFAULT_CELLS_PER_DEGREE
+) -> DataFrame:
+    """Where and when traffic slows: median speed by grid cell and hour of the day."""
+    return speeds.speed_map_by_hour(_points(spark, tables_dir), cells_per_degree)
+
+
+def trip_travel_modes(spark: SparkSession, tables_dir: str, modes: int = speeds.DEFAULT_MODES) -> DataFrame:
+    """Trips sorted into travel modes by their typical speed, so walks and drives can be told apart."""
+    return speeds.trip_travel_modes(_points(spark, tables_dir), modes)
+
+
 # ---- reports ---------------------------------------------------------------------------
 
 

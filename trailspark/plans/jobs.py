@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from trailspark.operators.features import enrich_points, point_features, trip_summary, trip_summary_from_points
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM
+from trailspark.operators.journeys import DEFAULT_PAUSE_MINUTES, JOURNEY_COLUMNS, journey_summary, split_journeys
 from trailspark.operators.trips import timed_seq
 from trailspark.schemas import ENRICHED_COLUMNS, FEATURE_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS
 from trailspark.session import output_root
@@ -28,6 +29,7 @@ from trailspark.sources.sinks import name_table, publish_table, read_published,
 
 FEATURE_TABLE = "feature_data"
 SUMMARY_TABLE = "compact_data"
+JOURNEY_TABLE = "journey_data"
 # Catalog names of the newest saved copy of each stage.
 POINT_STAGE = "recorded_points"
 QUARANTINE_STAGE = "rejected_recordings"
@@ -111,6 +113,21 @@ def publish_summary(spark: SparkSession, summary: DataFrame, url: str | None = N
     return read_published(spark, SUMMARY_TABLE, url).select(*SUMMARY_COLUMNS)
 
 
+def publish_journeys(
+    spark: SparkSession,
+    points: DataFrame,
+    gazetteer: DataFrame,
+    layout: Layout,
+    pause_minutes: float = DEFAULT_PAUSE_MINUTES,
+    radius_km: float = DEFAULT_RADIUS_KM,
+) -> DataFrame:
+    """Split trips at long pauses, publish one row per journey (replacing), return the published copy."""
+    # The summary reads the split points from several branches.
+    split = save_and_reload(spark, split_journeys(points, pause_minutes), layout.points, compression="zstd")
+    publish_table(spark, journey_summary(split, gazetteer, radius_km), JOURNEY_TABLE)
+    return read_published(spark, JOURNEY_TABLE).select(*JOURNEY_COLUMNS)
+
+
 def finish_from_enriched(spark: SparkSession, enriched_path: str, url: str | None = None) -> DataFrame:
     """Resume a run from its saved enriched points: publish features and summary, return the summary."""
     enriched = spark.read.parquet(enriched_path).select(*ENRICHED_COLUMNS)
