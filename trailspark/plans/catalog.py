@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.functions.text import coordinate_key
-from trailspark.operators import devices, pointops, reports, speeds, timeseries, trips
+from trailspark.operators import devices, hotspots, pointops, reports, routes, speeds, timeseries, trips
 from trailspark.operators.endpoints import trip_endpoints as endpoint_rows
 from trailspark.operators.features import (
     endpoint_features,
@@ -354,6 +354,23 @@ def trip_travel_modes(spark: SparkSession, tables_dir: str, modes: int = speeds.
     return speeds.trip_travel_modes(_points(spark, tables_dir), modes)
 
 
+def trip_hotspots(
+    spark: SparkSession,
+    tables_dir: str,
+    radius_m: float = hotspots.DEFAULT_RADIUS_M,
+    min_trips: int = hotspots.DEFAULT_MIN_TRIPS,
+) -> DataFrame:
+    """Spots where many trips start, found without any place names."""
+    return hotspots.trip_hotspots(_points(spark, tables_dir), radius_m, min_trips)
+
+
+def thin_routes_for_map(
+    spark: SparkSession, tables_dir: str, tolerance_m: float = routes.DEFAULT_TOLERANCE_M
+) -> DataFrame:
+    """The few points of every route that keep its shape on a map."""
+    return routes.thin_routes(_points(spark, tables_dir), tolerance_m)
+
+
 # ---- reports ---------------------------------------------------------------------------
 
 
