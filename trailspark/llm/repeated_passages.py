@@ -269,7 +269,8 @@ def _spans(rows: DataFrame, bits: np.ndarray, width: int, whole: bool) -> DataFr
 def _later(spans: DataFrame) -> DataFrame:
     """(id, mark, start, words) of spans whose content a smaller id has too."""
     first = spans.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    repeated = first.where("last > first").drop("last")
+    # Saved, because adaptive execution can split a very common content only in a join of shuffled tables.
+    repeated = saved(first.where("last > first").drop("last"), "repeated")
     return spans.join(repeated, ["anchor", "content"]).where("id > first").select("id", "mark", "start", "words")
 
 
