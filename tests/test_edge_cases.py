@@ -7,11 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+import gpx_reference
 from trailspark.operators import hops, pointops, trips
-from trailspark.operators.features import trip_summary
+from trailspark.operators.features import enrich_points, trip_summary, trip_summary_from_points
 from trailspark.operators.fill import forward_fill
 from trailspark.operators.ranking import global_row_number
-from trailspark.schemas import POINTS, RECORDINGS
+from trailspark.plans import jobs
+from trailspark.schemas import GAZETTEER, POINTS, RECORDINGS
 from trailspark.sources import gpx
 
 NS = 'xmlns="http://www.topografix.com/GPX/1/1"'
@@ -246,3 +248,42 @@ def test_gps_jumps(spark):
     rows = gps_jumps(_points(spark, spike + move)).collect()
     assert [(r.trip, r.seq) for r in rows] == [("spike", 2)]
     assert rows[0].hop_in_km > 100 and rows[0].hop_out_km > 100 and rows[0].bypass_km < 1
+
+
+# Made-up bodies around a valid recording: what may and may not stand beside the root.
+def _bodies():
+    point = '<trkpt lat="1" lon="2"><time>2024-01-01T10:00:00Z</time></trkpt>'
+    root = f"<gpx><trk><trkseg>{point}</trkseg></trk></gpx>"
+    declared = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    subset = '<!DOCTYPE gpx [<!ELEMENT gpx (trk*)> <!-- it\'s ]> --> <!ATTLIST trk a CDATA "]>">]>'
+    around = ["", "</gpx>", " text</gpx>", "text", "<!-- </trk> -->", "<?x </a> ?>\n", "<wpt/>", root, "&amp;", "<", "<!-- -- -->"]
+    before = ["", declared, declared + "\n<!-- a > b -->", " " + declared, "\ufeff" + declared, "<!DOCTYPE gpx>", declared + subset,
+              '<!DOCTYPE gpx SYSTEM "a>b">', "text", declared + declared, "<?xml?>", subset + subset, "<?xml-style a?>"]
+    whole = [b + root + a for b in before for a in around]
+    pages = ["<html><p>x</p></html>", "<html/> junk", "<html>", "<a/><b/>", " ", "{}", "<gpx/>", "<gpx></gpx>junk",
+             '<x:gpx xmlns:x="u"><x:trk/></x:gpx>', "<gpx><trk/></gpx>", "<gpx><trk a='1' a='2'/></gpx>", "<gpx>&who;<trk/></gpx>"]
+    return whole + pages
+
+
+def test_acceptance_agrees_with_a_standard_parser(spark):
+    bodies = _bodies()
+    rows = [(f"u/{i}.gpx", f"{i}.gpx", len(b), _t(10, 0), b) for i, b in enumerate(bodies)]
+    found = gpx.parse_recordings(spark.createDataFrame(rows, RECORDINGS)).select("path", "reason").collect()
+    found = {int(r.path[2:-4]): r.reason for r in found}
+    wrong = [(b, found[i], gpx_reference.read(b)[0]) for i, b in enumerate(bodies) if found[i] != gpx_reference.read(b)[0]]
+    assert not wrong
+
+
+def test_points_without_latitude_stay(spark, tmp_path):
+    """Made-up recordings with points that lack a coordinate: the full run keeps every point and trip."""
+    first = '<gpx><trk><trkseg><trkpt lon="2"/><trkpt lat="1" lon="2"/></trkseg></trk></gpx>'
+    second = '<gpx><trk><trkseg><trkpt lat="x" lon="2"/></trkseg></trk></gpx>'
+    rows = [(f"u/{i}.gpx", f"{i}.gpx", 1, _t(10, 0), b) for i, b in enumerate([first, second])]
+    recordings = spark.createDataFrame(rows, RECORDINGS)
+    gazetteer = spark.createDataFrame([(1, 1.0, 2.0, {"city": "A"})], GAZETTEER)
+    full = jobs.run_trip_reporting(spark, recordings, gazetteer, jobs.Layout(str(tmp_path)))
+    points = gpx.recording_points(gpx.parse_recordings(recordings))
+    straight = trip_summary_from_points(points, gazetteer)
+    assert enrich_points(points, gazetteer).count() == 3
+    assert sorted(map(str, full.collect())) == sorted(map(str, straight.collect()))
+    assert {r.trip: r.destination_city for r in full.collect()} == {"u/0.gpx": "A", "u/1.gpx": None}

@@ -53,22 +53,27 @@ def enrich_points_bucketed(points: DataFrame, gazetteer: DataFrame, radius_km: f
     """
     addresses = with_bucket(geocode_endpoints(points, gazetteer, radius_km))
     point_rows = with_bucket(points.select(*POINT_COLUMNS)).select(
-        *POINT_COLUMNS, BUCKET, *[F.lit(None).cast("string").alias(c) for c in ADDRESS_COLUMNS]
+        *POINT_COLUMNS, BUCKET, F.lit(True).alias("_recorded"), *[F.lit(None).cast("string").alias(c) for c in ADDRESS_COLUMNS]
     )
     address_rows = addresses.select(
         "trip",
         *[F.lit(None).cast(POINTS[c].dataType).alias(c) for c in POINT_COLUMNS if c not in ("trip", "seq")],
         "seq",
         BUCKET,
+        F.lit(False).alias("_recorded"),
         *ADDRESS_COLUMNS,
     )
     merged = point_rows.unionByName(address_rows).repartition("trip", BUCKET)
     others = [c for c in POINT_COLUMNS if c not in ("trip", "seq")]
     return (
         merged.groupBy("trip", BUCKET, "seq")
-        .agg(*[F.first(c, ignorenulls=True).alias(c) for c in others], *[F.max(c).alias(c) for c in ADDRESS_COLUMNS])
+        .agg(
+            F.max("_recorded").alias("_recorded"),
+            *[F.first(c, ignorenulls=True).alias(c) for c in others],
+            *[F.max(c).alias(c) for c in ADDRESS_COLUMNS],
+        )
         # An address row whose point is missing cannot occur; the guard keeps points only.
-        .where(F.col("latitude").isNotNull())
+        .where("_recorded")
         .select(*ENRICHED_COLUMNS, BUCKET)
     )
 

@@ -87,7 +87,7 @@ GEOCODE_RESPONSES = T.StructType(
 # GPX 1.1 read schema: only the first track's points are used, every value is
 # read as text and typed afterwards so that a bad number never rejects a file.
 GPX_XML = (
-    "trk array<struct<trkseg: array<struct<trkpt: array<struct<"
-    "_lat: string, _lon: string, ele: string, time: string>>>>>>, "
-    "_corrupt_record string"
+    "gpx array<struct<trk: array<struct<trkseg: array<struct<trkpt: array<struct<"
+    "_lat: string, _lon: string, ele: string, time: string>>>>>>>>, "
+    "xs_any array<string>, _VALUE string, _corrupt_record string"
 )

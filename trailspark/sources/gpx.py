@@ -17,11 +17,19 @@ from pyspark.sql import functions as F
 from trailspark.functions.timefmt import parse_wall_clock, truncate_to_second
 from trailspark.schemas import GPX_XML, POINT_COLUMNS
 
-# Prolog (declaration, comments, processing instructions, doctype) then the root start tag.
-_ROOT_TAG = r"(?s)^\s*(?:(?:<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)\s*)*<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)"
-
-# What may follow the root's name in its end tag: comments, processing instructions and white space.
-_AFTER_ROOT = r"(?s)^(?:[\w.\-]+:)?gpx\s*>\s*(?:(?:<\?.*?\?>|<!--.*?-->)\s*)*$"
+# What may stand before the root besides comments and processing instructions: an XML declaration and a
+# document type, which may have declarations of its own in brackets.
+_DECLARATION = (
+    r"""<\?xml\s+version\s*=\s*(?:"1\.\d+"|'1\.\d+')(?:\s+encoding\s*=\s*(?:"[\w.\-]+"|'[\w.\-]+'))?"""
+    r"""(?:\s+standalone\s*=\s*(?:"(?:yes|no)"|'(?:yes|no)'))?\s*\?>"""
+)
+_REMARKS = r"(?:\s++|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
+_SUBSET = r"""\[(?:<!--.*?-->|"[^"]*+"|'[^']*+'|[^\]"'<]++|<)*+\]"""
+_DOCTYPE = rf"""<!DOCTYPE\s(?:"[^"]*+"|'[^']*+'|[^\["'>]++|{_SUBSET})*+>"""
+_PROLOG = rf"(?s)^(?:{_DECLARATION})?({_REMARKS})(?:{_DOCTYPE})?"
+
+# The file's content is parsed inside this element, so that all that stands beside its root is seen.
+_WHOLE = "whole-recording-file"
 
 _XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -38,36 +46,34 @@ def select_gpx_files(recordings: DataFrame) -> DataFrame:
     )
 
 
-def _body_without_bom() -> Column:
-    return F.regexp_replace(F.col("body"), r"^\x{FEFF}", "")
-
-
 def parse_recordings(recordings: DataFrame) -> DataFrame:
     """Selected recordings with the parsed document ``_doc``, first track ``_trk`` and a ``reason``.
 
     ``reason`` is null for an accepted file, else 'malformed' (not well-formed
     XML; an empty body counts), 'not_gpx' (root element is not ``gpx``) or
-    'no_track' (no ``trk`` child of the root).
+    'no_track' (no ``trk`` child of the root). A leading byte-order mark is ignored. A file
+    that uses entities of its own document type counts as malformed.
     """
     selected = recordings.where(F.col("file_name").endswith("gpx"))
-    body = _body_without_bom()
-    doc = F.from_xml(body, GPX_XML, _XML_OPTIONS)
+    content = F.regexp_replace(F.regexp_replace("body", r"^\x{FEFF}", ""), F.lit(_PROLOG), F.lit("$1"))
+    whole = F.concat(F.lit(f"<{_WHOLE}>"), content, F.lit(f"</{_WHOLE}>"))
     parsed = selected.select(
-        "path", "file_name", "size_bytes", "modified_at",
-        doc.alias("_doc"),
-        F.regexp_extract(body, _ROOT_TAG, 1).alias("_root"),
-        (F.trim(body) == "").alias("_empty"),
-        # The parser stops at the end of the root, so what follows its end tag is looked at here.
-        (F.contains(body, F.lit("</")) & ~F.rlike(F.substring_index(body, "</", -1), F.lit(_AFTER_ROOT))).alias("_trailing"),
+        "path", "file_name", "size_bytes", "modified_at", F.from_xml(whole, GPX_XML, _XML_OPTIONS).alias("_file")
     )
-    malformed = F.col("_empty") | F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()
-    malformed = malformed | ((F.col("_root") == "gpx") & F.col("_trailing"))
+
+    def count(elements: str) -> Column:
+        return F.when(F.col(elements).isNull(), 0).otherwise(F.size(elements))
+
+    roots = count("_file.gpx") + count("_file.xs_any")
+    beside = F.coalesce(F.rlike(F.col("_file._VALUE"), F.lit(r"\S")), F.lit(False))
+    malformed = F.col("_file").isNull() | F.col("_file._corrupt_record").isNotNull() | (roots != 1) | beside
+    parsed = parsed.withColumn("_doc", F.get("_file.gpx", F.lit(0)))
     reason = (
         F.when(malformed, F.lit("malformed"))
-        .when(F.col("_root") != "gpx", F.lit("not_gpx"))
-        .when(F.coalesce(F.size("_doc.trk"), F.lit(-1)) <= 0, F.lit("no_track"))
+        .when(count("_file.gpx") == 0, F.lit("not_gpx"))
+        .when(count("_doc.trk") == 0, F.lit("no_track"))
     )
-    return parsed.withColumn("reason", reason).withColumn("_trk", F.get(F.col("_doc.trk"), 0))
+    return parsed.withColumn("reason", reason).withColumn("_trk", F.get("_doc.trk", F.lit(0))).drop("_file")
 
 
 def parsed_files(parsed: DataFrame) -> DataFrame:
