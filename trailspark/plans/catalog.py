@@ -303,7 +303,7 @@ def non_null_counts_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_points_by_start_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.write_points_by_start_date(spark, _points(spark, tables_dir), _out(spark, "points_by_start_date"))
+    return jobs.write_points_by_start_date(spark, _points(spark, tables_dir))
 
 
 def point_calendar_in_zone(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
@@ -342,6 +342,14 @@ def device_logbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return devices.device_logbook(_points(spark, tables_dir))
 
 
+def erase_device(
+    spark: SparkSession, tables_dir: str, device: str = "tracker-fleet-01", radius_km: float = DEFAULT_RADIUS_KM
+) -> DataFrame:
+    """Save all trips, then remove one device's from every table; one row per table with what was removed."""
+    names = jobs.save_all_tables(spark, _points(spark, tables_dir), _gazetteer(spark, tables_dir), radius_km)
+    return jobs.erase_device(spark, device, names)
+
+
 def speed_map_by_hour(
     spark: SparkSession, tables_dir: str, cells_per_degree: float = speeds.DEFAULT_CELLS_PER_DEGREE
 ) -> DataFrame:

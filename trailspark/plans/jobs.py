@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailspark.operators.devices import device_of
 from trailspark.operators.features import enrich_points, point_features, trip_summary, trip_summary_from_points
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM
 from trailspark.operators.journeys import DEFAULT_PAUSE_MINUTES, JOURNEY_COLUMNS, journey_summary, split_journeys
@@ -25,6 +26,8 @@ from trailspark.schemas import ENRICHED_COLUMNS, FEATURE_COLUMNS, POINT_COLUMNS,
 from trailspark.session import output_root
 from trailspark.sources import gpx
 from trailspark.operators.hops import BUCKET, bucketed_distinct_points, with_bucket
+from trailspark.sources.points import distinct_points
+from trailspark.sources.saved import remove_rows, save_dataset
 from trailspark.sources.sinks import name_table, publish_table, read_published, save_and_reload, write_parquet
 
 FEATURE_TABLE = "feature_data"
@@ -35,6 +38,10 @@ POINT_STAGE = "recorded_points"
 QUARANTINE_STAGE = "rejected_recordings"
 ENRICHED_STAGE = "enriched_points"
 DISTINCT_STAGE = "distinct_points"
+# Names of datasets that any later session can load.
+POINT_DATASET = "merged_dataframe"
+ENRICHED_DATASET = "enriched_df"
+DATED_DATASET = "points_by_start_date"
 
 
 @dataclass(frozen=True)
@@ -93,6 +100,43 @@ def ingest_recordings(spark: SparkSession, recordings: DataFrame, layout: Layout
     return save_stage(spark, gpx.recording_points(files), layout.points, POINT_STAGE).select(*POINT_COLUMNS)
 
 
+def refresh_datasets(
+    spark: SparkSession, recordings: DataFrame, gazetteer: DataFrame, layout: Layout, radius_km: float = DEFAULT_RADIUS_KM
+) -> DataFrame:
+    """Ingest and enrich all ``recordings`` and make the results the current copies of both datasets.
+
+    Returns the enriched points. A rerun with more recordings replaces both; sessions that are reading
+    keep the copy they began with.
+    """
+    files = save_and_reload(spark, gpx.parsed_files(gpx.parse_recordings(recordings)), layout.files, compression="zstd")
+    save_stage(spark, gpx.quarantine(files), layout.quarantine, QUARANTINE_STAGE)
+    points = save_dataset(spark, gpx.recording_points(files), POINT_DATASET)
+    return save_dataset(spark, enrich_points(points, gazetteer, radius_km), ENRICHED_DATASET)
+
+
+def save_all_tables(
+    spark: SparkSession, points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM
+) -> list[str]:
+    """Save distinct points, enriched points, point features and the trip summary by name; return the names."""
+    distinct = save_dataset(spark, distinct_points(points), POINT_DATASET)
+    enriched = save_dataset(spark, enrich_points(distinct, gazetteer, radius_km), ENRICHED_DATASET)
+    features = save_dataset(spark, point_features(enriched), FEATURE_TABLE, in_catalog=True)
+    save_dataset(spark, trip_summary(features), SUMMARY_TABLE, in_catalog=True)
+    return [POINT_DATASET, ENRICHED_DATASET, FEATURE_TABLE, SUMMARY_TABLE]
+
+
+def erase_device(spark: SparkSession, device: str, names: list[str]) -> DataFrame:
+    """Remove all rows of one device's trips from the named datasets; one row per dataset with what was removed.
+
+    The device is compared exactly. An unknown one removes nothing, nor does repeating a removal.
+    """
+    rows = []
+    for name in names:
+        before, left = remove_rows(spark, name, device_of("trip") == device, in_catalog=name in (FEATURE_TABLE, SUMMARY_TABLE))
+        rows.append((name, before, before - left, left))
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_removed long, rows_left long")
+
+
 def enrich_and_save(
     spark: SparkSession, points: DataFrame, gazetteer: DataFrame, layout: Layout, radius_km: float = DEFAULT_RADIUS_KM
 ) -> DataFrame:
@@ -184,8 +228,8 @@ def start_dates(points: DataFrame) -> DataFrame:
     return points.groupBy("trip").agg(F.to_date(F.min_by("time", timed_seq())).alias("start_date"))
 
 
-def write_points_by_start_date(spark: SparkSession, points: DataFrame, path: str) -> DataFrame:
-    """Save distinct points partitioned by their trip's start date; return the rows read back.
+def write_points_by_start_date(spark: SparkSession, points: DataFrame) -> DataFrame:
+    """Save distinct points partitioned by their trip's start date, replacing the last copy; return the rows read back.
 
     Start dates (one row per trip, partially aggregated) are copied to every seq
     bucket of the trip and joined on (trip, bucket), the key the distinct points
@@ -196,6 +240,5 @@ def write_points_by_start_date(spark: SparkSession, points: DataFrame, path: str
     rows = bucketed_distinct_points(points.select(*POINT_COLUMNS)).join(buckets, ["trip", BUCKET])
     out = rows.select(*POINT_COLUMNS, "start_date")
     # Range partitioning keeps each task to one or two dates with balanced sizes, even for a hot day or trip.
-    write_parquet(out.repartitionByRange("start_date", "trip", "seq"), path, partition_by=["start_date"])
-    # Declared, not inferred: without any dated trip the folder names would not show a date.
-    return spark.read.schema(out.schema).parquet(path)
+    out = out.repartitionByRange("start_date", "trip", "seq")
+    return save_dataset(spark, out, DATED_DATASET, partition_by=["start_date"])

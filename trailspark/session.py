@@ -57,3 +57,15 @@ def output_root(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(base.rstrip("/"), "trailspark")
+
+
+def durable_root(spark: SparkSession) -> str:
+    """Root folder for datasets that later sessions load by name.
+
+    Like :func:`output_root`, but the same for every session with the same settings:
+    the checkpoint directory itself is a folder of its own for each session, so its parent is taken.
+    """
+    own = spark.sparkContext.getCheckpointDir()
+    if spark.conf.get(OUTPUT_DIR_CONF, None) or not own:
+        return output_root(spark)
+    return os.path.join(os.path.dirname(own.rstrip("/")), "trailspark")
