@@ -1,8 +1,7 @@
 """Probability of texts under a log-bilinear language model.
 
-Every word seen often enough has a vector of its own and is a class of its own; the
-others share classes by their first two bytes. What counts as often grows with the
-square root of the corpus, so the number of vectors grows with it without an end. The
+The most frequent words have vectors of their own and are classes of their own; the
+others share classes by their first two bytes. The
 model predicts a word's class from the two words before it, and the word from its
 class by frequency:
 
@@ -10,10 +9,14 @@ class by frequency:
 
 with c the word's count; one more type per class stands for all unseen words. The
 class part is log-bilinear: a context vector is the sum of position-wise linear maps of
-the vectors before. It chooses the class by the decisions on its way through a Huffman
-tree, each a logistic function of the context's product with the decision's vector. So
-the probabilities of all classes sum to one without a sum over them. Training reads all
-tokens once, in shards whose parameters are averaged.
+the vectors before, and its product with a class's vector is the class's score.
+
+Scores are learned by noise-contrastive estimation: telling each true class from noise
+classes drawn by frequency. All tokens of a batch share their noise, so a step is a few
+matrix products. To sum probabilities to one without a sum over all classes, classes
+lie in groups: the model gives the group among all groups, then the class within its group. The
+most frequent classes are groups by themselves. Training reads all tokens once, in shards
+whose parameters are averaged.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailspark.llm.stages import saved
 from trailspark.llm.wordhash import Words, fold_case, mix, words
@@ -34,12 +38,14 @@ from trailspark.llm.wordhash import Words, fold_case, mix, words
 REST_CLASSES = 32
 SHARED_CLASSES = 1 + REST_CLASSES  # class 0 is the end of a text, and what stands before its first word
 LEAST_SEEN = 5  # a word with a vector of its own is seen so often at least, and sqrt(tokens) / 200 times
+MOST_VECTORS = 1 << 17  # bounds what is sent to all tasks; words beyond are scored by their shared class and count
 KNOWN_WORDS = 100_000
 COUNTER_WORDS = 1_000_000
 END = np.int64(0)  # stands for the end among word hashes
 
 VECTOR, BATCH, RATE = 24, 4096, 0.1
-HEAVY_NODES = 255
+SCORED_AT_ONCE = 512  # few enough for their scores to stay in a core's cache
+NOISE_CLASSES, NOISE_GROUPS = 64, 32
 SHARD_TOKENS = 8_000_000
 
 
@@ -107,10 +113,9 @@ def count_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     class_types[by_rest["rest"].to_numpy()] = by_rest["v"].to_numpy()
     tokens, types = int(class_tokens.sum()), int(class_types.sum())
     least = max(LEAST_SEEN, int(tokens**0.5 / 200))
-    often = counts.where(F.col("n") >= least).count()
-    top = counts.orderBy(F.desc("n"), "word").limit(max(KNOWN_WORDS, often)).toArrow()
+    top = counts.orderBy(F.desc("n"), "word").limit(max(KNOWN_WORDS, MOST_VECTORS)).toArrow()
     word, rest, n = (top[c].to_numpy().copy() for c in ("word", "rest", "n"))
-    own = np.flatnonzero((word != END) & (n >= least))
+    own = np.flatnonzero((word != END) & (n >= least))[:MOST_VECTORS]
     np.subtract.at(class_tokens, rest[own], n[own])
     np.subtract.at(class_types, rest[own], 1)
     rest[own] = SHARED_CLASSES + np.arange(len(own))
@@ -134,141 +139,138 @@ def _sequences(found: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
     return full, one, two, place, known, bounds
 
 
-class Tree(NamedTuple):
-    """Decisions between each class and the root, ``nodes[starts[c]:starts[c + 1]]``, and whether each is a yes."""
+class Groups(NamedTuple):
+    """Classes by falling frequency, cut into groups: ``order[starts[g]:starts[g + 1]]`` are the classes of group g."""
 
+    order: np.ndarray
     starts: np.ndarray
-    nodes: np.ndarray
-    yes: np.ndarray
-    odds: np.ndarray  # of a yes by frequency alone, as a logarithm, by node
+    group: np.ndarray  # by class
+    place: np.ndarray  # of a class within its group
+    share: np.ndarray  # of all tokens, by class
+    group_share: np.ndarray
 
-    @property
-    def classes(self) -> int:
-        return len(self.starts) - 1
 
-    def levels(self, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the root on, nodes and answers of the first ``classes`` that get so far; the longest ways must come first."""
-        lengths = self.lengths(classes)
-        last = self.starts[classes + 1] - 1
-        for level in range(lengths[0] if len(lengths) else 0):
-            at = last[: np.searchsorted(-lengths, -level)] - level
-            yield self.nodes[at], self.yes[at]
-
-    def lengths(self, classes: np.ndarray) -> np.ndarray:
-        return self.starts[classes + 1] - self.starts[classes]
-
-
-def huffman_tree(tokens: np.ndarray) -> Tree:
-    """Tree in which frequent classes take few decisions."""
+def class_groups(tokens: np.ndarray) -> Groups:
+    """Groups so cut that about as many hold one class as there are classes in each other one."""
     n = len(tokens)
-    order = np.argsort(tokens, kind="stable")
-    leaves, weights = order.tolist(), (tokens[order] + 0.5).tolist()
-    weight, children, leaf, node = [], [], 0, 0
-    for _ in range(n - 1):
-        pair = []
-        for _ in range(2):
-            if node == len(weight) or (leaf < n and weights[leaf] <= weight[node]):
-                pair.append((leaves[leaf], weights[leaf]))
-                leaf += 1
-            else:
-                pair.append((n + node, weight[node]))
-                node += 1
-        weight.append(pair[0][1] + pair[1][1])
-        children.append((pair[0][0], pair[1][0], pair[1][1] / pair[0][1]))
-    no, yes, odds = (np.array(c) for c in zip(*children))
-    parent, answer = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool)
-    parent[no] = parent[yes] = np.arange(n - 1)
-    answer[yes] = True
-    # From all classes up to the root at once.
-    at, here, steps = np.arange(n), np.arange(n), []
-    while len(at):
-        steps.append((at, parent[here], answer[here]))
-        up = parent[here] < n - 2
-        at, here = at[up], n + parent[here][up]
-    at, nodes, answers = (np.concatenate(c) for c in zip(*steps))
-    by_class = np.argsort(at, kind="stable")
-    starts = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=n))])
-    return Tree(starts, nodes[by_class].astype(np.int32), answers[by_class], np.log(odds))
+    order = np.argsort(-tokens, kind="stable")
+    size = max(int(n**0.5), 1)
+    starts = np.concatenate([np.arange(size), np.arange(size, n, size), [n]])
+    group, place = np.empty(n, np.int64), np.empty(n, np.int64)
+    lengths = np.diff(starts)
+    group[order] = np.repeat(np.arange(len(lengths)), lengths)
+    place[order] = np.arange(n) - np.repeat(starts[:-1], lengths)
+    share = (tokens + 0.5) / (tokens + 0.5).sum()
+    return Groups(order, starts, group, place, share, np.bincount(group, share))
 
 
 class Model:
-    """Parameters as rows of one table: a vector per class, one per decision, and the maps of both positions."""
+    """Parameters as rows of one table: vectors of classes as context, of classes and groups as outcome, and the maps of both positions."""
 
-    def __init__(self, tree: Tree):
-        n = tree.classes
-        self.tree = tree
-        self.rows = np.zeros((2 * n - 1 + 2 * VECTOR, VECTOR + 1), np.float32)
+    def __init__(self, groups: Groups):
+        n, self.groups = len(groups.group), groups
+        self.outcomes, self.group_rows = n, 2 * n
+        self.maps = 2 * n + len(groups.group_share)
+        self.rows = np.zeros((self.maps + 2 * VECTOR, VECTOR + 1), np.float32)
         self.rows[:n, :VECTOR] = np.random.default_rng(5).standard_normal((n, VECTOR), np.float32) * 0.3
-        self.rows[n : 2 * n - 1, VECTOR] = tree.odds
-        self.rows[2 * n - 1 :, :VECTOR] = np.tile(np.eye(VECTOR), (2, 1))
+        # Without context, scores are frequencies.
+        self.rows[n : self.maps, VECTOR] = np.log(np.concatenate([groups.share, groups.group_share]))
+        self.rows[self.maps :, :VECTOR] = np.tile(np.eye(VECTOR), (2, 1))
 
     def _contexts(self, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         before = np.concatenate([self.rows[two, :VECTOR], self.rows[one, :VECTOR]], axis=1)
-        context = before @ self.rows[2 * self.tree.classes - 1 :]
-        context[:, VECTOR] = 1  # times a decision's last number, its odds in any context
+        context = before @ self.rows[self.maps :]
+        context[:, VECTOR] = 1  # times an outcome's last number, its score in any context
         return before, context
 
     def log10(self, two: np.ndarray, one: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """log10 P(class | two classes before) of each token."""
-        total = np.zeros(len(classes))
-        for i in range(0, len(classes), BATCH):
-            some = i + np.argsort(-self.tree.lengths(classes[i : i + BATCH]))
-            context = self._contexts(two[some], one[some])[1]
-            for nodes, yes in self.tree.levels(classes[some]):
-                score = np.einsum("ij,ij->i", context[: len(nodes)], self.rows.take(self.tree.classes + nodes, axis=0))
-                total[some[: len(nodes)]] -= np.log1p(np.exp(np.minimum(np.where(yes, -score, score), 80)))
+        starts, every = self.groups.starts, self.rows[self.group_rows : self.maps].T
+        group, place = self.groups.group[classes], self.groups.place[classes]
+        context = self._contexts(two, one)[1]
+        total = np.empty(len(classes))
+        for i in range(0, len(classes), SCORED_AT_ONCE):
+            total[i : i + SCORED_AT_ONCE] = _log_share(context[i : i + SCORED_AT_ONCE] @ every, group[i : i + SCORED_AT_ONCE])
+        inner = np.flatnonzero(np.diff(starts)[group] > 1)
+        inner = inner[np.argsort(group[inner], kind="stable")]
+        for own in np.split(inner, np.flatnonzero(np.diff(group[inner])) + 1) if len(inner) else ():
+            members = self.groups.order[starts[group[own[0]]] : starts[group[own[0]] + 1]]
+            members = self.rows[self.outcomes + members].T
+            for i in range(0, len(own), SCORED_AT_ONCE):
+                some = own[i : i + SCORED_AT_ONCE]
+                total[some] += _log_share(context[some] @ members, place[some])
         return total / np.log(10)
 
-    def learn(self, two: np.ndarray, one: np.ndarray, classes: np.ndarray, squares: np.ndarray, times: np.ndarray) -> None:
+    def learn(
+        self, two: np.ndarray, one: np.ndarray, classes: np.ndarray, squares: np.ndarray, times: np.ndarray, draw: np.random.Generator
+    ) -> None:
         """One step on a batch of tokens; ``squares`` and ``times`` hold each row's squared slopes and steps so far."""
-        n = self.tree.classes
-        order = np.argsort(-self.tree.lengths(classes))
-        two, one, classes = two[order], one[order], classes[order]
         before, context = self._contexts(two, one)
         on_context = np.zeros_like(context)
-        # The heaviest nodes are the last ones. Most decisions are theirs, so their slopes are one matrix product.
-        heavy = n - 1 - min(HEAVY_NODES, n - 2)
-        errors = np.zeros((len(classes), n - heavy), np.float32)
-        every, light = np.arange(len(classes)), []
-        for nodes, yes in self.tree.levels(classes):
-            k = len(nodes)
-            decisions = self.rows.take(n + nodes, axis=0)
-            error = 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", context[:k], decisions), 80))) - yes.astype(np.float32)
-            on_context[:k] += decisions * error[:, None]
-            column = np.maximum(nodes - heavy + 1, 0)
-            errors[every[:k], column] = error
-            rest = np.flatnonzero(column == 0)
-            light.append((n + nodes[rest], rest, error[rest]))
+        slopes = []
+        groups = self.groups
+        for first, true, share, noise in (
+            (self.outcomes, classes, groups.share, NOISE_CLASSES),
+            (self.group_rows, groups.group[classes], groups.group_share, NOISE_GROUPS),
+        ):
+            drawn = np.minimum(np.searchsorted(np.cumsum(share), draw.random(noise)), len(share) - 1)
+            # How likely an outcome is true and not noise follows from its score and its share of the noise.
+            expected = np.log(noise * share).astype(np.float32)
+            wrong = _chance(context @ self.rows[first + drawn].T - expected[drawn])
+            right = self.rows.take(first + true, axis=0)
+            missing = _chance(np.einsum("ij,ij->i", context, right) - expected[true]) - 1
+            on_context += wrong @ self.rows[first + drawn] + right * missing[:, None]
+            slopes.append(_summed(first + np.concatenate([true, drawn]), np.concatenate([context * missing[:, None], wrong.T @ context])))
         on_context[:, VECTOR] = 0
-        on_before = on_context @ self.rows[2 * n - 1 :].T
+        on_before = on_context @ self.rows[self.maps :].T
         on_vectors = np.zeros((2 * len(classes), VECTOR + 1), np.float32)
-        on_vectors[:, :VECTOR] = np.concatenate([on_before[:, :VECTOR], on_before[:, VECTOR:]])
-        rows, at, error = (np.concatenate(c) for c in zip(*light))
-        on_heavy = (errors.T @ context)[1:]
-        asked = np.flatnonzero(on_heavy.any(axis=1))
-        for rows, slopes in (
-            (n + heavy + asked, on_heavy[asked]),
-            _summed(rows, context.take(at, axis=0) * error[:, None]),
-            _summed(np.concatenate([two, one]), on_vectors),
-            (np.arange(2 * n - 1, len(self.rows)), before.T @ on_context),
-        ):
-            new = squares.take(rows, axis=0) + slopes**2
+        on_vectors[: len(classes), :VECTOR] = on_before[:, :VECTOR]
+        on_vectors[len(classes) :, :VECTOR] = on_before[:, VECTOR:]
+        slopes.append(_summed(np.concatenate([two, one]), on_vectors))
+        slopes.append((np.arange(self.maps, len(self.rows)), before.T @ on_context))
+        for rows, slope in slopes:
+            new = squares.take(rows, axis=0) + slope**2
             squares[rows] = new
             times[rows] += 1
-            self.rows[rows] -= RATE * slopes / np.sqrt(new)
+            self.rows[rows] -= RATE * slope / np.sqrt(new)
+
+
+def _exponential(x: np.ndarray) -> np.ndarray:
+    """exp(x) in place, as a power of its series' first terms: within 1% from -9 to 9, and many times faster."""
+    np.clip(x, -80, 80, out=x)
+    x /= 128
+    x *= x / 2 + 1
+    x += 1
+    for _ in range(7):
+        np.multiply(x, x, out=x)
+    return x
+
+
+def _chance(odds: np.ndarray) -> np.ndarray:
+    """Logistic function, in place."""
+    np.negative(odds, out=odds)
+    odds = _exponential(odds)
+    odds += 1
+    return np.reciprocal(odds, out=odds)
+
+
+def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Logarithm of each row's chosen share when exponentials of its scores are scaled to sum to one."""
+    shares = _exponential(scores)
+    return np.log(shares[np.arange(len(shares)), chosen] / shares.sum(axis=1, dtype=np.float32))
 
 
 def _summed(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ``rows`` with the sums of their slopes."""
-    rows, at = np.unique(rows, return_inverse=True)
-    total = np.zeros((len(rows), slopes.shape[1]), np.float32)
-    np.add.at(total.reshape(-1), (at[:, None] * slopes.shape[1] + np.arange(slopes.shape[1])).reshape(-1), slopes.reshape(-1))
-    return rows, total
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    return rows[first], np.add.reduceat(slopes.take(order, axis=0), first, axis=0)
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> Model:
     """Model of all tokens of ``texts``: each shard of them is read once, and a parameter's values are averaged by its steps."""
-    model = Model(huffman_tree(vocabulary.class_tokens))
+    model = Model(class_groups(vocabulary.class_tokens))
     start = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
     names = [f"v{i}" for i in range(VECTOR + 1)]
 
@@ -284,7 +286,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Model:
                 mixed = draw.permutation(len(token))
                 for i in range(0, len(mixed), BATCH):
                     some = mixed[i : i + BATCH]
-                    own.learn(two[some], one[some], token[some], squares, times)
+                    own.learn(two[some], one[some], token[some], squares, times, draw)
         there = np.flatnonzero(times)
         for i in range(0, len(there), 10_000):
             some = there[i : i + 10_000]
@@ -324,8 +326,10 @@ def score_texts(docs: DataFrame, is_training: Column, text_column: str = "text")
                 columns = [*_scored(found, *model.value), batch.column(1).slice(found.first, found.texts)]
                 yield pa.RecordBatch.from_arrays([pa.array(numbers), *columns], ["row", "n_tokens", "n_known", "base", "full", "rare", "kept"])
 
-    kept = rows.schema["kept"].dataType.simpleString()
-    schema = f"row long, n_tokens long, n_known long, base double, full double, rare array<long>, kept {kept}"
+    kinds = [T.LongType()] * 3 + [T.DoubleType()] * 2 + [T.ArrayType(T.LongType())]
+    names = ["row", "n_tokens", "n_known", "base", "full", "rare"]
+    schema = T.StructType([T.StructField(name, kind) for name, kind in zip(names, kinds)])
+    schema = schema.add("kept", rows.schema["kept"].dataType)
     scored = saved(rows.mapInArrow(score, schema), "scored")
     # Frequent words were looked up on the spot; no word left to join has more than 1 / KNOWN_WORDS of all tokens.
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")

@@ -51,11 +51,12 @@ def tokenised_pieces(docs: DataFrame, rank_path: str | None, capacity: int, id_c
                     start, end = end, end + capacity
             number, *columns = np.array(rows, np.int64).reshape(-1, 5).T
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            columns[0] = columns[0].astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(number)), *map(pa.array, columns)], names)
 
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"doc_id {kind}, piece long, start long, length long, ids_crc32 long")
+    return docs.mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 class Plan(NamedTuple):
@@ -63,6 +64,7 @@ class Plan(NamedTuple):
 
     times: list[int]
     patterns: list[tuple[int, ...]]
+    bound: list[float]  # no packing takes fewer sequences than the largest of these
 
 
 def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +84,8 @@ def _knapsack(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def plan_sequences(histogram: np.ndarray) -> Plan:
     """Patterns that hold all pieces exactly once; ``histogram[n]`` pieces have length n, the last index is the capacity."""
     capacity = len(histogram) - 1
-    left, plan = histogram.astype(np.int64).copy(), Plan([], [])
+    left = histogram.astype(np.int64).copy()
+    plan = Plan([], [], [float((histogram * np.arange(capacity + 1)).sum() / capacity)])
     # A little more than in proportion to length: short pieces are kept for rooms that no long one fits.
     sizes = (np.arange(capacity + 1) / capacity) ** LENGTH_POWER
     for turn in range(ROUNDS):
@@ -91,7 +94,9 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
         done = 1 - left / np.maximum(histogram, 1)
         mean = float((done * histogram).sum() / histogram.sum())
         prices = np.where(left > 0, sizes * np.exp(STRENGTH * (mean - done)), -1.0)
-        _, take = _knapsack(prices)
+        value, take = _knapsack(prices)
+        # No sequence holds more than this value, so all pieces together need at least so many.
+        plan.bound.append(float((histogram * np.maximum(prices, 0)).sum() / value[-1]))
         slack = 0 if turn < ROUNDS // 2 else capacity >> (ROUNDS + 6 - turn)
         # One solved program offers a pattern for every longest piece to start from.
         for length in np.flatnonzero(left)[::-1].tolist():
@@ -158,7 +163,7 @@ def _best_fit(left: np.ndarray, plan: Plan) -> None:
 def _places(plan: Plan) -> np.ndarray:
     """Rows (length, first rank, first sequence, offset), by length and rank: piece first + i goes to sequence first + i."""
     rows, used, sequence = [], Counter(), 0
-    for times, pattern in zip(*plan):
+    for times, pattern in zip(plan.times, plan.patterns):
         offset = 0
         for length in pattern:
             rows.append((length, used[length], sequence, offset))
@@ -208,6 +213,6 @@ def pack_documents(
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], *added], [*batch.schema.names[:5], "sequence_id", "offset"])
 
     kind = pieces.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, piece long, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    columns = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     alone = full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
     return ranked.mapInArrow(place, columns).union(alone)

@@ -75,9 +75,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS if kind != "guess"),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "guess")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        count("guess").alias("n_guess"),
     )
 
 

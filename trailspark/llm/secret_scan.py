@@ -3,14 +3,19 @@
 Known forms are assignments to credential names, access key ids and long runs of
 hexadecimal digits. Besides these, every value that stands in a credential context
 is priced by the number of guesses it would take: the cheapest way to spell it out
-of common words, dates, repeats, keyboard walks and single characters. Values that
-cost too much to be a placeholder or an ordinary word are reported as well.
+of common words, dates, repeats, keyboard walks and single characters. Common words
+are those of weak passwords and those that the texts themselves use most. Values that
+cost too much to be a placeholder or an ordinary word are reported as well, except
+plain web and e-mail addresses.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import accumulate
 from math import log2
 from typing import NamedTuple
 
@@ -47,6 +52,11 @@ COMMON_WORDS = (
 )
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 
+# A web address without user, query or fragment, or an e-mail address.
+_ADDRESS = re.compile(r"[a-z][a-z0-9+.\-]*://[^\s@?#]+|(?:mailto:)?[\w.+\-]+@[\w\-]+(?:\.[\w\-]+)+", re.IGNORECASE)
+CORPUS_WORDS = 50_000  # bounds what is sent to all tasks
+_LEAST_SEEN = 3
+
 _DATE = re.compile(
     r"(?:19|20)\d\d[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01])"
     r"|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d"
@@ -100,14 +110,10 @@ class _Ranks(NamedTuple):
     lengths: tuple[int, ...]
 
 
-_known_ranks: dict[tuple[str, ...], _Ranks] = {}
-
-
+@lru_cache(maxsize=4)
 def _word_ranks(words: tuple[str, ...]) -> _Ranks:
-    if words not in _known_ranks:
-        bits = {word: log2(rank + 2) for rank, word in enumerate(words)}
-        _known_ranks[words] = _Ranks(bits, tuple(sorted({len(w) for w in words})))
-    return _known_ranks[words]
+    bits = {word: log2(rank + 2) for rank, word in enumerate(words)}
+    return _Ranks(bits, tuple(sorted({len(w) for w in words})))
 
 
 def _walks(a: str, b: str) -> bool:
@@ -131,25 +137,41 @@ def hard_values(text: str, known: list[Span], least_bits: float = LEAST_BITS, wo
     """Values in a credential context that cost ``least_bits`` or more to guess, unless one span of ``known`` covers them."""
     if ":" not in text and "=" not in text and "bearer" not in text.lower():
         return []
+    starts, reach = [s.start for s in known], list(accumulate((s.end for s in known), max))
+
+    def covered(start: int, end: int) -> bool:
+        before = bisect_right(starts, start)
+        return before > 0 and reach[before - 1] >= end
+
     return [
         Span(m.start(1), 3, m.end(1))
         for m in _CONTEXT.finditer(text)
-        if not any(s.start <= m.start(1) and m.end(1) <= s.end for s in known) and guess_bits(m[1], words) >= least_bits
+        if not covered(*m.span(1)) and not _ADDRESS.fullmatch(m[1]) and guess_bits(m[1], words) >= least_bits
     ]
 
 
+def frequent_words(docs: DataFrame, text_column: str = "text", most: int = CORPUS_WORDS) -> tuple[str, ...]:
+    """Common password words, then the words of four letters or more that all texts together use most."""
+    found = F.explode(F.regexp_extract_all(F.lower(F.col(text_column).cast("string")), F.lit(r"\p{L}{4,30}"), F.lit(0)))
+    counts = docs.select(found.alias("word")).groupBy("word").count().where(F.col("count") >= _LEAST_SEEN)
+    top = counts.orderBy(F.desc("count"), "word").limit(most).collect()
+    return tuple(dict.fromkeys([*COMMON_WORDS, *(row["word"] for row in top)]))
+
+
 def scan_secrets(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     least_bits: float = LEAST_BITS,
-    words: Sequence[str] = COMMON_WORDS,
+    words: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every row's id with ``spans``: array of (kind, start, end), by start.
 
     Positions count code points, the end is exclusive. Null and empty texts have no
-    spans. Each row is scanned alone and whole; repeated rows stay.
+    spans. Each row is scanned alone and whole; repeated rows stay. ``words``, most common first, are
+    cheap to guess; unless given they are counted in all texts. An empty table gives an empty result.
     """
+    common = docs.sparkSession.sparkContext.broadcast(tuple(words) if words else frequent_words(docs, text_column))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -158,7 +180,7 @@ def scan_secrets(
             for value in batch.column(1):
                 text = value.as_py() or ""
                 known = known_forms(text)
-                found = sorted(known + hard_values(text, known, least_bits, words))
+                found = sorted(known + hard_values(text, known, least_bits, common.value))
                 rows.append([{"kind": KINDS[s.kind], "start": s.start, "end": s.end} for s in found])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], [id_column, "spans"])
 
@@ -170,22 +192,23 @@ def scan_secrets(
 def mask_secrets(docs: DataFrame, text_column: str = "text", mask: str = "[secret]", least_bits: float = LEAST_BITS) -> DataFrame:
     """``docs`` with every found credential replaced by ``mask``; all other columns and rows stay as they are.
 
-    Spans that overlap are replaced together. A null text stays null.
+    Spans that overlap are replaced together. A null text stays null. Common words are counted in all texts.
     """
+    common = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, text_column))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text_column)
-            texts = [None if v.as_py() is None else _masked(v.as_py(), mask, least_bits) for v in batch.column(at)]
+            texts = [None if v.as_py() is None else _masked(v.as_py(), mask, least_bits, common.value) for v in batch.column(at)]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
     return docs.mapInArrow(scan, docs.schema)
 
 
-def _masked(text: str, mask: str, least_bits: float) -> str:
+def _masked(text: str, mask: str, least_bits: float, words: Sequence[str]) -> str:
     known = known_forms(text)
     parts, done = [], 0
-    for start, _, end in sorted(known + hard_values(text, known, least_bits)):
+    for start, _, end in sorted(known + hard_values(text, known, least_bits, words)):
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)

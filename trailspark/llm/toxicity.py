@@ -14,8 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailspark.llm.labelled import in_fold, labelled_sample
 from trailspark.llm.wordhash import Words, fold_case, mix, words
@@ -226,47 +228,67 @@ class ToxicityModel:
     def worst(self, found: Words) -> tuple[np.ndarray, np.ndarray]:
         """Highest logit and number of windows by text."""
         text, place = windows(found.bounds)
-        inputs = self.network.embedded(word_views(found))
         worst = np.full(found.texts, -np.inf)
-        for i in range(0, len(text), BATCH_WINDOWS):
-            some = place[i : i + BATCH_WINDOWS].T
-            np.maximum.at(worst, text[i : i + BATCH_WINDOWS], self.network.logits(inputs[some], some >= 0))
+        np.maximum.at(worst, text, self.logits(found, place))
         return worst, np.bincount(text, minlength=found.texts)
 
+    def logits(self, found: Words, place: np.ndarray) -> np.ndarray:
+        """Logit of every window, given as places of its words."""
+        inputs = self.network.embedded(word_views(found))
+        made = [np.zeros(0, np.float32)]
+        for i in range(0, len(place), BATCH_WINDOWS):
+            some = place[i : i + BATCH_WINDOWS].T
+            made.append(self.network.logits(inputs[some], some >= 0))
+        return np.concatenate(made)
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, windows_per_text: int = 12) -> ToxicityModel:
     """Learn from labels outside the held-out fold.
 
-    Up to ``2 * per_label`` texts are used. Of four in five, ``windows_per_text`` windows
-    spread over each train the network; the others, whole, tell how its logits become
-    probabilities. Only word views and final logits reach the driver. Without labels
-    of both kinds all texts score 0.
+    Up to ``2 * per_label`` texts are used. Four in five train the network, twice: first on
+    ``windows_per_text`` windows spread over each text, then anew on those of all its windows that the first
+    network finds most toxic, so a single toxic one in a long text is learned from. The other texts
+    tell how logits become probabilities. Only word views and final logits reach the driver. Without labels of both
+    kinds all texts score 0.
     """
     sample, share = labelled_sample(docs, labels, "toxic", per_label, in_fold(F.col("doc_id")))
     judging = F.xxhash64("text") % 5 == 0
 
-    def view(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in words(batch.column(0)):
-                rows = np.concatenate([word_views(found), np.zeros((1, VIEWS), np.int32)])
-                text, place = windows(found.bounds)
-                for i in range(found.texts):
-                    own = place[np.searchsorted(text, i) : np.searchsorted(text, i, side="right")]
-                    if len(own):
-                        own = own[np.unique(np.linspace(0, len(own) - 1, windows_per_text).astype(int))]
-                        label = batch.column(1).slice(found.first + i, 1)
-                        yield pa.RecordBatch.from_arrays([pa.array([rows[own].tobytes()]), label], ["views", "label"])
-
-    seen = sample.where(~judging).mapInArrow(view, "views binary, label int").toArrow()
-    toxic = seen["label"].to_numpy()
-    if not (toxic == 1).any() or not (toxic == 0).any():
+    def learned(before: Broadcast | None) -> Network | None:
+        """Network trained on windows spread over each text, or on those that the model ``before`` finds most toxic."""
+
+        def view(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for found in words(batch.column(0)):
+                    rows = np.concatenate([word_views(found), np.zeros((1, VIEWS), np.int32)])
+                    text, place = windows(found.bounds)
+                    logits = before and before.value.logits(found, place)
+                    for i in range(found.texts):
+                        own = np.arange(np.searchsorted(text, i), np.searchsorted(text, i, side="right"))
+                        if len(own):
+                            if before:
+                                own = np.sort(own[np.argsort(-logits[own], kind="stable")[:windows_per_text]])
+                            else:
+                                own = own[np.unique(np.linspace(0, len(own) - 1, windows_per_text).astype(int))]
+                            label = batch.column(1).slice(found.first + i, 1)
+                            yield pa.RecordBatch.from_arrays([pa.array([rows[place[own]].tobytes()]), label], ["views", "label"])
+
+        seen = sample.where(~judging).mapInArrow(view, "views binary, label int").toArrow()
+        toxic = seen["label"].to_numpy()
+        if not (toxic == 1).any() or not (toxic == 0).any():
+            return None
+        blobs = seen["views"].to_pylist()
+        order = sorted(range(len(blobs)), key=lambda i: (blobs[i], toxic[i]))  # rows arrive in any order
+        texts = [np.frombuffer(blobs[i], np.int32).reshape(-1, WINDOW, VIEWS) for i in order]
+        views = np.concatenate(texts)
+        return train(views, views[:, :, 0] > 0, np.repeat(np.arange(len(texts)), [len(t) for t in texts]), toxic[order])
+
+    to_tasks = docs.sparkSession.sparkContext.broadcast
+    network = learned(None)
+    if network is None:
         return ToxicityModel(Network.fresh(), np.array([0.0, 0.0, -30.0]))
-    blobs = seen["views"].to_pylist()
-    order = sorted(range(len(blobs)), key=lambda i: (blobs[i], toxic[i]))  # rows arrive in any order
-    texts = [np.frombuffer(blobs[i], np.int32).reshape(-1, WINDOW, VIEWS) for i in order]
-    views = np.concatenate(texts)
-    network = train(views, views[:, :, 0] > 0, np.repeat(np.arange(len(texts)), [len(t) for t in texts]), toxic[order])
-    trained = docs.sparkSession.sparkContext.broadcast(ToxicityModel(network, np.array([1.0, 0.0, 0.0])))
+    network = learned(to_tasks(ToxicityModel(network, np.array([1.0, 0.0, 0.0]))))
+    trained = to_tasks(ToxicityModel(network, np.array([1.0, 0.0, 0.0])))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -309,5 +331,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
             scores = model.value.scores(batch.column(text_column))
             yield batch.append_column("score", pa.array(scores)).append_column("predicted", pa.array((scores >= LEAST_SCORE).astype(np.int32)))
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, f"{fields}, score double, predicted int")
+    added = [T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())]
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, *added]))
