@@ -8,7 +8,7 @@ written as Parquet and read back, so a stopped run loses one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.llm.packing import pack_documents
@@ -40,18 +40,21 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     groups = similar_documents(docs, width=5, percent=80)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = first.groupBy(F.col("doc_id").alias("_id")).agg((F.count("*") > 1).alias("_repeated"))
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(F.col("_id")))
-    repeated = kept.where("_repeated").dropDuplicates(["doc_id", "text"])
-    return kept.where("not _repeated").union(repeated).select(*docs.columns)
+    first = first.groupBy(F.col("doc_id").alias("first_id")).agg((F.count("*") > 1).alias("repeated"))
+    # The documents stay whole in one column, so theirs may have any names.
+    rows = docs.select("doc_id", "text", F.struct(*_quoted(docs)).alias("document"))
+    kept = rows.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    repeated = kept.where("repeated").dropDuplicates(["doc_id", "text"])
+    return kept.where("not repeated").union(repeated).select("document.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts replaced; ``n_chars`` follows the new text."""
-    masked = mask_secrets(docs)
+    masked = mask_secrets(docs.select("text", F.struct(*_quoted(docs)).alias("document")))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return masked.select(*(new.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,5 +81,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _whole(docs: DataFrame, chosen) -> DataFrame:
     """Rows of ``docs`` chosen by their text alone, whatever their other columns are called."""
-    rows = docs.select("text", F.struct(*docs.columns).alias("document"))
+    rows = docs.select("text", F.struct(*_quoted(docs)).alias("document"))
     return chosen(rows).select("document.*")
+
+
+def _quoted(docs: DataFrame) -> list[Column]:
+    """All columns, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
