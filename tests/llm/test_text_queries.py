@@ -105,21 +105,25 @@ def test_edited_fingerprints(spark, documents):
 def test_class_probabilities_follow_from_single_scores():
     """Probabilities from matrix products equal those from one plain sum for each token."""
     draw = np.random.default_rng(3)
-    model = language_model.Model(language_model.class_groups(draw.integers(1, 500, 60)))
+    model = language_model.Model(language_model.class_levels(draw.integers(1, 500, 60)))
     model.rows += draw.standard_normal(model.rows.shape).astype(np.float32) * 0.2
-    rows, g = model.rows.astype(float), model.groups
-    maps = rows[model.maps :, :24]
+    rows, levels = model.rows.astype(float), model.levels
+    maps = rows[model.maps :, :15]
+    order = np.argsort(levels.order)  # classes by falling frequency
 
     def share(context, outcomes, chosen):
-        scores = [math.exp(float(context @ rows[o, :24]) + rows[o, 24]) for o in outcomes]
-        return scores[chosen] / sum(scores)
+        scores = {o: math.exp(float(context @ rows[o, :15]) + rows[o, 15]) for o in outcomes}
+        return scores[chosen] / sum(scores.values())
 
     for _ in range(40):
         two, one, own = draw.integers(0, 60, 3)
-        context = rows[two, :24] @ maps[:24] + rows[one, :24] @ maps[24:]
-        members = g.order[g.starts[g.group[own]] : g.starts[g.group[own] + 1]]
-        chance = share(context, range(model.group_rows, model.maps), g.group[own])
-        chance *= share(context, model.outcomes + members, list(members).index(own))
+        context = rows[model.before + two, :15] @ maps[:15] + rows[model.before + one, :15] @ maps[15:]
+        at, size = list(order).index(own), 4
+        groups, sections = 15, 4
+        chance = share(context, range(60 + groups, 60 + groups + sections), 60 + groups + at // size**2)
+        inside = [60 + g for g in range(groups) if g // size == at // size**2]
+        chance *= share(context, inside, 60 + at // size)
+        chance *= share(context, [i for i in range(60) if i // size == at // size], at)
         assert model.log10(*(np.array([x]) for x in (two, one, own)))[0] == pytest.approx(math.log10(chance), abs=0.02)
 
 

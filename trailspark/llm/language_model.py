@@ -14,9 +14,9 @@ the vectors before, and its product with a class's vector is the class's score.
 Scores are learned by noise-contrastive estimation: telling each true class from noise
 classes drawn by frequency. All tokens of a batch share their noise, so a step is a few
 matrix products. To sum probabilities to one without a sum over all classes, classes
-lie in groups: the model gives the group among all groups, then the class within its group. The
-most frequent classes are groups by themselves. Training reads all tokens once, in shards
-whose parameters are averaged.
+lie in groups and groups in sections: the model gives the section among all, the group
+within it, and the class within that. Training reads all tokens once, in shards whose
+parameters are averaged.
 """
 
 from __future__ import annotations
@@ -43,9 +43,9 @@ KNOWN_WORDS = 100_000
 COUNTER_WORDS = 1_000_000
 END = np.int64(0)  # stands for the end among word hashes
 
-VECTOR, BATCH, RATE = 24, 4096, 0.1
-SCORED_AT_ONCE = 512  # few enough for their scores to stay in a core's cache
-NOISE_CLASSES, NOISE_GROUPS = 64, 32
+VECTOR, BATCH, RATE = 15, 2048, 0.1
+NOISE = (32, 16, 16)  # outcomes drawn for a batch at each level: classes, groups, sections
+SCORED_AT_ONCE = 1024  # few enough for their scores to stay in a core's cache
 SHARD_TOKENS = 8_000_000
 
 
@@ -139,96 +139,109 @@ def _sequences(found: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
     return full, one, two, place, known, bounds
 
 
-class Groups(NamedTuple):
-    """Classes by falling frequency, cut into groups: ``order[starts[g]:starts[g + 1]]`` are the classes of group g."""
+class Levels(NamedTuple):
+    """Classes by falling frequency, cut into groups of ``size``, and these into sections of ``size`` groups.
 
-    order: np.ndarray
-    starts: np.ndarray
-    group: np.ndarray  # by class
-    place: np.ndarray  # of a class within its group
-    share: np.ndarray  # of all tokens, by class
-    group_share: np.ndarray
+    Outcomes are numbered through: classes in that order first, then groups, then sections.
+    """
+
+    size: int
+    order: np.ndarray  # of each class among all
+    starts: np.ndarray  # first outcome of each level, and the end
+    share: np.ndarray  # of all tokens, by outcome, as a logarithm
+    sums: np.ndarray  # running sums of the shares, each level's from its number on
+
+    def outcomes(self, classes: np.ndarray) -> np.ndarray:
+        """The outcome of each class at every level."""
+        at = self.order[classes]
+        return np.stack([at, self.starts[1] + at // self.size, self.starts[2] + at // self.size**2])
 
 
-def class_groups(tokens: np.ndarray) -> Groups:
-    """Groups so cut that about as many hold one class as there are classes in each other one."""
+def class_levels(tokens: np.ndarray) -> Levels:
     n = len(tokens)
-    order = np.argsort(-tokens, kind="stable")
-    size = max(int(n**0.5), 1)
-    starts = np.concatenate([np.arange(size), np.arange(size, n, size), [n]])
-    group, place = np.empty(n, np.int64), np.empty(n, np.int64)
-    lengths = np.diff(starts)
-    group[order] = np.repeat(np.arange(len(lengths)), lengths)
-    place[order] = np.arange(n) - np.repeat(starts[:-1], lengths)
-    share = (tokens + 0.5) / (tokens + 0.5).sum()
-    return Groups(order, starts, group, place, share, np.bincount(group, share))
+    size = max(round(n ** (1 / 3)), 2)
+    share = np.sort(tokens + 0.5)[::-1] / (tokens + 0.5).sum()
+    groups = np.add.reduceat(share, np.arange(0, n, size))
+    sections = np.add.reduceat(groups, np.arange(0, len(groups), size))
+    order = np.empty(n, np.int64)
+    order[np.argsort(-tokens, kind="stable")] = np.arange(n)
+    starts = np.cumsum([0, n, len(groups), len(sections)])
+    shares = np.concatenate([share, groups, sections])
+    return Levels(size, order, starts, np.log(shares).astype(np.float32), np.cumsum(shares))
 
 
 class Model:
-    """Parameters as rows of one table: vectors of classes as context, of classes and groups as outcome, and the maps of both positions."""
+    """Parameters as rows of one table: vectors of outcomes, of classes as context, and the maps of both positions."""
 
-    def __init__(self, groups: Groups):
-        n, self.groups = len(groups.group), groups
-        self.outcomes, self.group_rows = n, 2 * n
-        self.maps = 2 * n + len(groups.group_share)
+    def __init__(self, levels: Levels):
+        n, self.levels = len(levels.order), levels
+        self.before = int(levels.starts[-1])
+        self.maps = self.before + n
         self.rows = np.zeros((self.maps + 2 * VECTOR, VECTOR + 1), np.float32)
-        self.rows[:n, :VECTOR] = np.random.default_rng(5).standard_normal((n, VECTOR), np.float32) * 0.3
         # Without context, scores are frequencies.
-        self.rows[n : self.maps, VECTOR] = np.log(np.concatenate([groups.share, groups.group_share]))
+        self.rows[: self.before, VECTOR] = levels.share
+        self.rows[self.before : self.maps, :VECTOR] = np.random.default_rng(5).standard_normal((n, VECTOR), np.float32) * 0.3
         self.rows[self.maps :, :VECTOR] = np.tile(np.eye(VECTOR), (2, 1))
 
     def _contexts(self, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        before = np.concatenate([self.rows[two, :VECTOR], self.rows[one, :VECTOR]], axis=1)
+        before = self.rows.take(self.before + np.stack([two, one], axis=1), axis=0)[:, :, :VECTOR].reshape(-1, 2 * VECTOR)
         context = before @ self.rows[self.maps :]
         context[:, VECTOR] = 1  # times an outcome's last number, its score in any context
         return before, context
 
     def log10(self, two: np.ndarray, one: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """log10 P(class | two classes before) of each token."""
-        starts, every = self.groups.starts, self.rows[self.group_rows : self.maps].T
-        group, place = self.groups.group[classes], self.groups.place[classes]
-        context = self._contexts(two, one)[1]
-        total = np.empty(len(classes))
-        for i in range(0, len(classes), SCORED_AT_ONCE):
-            total[i : i + SCORED_AT_ONCE] = _log_share(context[i : i + SCORED_AT_ONCE] @ every, group[i : i + SCORED_AT_ONCE])
-        inner = np.flatnonzero(np.diff(starts)[group] > 1)
-        inner = inner[np.argsort(group[inner], kind="stable")]
-        for own in np.split(inner, np.flatnonzero(np.diff(group[inner])) + 1) if len(inner) else ():
-            members = self.groups.order[starts[group[own[0]]] : starts[group[own[0]] + 1]]
-            members = self.rows[self.outcomes + members].T
-            for i in range(0, len(own), SCORED_AT_ONCE):
-                some = own[i : i + SCORED_AT_ONCE]
-                total[some] += _log_share(context[some] @ members, place[some])
-        return total / np.log(10)
+        total = np.zeros(len(classes))
+        # In this order tokens that share a group or section stand together.
+        order = np.argsort(self.levels.order[classes])
+        outcomes = self.levels.outcomes(classes[order])
+        context = self._contexts(two[order], one[order])[1]
+        for own, start, end in zip(outcomes, self.levels.starts, self.levels.starts[1:]):
+            size = self.levels.size if end < self.before else end - start
+            family = (own - start) // size
+            cuts = np.flatnonzero(np.diff(family)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(own)]):
+                if a < b:
+                    first = start + family[a] * size
+                    members = self.rows[first : min(first + size, end)].T
+                    for i in range(a, b, SCORED_AT_ONCE):
+                        k = min(i + SCORED_AT_ONCE, b)
+                        total[i:k] += _log_share(context[i:k] @ members, own[i:k] - first)
+        result = np.empty_like(total)
+        result[order] = total / np.log(10)
+        return result
 
     def learn(
         self, two: np.ndarray, one: np.ndarray, classes: np.ndarray, squares: np.ndarray, times: np.ndarray, draw: np.random.Generator
     ) -> None:
         """One step on a batch of tokens; ``squares`` and ``times`` hold each row's squared slopes and steps so far."""
         before, context = self._contexts(two, one)
-        on_context = np.zeros_like(context)
-        slopes = []
-        groups = self.groups
-        for first, true, share, noise in (
-            (self.outcomes, classes, groups.share, NOISE_CLASSES),
-            (self.group_rows, groups.group[classes], groups.group_share, NOISE_GROUPS),
-        ):
-            drawn = np.minimum(np.searchsorted(np.cumsum(share), draw.random(noise)), len(share) - 1)
-            # How likely an outcome is true and not noise follows from its score and its share of the noise.
-            expected = np.log(noise * share).astype(np.float32)
-            wrong = _chance(context @ self.rows[first + drawn].T - expected[drawn])
-            right = self.rows.take(first + true, axis=0)
-            missing = _chance(np.einsum("ij,ij->i", context, right) - expected[true]) - 1
-            on_context += wrong @ self.rows[first + drawn] + right * missing[:, None]
-            slopes.append(_summed(first + np.concatenate([true, drawn]), np.concatenate([context * missing[:, None], wrong.T @ context])))
+        true, share = self.levels.outcomes(classes), self.levels.share
+        level = np.repeat(np.arange(3), NOISE)
+        drawn = np.searchsorted(self.levels.sums, level + draw.random(len(level)))
+        drawn = np.clip(drawn, self.levels.starts[level], self.levels.starts[level + 1] - 1)
+        many = np.log(NOISE).astype(np.float32)
+        # How likely an outcome is true and not noise follows from its score and its share of the noise.
+        noise = self.rows[drawn]
+        wrong = _chance(context @ noise.T - (many[level] + share[drawn]))
+        on_context = wrong @ noise
+        outcomes, slopes = [drawn], [wrong.T @ context]
+        for own, n in zip(true, many):
+            right = self.rows.take(own, axis=0)
+            missing = _chance(np.einsum("ij,ij->i", context, right) - (n + share[own])) - 1
+            right *= missing[:, None]
+            on_context += right
+            outcomes.append(own)
+            slopes.append(context * missing[:, None])
         on_context[:, VECTOR] = 0
-        on_before = on_context @ self.rows[self.maps :].T
-        on_vectors = np.zeros((2 * len(classes), VECTOR + 1), np.float32)
-        on_vectors[: len(classes), :VECTOR] = on_before[:, :VECTOR]
-        on_vectors[len(classes) :, :VECTOR] = on_before[:, VECTOR:]
-        slopes.append(_summed(np.concatenate([two, one]), on_vectors))
-        slopes.append((np.arange(self.maps, len(self.rows)), before.T @ on_context))
-        for rows, slope in slopes:
+        on_before = np.zeros((len(classes), 2, VECTOR + 1), np.float32)
+        on_before[:, :, :VECTOR] = (on_context @ self.rows[self.maps :].T).reshape(-1, 2, VECTOR)
+        outcomes.append(self.before + np.stack([two, one], axis=1).ravel())
+        slopes.append(on_before.reshape(-1, VECTOR + 1))
+        for rows, slope in (
+            _summed(np.concatenate(outcomes), np.concatenate(slopes)),
+            (np.arange(self.maps, len(self.rows)), before.T @ on_context),
+        ):
             new = squares.take(rows, axis=0) + slope**2
             squares[rows] = new
             times[rows] += 1
@@ -270,7 +283,7 @@ def _summed(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> Model:
     """Model of all tokens of ``texts``: each shard of them is read once, and a parameter's values are averaged by its steps."""
-    model = Model(class_groups(vocabulary.class_tokens))
+    model = Model(class_levels(vocabulary.class_tokens))
     start = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
     names = [f"v{i}" for i in range(VECTOR + 1)]
 
