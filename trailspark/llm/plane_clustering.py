@@ -125,14 +125,15 @@ def _moved(packed: DataFrame, centroids: np.ndarray, bits: int) -> np.ndarray:
             for c in np.unique(cluster):
                 own = np.unpackbits(planes[cluster == c].view(np.uint8), axis=1, bitorder="little")
                 sums[c] += weights @ own.sum(axis=0, dtype=np.int64).reshape(bits, COMPONENTS)
-        columns = [pa.array(np.arange(len(count), dtype=np.int32)), pa.array(count), *map(pa.array, sums.T)]
-        yield pa.RecordBatch.from_arrays(columns, ["cluster", "n", *(f"s{i}" for i in range(COMPONENTS))])
+        cluster, component = np.indices(sums.shape, dtype=np.int32)
+        columns = [cluster.ravel(), component.ravel(), np.repeat(count, COMPONENTS), sums.ravel()]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["cluster", "component", "n", "total"])
 
-    parts = packed.mapInArrow(totals, "cluster int, n long, " + ", ".join(f"s{i} long" for i in range(COMPONENTS)))
-    whole = [F.sum(F.col(c).cast("decimal(38,0)")).alias(c) for c in parts.columns[1:]]
+    parts = packed.mapInArrow(totals, "cluster int, component int, n long, total long")
+    whole = parts.groupBy("cluster", "component").agg(F.sum("n").alias("n"), F.sum(F.col("total").cast("decimal(38,0)")).alias("total"))
     moved = centroids.copy()
-    for row in parts.groupBy("cluster").agg(*whole).where("n > 0").collect():
-        moved[row["cluster"]] = [int(row[f"s{i}"]) // int(row["n"]) for i in range(COMPONENTS)]
+    for row in whole.where("n > 0").collect():  # one row per cluster and component
+        moved[row["cluster"], row["component"]] = int(row["total"]) // row["n"]
     return moved
 
 
