@@ -36,6 +36,7 @@ from trailspark.operators.geocode import DEFAULT_RADIUS_KM
 from trailspark.plans.jobs import publish_summary
 from trailspark.schemas import POINT_COLUMNS, RECORDINGS, SUMMARY_COLUMNS
 from trailspark.sources import gpx
+from trailspark.sources.gpx_folder import DEFAULT_PREFIX, stream_folder
 from trailspark.sources.sinks import write_parquet
 
 
@@ -90,15 +91,40 @@ def start_recording_stream(
     ``available_now`` processes everything that has landed, in batches, then
     stops; otherwise the query keeps running with a ``processing_time`` trigger.
     """
+    arriving = recordings_stream(spark, landing_dir, files_per_batch)
+    return _start(spark, arriving, out_root, checkpoint_dir, gazetteer, radius_km, available_now, processing_time)
 
+
+def start_folder_stream(
+    spark: SparkSession,
+    folder: str,
+    out_root: str,
+    checkpoint_dir: str,
+    prefix: str = DEFAULT_PREFIX,
+    gazetteer: DataFrame | None = None,
+    radius_km: float = DEFAULT_RADIUS_KM,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """:func:`start_recording_stream` over a folder of GPX files instead of a folder of recordings rows."""
+    arriving = stream_folder(spark, folder, os.path.join(checkpoint_dir, "folder_log"), prefix)
+    return _start(spark, arriving, out_root, checkpoint_dir, gazetteer, radius_km, available_now, processing_time)
+
+
+def _start(
+    spark: SparkSession,
+    arriving: DataFrame,
+    out_root: str,
+    checkpoint_dir: str,
+    gazetteer: DataFrame | None,
+    radius_km: float,
+    available_now: bool,
+    processing_time: str | None,
+) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, batch, batch_id, out_root, gazetteer, radius_km)
 
-    writer = (
-        recordings_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = arriving.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
