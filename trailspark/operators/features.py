@@ -139,6 +139,37 @@ def trip_summary_from_points(
     return _with_places(trips, geocode_endpoints(points, gazetteer, radius_km), literal_origin)
 
 
+def with_new_places(gazetteer: DataFrame, new_places: DataFrame) -> DataFrame:
+    """Places of both; a new place replaces the one with its ``place_id``."""
+    columns = ["place_id", "latitude", "longitude", "address"]
+    kept = gazetteer.join(new_places.select("place_id"), "place_id", "left_anti")
+    return kept.select(*columns).unionByName(new_places.select(*columns))
+
+
+def addresses_near_new_places(
+    points: DataFrame, gazetteer: DataFrame, new_places: DataFrame, radius_km: float = DEFAULT_RADIUS_KM
+) -> DataFrame:
+    """trip and the addresses of both its ends, for all trips whose addresses new places may have changed.
+
+    An end of a trip can only get another address if a new place, or the former position of a
+    replaced one, is within the radius. Only trips with such an end are looked up in the whole gazetteer.
+    """
+    ends = endpoint_points(points)
+    replaced = gazetteer.join(new_places.select("place_id"), "place_id", "left_semi")
+    moved = replaced.select("latitude", "longitude").unionByName(new_places.select("latitude", "longitude"))
+    # Which of the changed positions is near does not matter, so they need no identity or address.
+    moved = moved.distinct().select(
+        F.lit(0).alias("place_id"), "latitude", "longitude", *[F.lit(None).cast("string").alias(c) for c in ADDRESS_COLUMNS]
+    )
+    near = nearest_place(ends, ["trip", "seq"], moved, radius_km).where(F.col("place_id").isNotNull())
+    affected = ends.join(near.select("trip").distinct(), "trip", "left_semi")
+    places = place_addresses(with_new_places(gazetteer, new_places))
+    return nearest_place(affected, ["trip", "seq"], places, radius_km).groupBy("trip").agg(
+        *[first_non_null(c).alias(f"origin_{c}") for c in ADDRESS_COLUMNS],
+        *[last_row_value(c).alias(f"destination_{c}") for c in ADDRESS_COLUMNS],
+    )
+
+
 def _endpoint_values(literal_origin: bool) -> list[Column]:
     """Aggregates for time and position at both ends of a trip, and the seq of its first and last point."""
     pick_origin = first_row_value if literal_origin else first_non_null

@@ -9,6 +9,8 @@ from the last saved stage without repeating ingestion or geocoding.
 
 from __future__ import annotations
 
+import functools
+import operator
 import os
 import time
 import uuid
@@ -18,11 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.operators.devices import device_of
-from trailspark.operators.features import enrich_points, point_features, trip_summary, trip_summary_from_points
+from trailspark.operators.features import (
+    addresses_near_new_places,
+    enrich_points,
+    point_features,
+    trip_summary,
+    trip_summary_from_points,
+)
 from trailspark.operators.geocode import DEFAULT_RADIUS_KM
 from trailspark.operators.journeys import DEFAULT_PAUSE_MINUTES, JOURNEY_COLUMNS, journey_summary, split_journeys
 from trailspark.operators.trips import timed_seq
-from trailspark.schemas import ENRICHED_COLUMNS, FEATURE_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS
+from trailspark.schemas import ENRICHED_COLUMNS, FEATURE_COLUMNS, POINT_COLUMNS, SUMMARY_COLUMNS, TRIP_ADDRESS_COLUMNS
 from trailspark.session import output_root
 from trailspark.sources import gpx
 from trailspark.operators.hops import BUCKET, bucketed_distinct_points, with_bucket
@@ -223,6 +231,34 @@ def upsert_summary(
     return merged.select(*SUMMARY_COLUMNS)
 
 
+def update_addresses(
+    spark: SparkSession,
+    points: DataFrame,
+    gazetteer: DataFrame,
+    new_places: DataFrame,
+    layout: Layout,
+    radius_km: float = DEFAULT_RADIUS_KM,
+    url: str | None = None,
+) -> DataFrame:
+    """Bring the published trip table up to date with places new to the gazetteer; return the trips that changed.
+
+    ``new_places`` has the gazetteer's columns; rows without a position are left out. The result has
+    one row per trip with any new address value, and all addresses of that trip. Nothing else in the table changes.
+    A repeated run finds nothing to change.
+    """
+    placed = new_places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    published = read_published(spark, SUMMARY_TABLE, url).select(*SUMMARY_COLUMNS)
+    found = addresses_near_new_places(points, gazetteer, placed, radius_km)
+    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in TRIP_ADDRESS_COLUMNS]
+    differs = published.alias("old").join(found.alias("new"), "trip").where(~functools.reduce(operator.and_, same))
+    changed = save_and_reload(spark, differs.select("new.*").select("trip", *TRIP_ADDRESS_COLUMNS), layout.updates)
+    others = [c for c in SUMMARY_COLUMNS if c not in TRIP_ADDRESS_COLUMNS]
+    updated = merge_by_trip(published, published.select(*others).join(changed, "trip"))
+    # Saved before publishing: the new table is made from the one it replaces.
+    publish_table(spark, save_and_reload(spark, updated, layout.trips), SUMMARY_TABLE, url)
+    return changed
+
+
 def start_dates(points: DataFrame) -> DataFrame:
     """trip, start_date: date of the trip's first non-null time in seq order."""
     return points.groupBy("trip").agg(F.to_date(F.min_by("time", timed_seq())).alias("start_date"))

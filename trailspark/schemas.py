@@ -54,6 +54,9 @@ SUMMARY_COLUMNS = (
     + [f"destination_{c}" for c in SUMMARY_ENDPOINT_FIELDS]
 )
 
+# The address columns of both ends of a trip.
+TRIP_ADDRESS_COLUMNS = [f"{side}_{c}" for side in ("origin", "destination") for c in ADDRESS_COLUMNS]
+
 RECORDINGS = T.StructType(
     [
         T.StructField("path", T.StringType(), False),
