@@ -16,6 +16,7 @@ import brute
 from compare import assert_same_rows
 from geodesic_reference import vincenty_km
 from tabledirs import tables
+from trailspark.operators import passages
 from trailspark.operators.classes import divide_by_value
 from trailspark.operators.journeys import split_journeys
 from trailspark.operators.ordered_groups import exact_medians, number_in_groups
@@ -122,6 +123,44 @@ def test_speed_map_by_hour(spark, case):
     assert_same_rows(catalog.speed_map_by_hour(spark, d), rows, ["cell_latitude", "cell_longitude", "hour"], rel=1e-5, abs_tol=1e-9)
 
 
+def _passages(stops):
+    """(from cell, to cell, hour, minutes) of one journey's (time, cell)s, walking on from the end of every visit."""
+    for i, (left, cell) in enumerate(stops[:-1]):
+        if stops[i + 1][1] == cell:
+            continue
+        reached = set()
+        for time, other in stops[i + 1 :]:
+            if other == cell:
+                break
+            if other not in reached:
+                reached.add(other)
+                if time >= left:
+                    yield cell, other, left.hour, (time - left).total_seconds() / 60
+
+
+@pytest.mark.parametrize("cells,block", [(20, 64), (1000, 5)])
+def test_travel_times_by_hour(spark, case, monkeypatch, cells, block):
+    d, hop_rows = case
+    monkeypatch.setattr(passages.cell_passages, "__defaults__", (block,))
+    number, stops = _journeys(hop_rows, 30), collections.defaultdict(list)
+    for h in hop_rows:
+        if h["time"] is not None:
+            cell = math.floor(h["latitude"] * cells), math.floor(h["longitude"] * cells)
+            stops[h["trip"], number[h["trip"], h["seq"]]].append((h["time"], cell))
+    by_hour, usual = collections.defaultdict(list), collections.defaultdict(list)
+    for (trip, _), own in stops.items():
+        for a, b, hour, minutes in _passages(own):
+            by_hour[a, b, hour].append((trip, minutes))
+            usual[a, b].append(minutes)
+    rows = [
+        {**dict(zip(passages.FROM_TO, a + b)), "hour": hour, "passages": len(found), "trips": len({t for t, _ in found}),
+         "median_minutes": statistics.median(m for _, m in found), "usual_minutes": statistics.median(usual[a, b])}
+        for (a, b, hour), found in by_hour.items()
+    ]
+    assert rows
+    assert_same_rows(catalog.travel_times_by_hour(spark, d, cells), rows, [*passages.FROM_TO, "hour"])
+
+
 def _squares(logs):
     mean = sum(logs) / len(logs)
     return sum((x - mean) ** 2 for x in logs)

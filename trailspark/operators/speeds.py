@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailspark.functions.timefmt import hour_of_day, seconds_between
@@ -17,6 +17,11 @@ DEFAULT_CELLS_PER_DEGREE = 20
 DEFAULT_MODES = 4
 
 
+def grid_cell(cells_per_degree: float) -> list[Column]:
+    """The grid cell of a row's latitude and longitude, as two whole numbers."""
+    return [F.floor(F.col(c.removeprefix("cell_")) * float(cells_per_degree)).cast("long").alias(c) for c in CELL]
+
+
 def hop_speeds(points: DataFrame) -> DataFrame:
     """trip, time, latitude, longitude and speed_kmh of every hop, at its second point.
 
@@ -35,7 +40,7 @@ def speed_map_by_hour(points: DataFrame, cells_per_degree: float = DEFAULT_CELLS
     """
     spark = points.sparkSession
     hops = hop_speeds(points).select(
-        *(F.floor(F.col(c.removeprefix("cell_")) * float(cells_per_degree)).cast("long").alias(c) for c in CELL),
+        *grid_cell(cells_per_degree),
         hour_of_day("time").alias("hour"), "trip", "speed_kmh",
     )
     # Read by three aggregates.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.functions.text import coordinate_key
-from trailspark.operators import devices, hotspots, pointops, reports, routes, speeds, timeseries, trips
+from trailspark.operators import devices, hotspots, passages, pointops, reports, routes, speeds, timeseries, trips
 from trailspark.operators.endpoints import trip_endpoints as endpoint_rows
 from trailspark.operators.features import (
     endpoint_features,
@@ -357,6 +357,16 @@ def speed_map_by_hour(
     return speeds.speed_map_by_hour(_points(spark, tables_dir), cells_per_degree)
 
 
+def travel_times_by_hour(
+    spark: SparkSession,
+    tables_dir: str,
+    cells_per_degree: float = speeds.DEFAULT_CELLS_PER_DEGREE,
+    pause_minutes: float = DEFAULT_PAUSE_MINUTES,
+) -> DataFrame:
+    """How long it takes from one area to another at each hour, and what peak hours cost."""
+    return passages.travel_times_by_hour(_points(spark, tables_dir), cells_per_degree, pause_minutes)
+
+
 def trip_travel_modes(spark: SparkSession, tables_dir: str, modes: int = speeds.DEFAULT_MODES) -> DataFrame:
     """Trips sorted into travel modes by their typical speed, so walks and drives can be told apart."""
     return speeds.trip_travel_modes(_points(spark, tables_dir), modes)
