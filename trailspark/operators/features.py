@@ -38,7 +38,7 @@ from trailspark.schemas import (
 def geocode_endpoints(points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """trip, seq and the six address columns of each trip's first and last point."""
     ends = endpoint_points(points)
-    located = nearest_place(ends, ["trip", "seq"], place_addresses(gazetteer), radius_km)
+    located = nearest_place(ends, place_addresses(gazetteer), radius_km)
     return located.select("trip", "seq", *ADDRESS_COLUMNS)
 
 
@@ -104,7 +104,7 @@ def point_features(enriched: DataFrame) -> DataFrame:
 def endpoint_features(points: DataFrame, gazetteer: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
     """The :func:`point_features` rows of each trip's first and last point, the only ones with an address."""
     fields = tuple(c for c in POINT_COLUMNS if c not in ("trip", "seq"))
-    located = nearest_place(endpoint_points(points, fields), ["trip", "seq"], place_addresses(gazetteer), radius_km)
+    located = nearest_place(endpoint_points(points, fields), place_addresses(gazetteer), radius_km)
     return (
         located.join(trip_duration_distance_speed(points), "trip")
         .withColumns({"weekday": weekday_name("time"), "hour": hour_of_day("time")})
@@ -161,10 +161,10 @@ def addresses_near_new_places(
     moved = moved.distinct().select(
         F.lit(0).alias("place_id"), "latitude", "longitude", *[F.lit(None).cast("string").alias(c) for c in ADDRESS_COLUMNS]
     )
-    near = nearest_place(ends, ["trip", "seq"], moved, radius_km).where(F.col("place_id").isNotNull())
+    near = nearest_place(ends, moved, radius_km).where(F.col("place_id").isNotNull())
     affected = ends.join(near.select("trip").distinct(), "trip", "left_semi")
     places = place_addresses(with_new_places(gazetteer, new_places))
-    return nearest_place(affected, ["trip", "seq"], places, radius_km).groupBy("trip").agg(
+    return nearest_place(affected, places, radius_km).groupBy("trip").agg(
         *[first_non_null(c).alias(f"origin_{c}") for c in ADDRESS_COLUMNS],
         *[last_row_value(c).alias(f"destination_{c}") for c in ADDRESS_COLUMNS],
     )

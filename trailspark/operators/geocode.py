@@ -1,38 +1,40 @@
 """Reverse geocoding as a spatial join: the nearest gazetteer place within a radius.
 
-Places and points are bucketed into Earth-centred cubes whose edge is the search
-radius. A place within geodesic distance r of a point has a straight-line chord
-of at most r, so it lies in the point's cube or one of its 26 neighbours. Each
-place is copied into those 27 cubes (the gazetteer is the smaller side), and
-points join on their own cube only: an equi-join with no special case at the
-poles or the antimeridian, and no growth of the point side.
-
-The exact geodesic distance is computed for the surviving candidates only. The
-nearest place wins; distances within one micrometre tie and go to the smallest
-``place_id``. Points without a place in range are kept with nulls.
-
-No broadcast is forced: Spark ships the copied gazetteer to every task while its
-size is under the configured threshold. Beyond that the join is a shuffled
-sort-merge join on the cube, which adaptive execution splits when one cube is hot
-(the ranking of candidates afterwards is partitioned by the point key, not the
-cube, so it does not undo the split).
+Points and places meet in Earth-centred cubes a few radii wide. A place within geodesic
+distance r of a point has a straight-line chord of at most r, so each place is copied to
+every cube that is no farther from it than the radius (the gazetteer is the smaller side).
+Points belong to one cube only: there is no special case at the poles or the antimeridian.
+
+A cube with many points is dealt out to several tasks, each with all places of the cube. In
+a task, a tree of nested boxes finds each point's nearest place without comparing it with all
+the others, so neither the work nor the rows that move grow with how crowded a town is.
+
+The exact geodesic distance is computed for the places so found. The nearest place wins;
+distances within one micrometre tie and go to the smallest ``place_id``. Points without a
+place in range are kept with nulls.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailspark.functions.address import address_fields
-from trailspark.functions.geodesic import MEAN_RADIUS_KM, SHORT_HOP_KM, ecef_km, geodesic_km
+from trailspark.functions.boxtree import BoxTree
+from trailspark.functions.geodesic import MEAN_RADIUS_KM, SHORT_HOP_KM, ecef_km, geodesic_km_sql
 from trailspark.schemas import ADDRESS_COLUMNS
 
 DEFAULT_RADIUS_KM = 6.0
 TIE_KM = 1e-9  # one micrometre
+POINTS_PER_TASK = 200_000
 
-_CELL = ["_cx", "_cy", "_cz"]
+_CUBE = ["_cx", "_cy", "_cz"]
+_CUBE_RADII = 2
+_POINT = ["_qx", "_qy", "_qz"]
+_PLACE = ["_px", "_py", "_pz"]
 
 
 def place_addresses(gazetteer: DataFrame) -> DataFrame:
@@ -40,116 +42,54 @@ def place_addresses(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.select("place_id", "latitude", "longitude", *address_fields("address"))
 
 
-def _with_cells(df: DataFrame, lat: str, lon: str, edge_km: float, prefix: str) -> DataFrame:
-    x, y, z = ecef_km(lat, lon)
-    df = df.withColumns({f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": z})
-    return df.withColumns(
-        {
-            cell: F.floor(F.col(f"{prefix}{axis}") / F.lit(edge_km))
-            for cell, axis in zip(_CELL, "xyz")
-        }
-    )
-
-
-def _neighbour_copies(places: DataFrame, edge_km: float) -> DataFrame:
-    """Each place once for each of the 27 cubes around (and including) its own."""
-    cells = _with_cells(places, "latitude", "longitude", edge_km, "_p")
-    offsets = F.array(
-        *[
-            F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-            for dx in (-1, 0, 1)
-            for dy in (-1, 0, 1)
-            for dz in (-1, 0, 1)
-        ]
-    )
-    exploded = cells.withColumn("_o", F.explode(offsets))
-    return exploded.select(
-        *[c for c in cells.columns if c not in _CELL],
-        (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
-        (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
-        (F.col("_cz") + F.col("_o.dz")).alias("_cz"),
-    )
-
-
-def _nearest_in_cubes(
-    points: DataFrame,
-    keys: list[str],
-    places: DataFrame,
-    edge: float,
-    radius_km: float,
-    lat: str,
-    lon: str,
-    settled: Column | None = None,
-) -> DataFrame:
-    """Best place among those with a chord of at most ``edge`` (cube side) and geodesic <= radius.
-
-    Returns the point columns plus ``_best`` (null when nothing qualifies). Points
-    that are ``settled`` are passed through without a search.
-    """
-    copies = _neighbour_copies(places, edge).withColumnsRenamed({"latitude": "_plat", "longitude": "_plon"})
-    pts = _with_cells(points, lat, lon, edge, "_q")
-    if settled is not None:
-        # Moved to cubes beyond the globe, which hold no place; unlike null keys these stay spread over the tasks.
-        beyond = F.lit(4 * math.ceil(7000.0 / edge))
-        pts = pts.withColumn("_cx", F.when(settled, F.col("_cx") + beyond).otherwise(F.col("_cx")))
-    chord = F.sqrt(
-        (F.col("_qx") - F.col("_px")) ** 2 + (F.col("_qy") - F.col("_py")) ** 2 + (F.col("_qz") - F.col("_pz")) ** 2
-    )
-    cond = [pts[c] == copies[c] for c in _CELL] + [chord <= F.lit(edge * (1 + 1e-9) + 1e-9)]
-    joined = pts.join(copies, cond, "left").drop(*[copies[c] for c in _CELL])
-    if radius_km <= SHORT_HOP_KM:
-        # Every candidate is a short hop: the geodesic follows from the chord already at hand.
-        exact = 2.0 * MEAN_RADIUS_KM * F.asin(F.least(F.lit(1.0), chord / (2.0 * MEAN_RADIUS_KM)))
-    else:
-        exact = geodesic_km(lat, lon, "_plat", "_plon")
-    in_range = joined.withColumn("_d", F.when(exact <= F.lit(radius_km), exact))
-
-    # Partitioned by the point key alone: after a broadcast join the points keep their
-    # own clustering (no shuffle); after a shuffled join on the cube this is a separate
-    # exchange, which leaves adaptive execution free to split a hot cube in the join.
-    part = Window.partitionBy(*keys)
-    by_distance = part.orderBy(F.col("_d").asc_nulls_last(), F.col("place_id"))
-    # Range frame in micrometres: every candidate no more than 1 um farther than this row.
-    ties = part.orderBy((F.col("_d") / F.lit(TIE_KM)).asc_nulls_last()).rangeBetween(Window.unboundedPreceding, 1)
-    best = F.min_by(F.struct("place_id", "_d", *ADDRESS_COLUMNS), F.when(F.col("_d").isNotNull(), F.col("place_id")))
-    return in_range.select(
-        *points.columns,
-        F.row_number().over(by_distance).alias("_rn"),
-        best.over(ties).alias("_best"),
-    ).where(F.col("_rn") == 1).drop("_rn")
-
-
 def nearest_place(
     points: DataFrame,
-    keys: list[str],
     places: DataFrame,
     radius_km: float = DEFAULT_RADIUS_KM,
     lat: str = "latitude",
     lon: str = "longitude",
-    coarse_fraction: float = 0.25,
+    points_per_task: int = POINTS_PER_TASK,
 ) -> DataFrame:
     """Attach the nearest place within ``radius_km`` to each row of ``points``.
 
-    ``points`` must be unique on ``keys``. ``places`` is the output of
-    :func:`place_addresses` (or any frame with place_id, latitude, longitude and
-    the address columns). Returns every column of ``points`` plus ``place_id``,
-    ``distance_km`` and the six address columns, null when nothing is in range.
-
-    The search runs in two passes. The first uses cubes of ``coarse_fraction``
-    of the radius, which hold few candidates; a point whose best candidate there
-    is clearly inside that smaller sphere is final, because any nearer place
-    (or tie) must be among those candidates. Only the remaining points are
-    searched with cubes of the full radius. Both passes are steps of one plan, so
-    the points are computed once.
+    ``places`` is the output of :func:`place_addresses` (or any frame with place_id,
+    latitude, longitude and the address columns). Returns every column of ``points`` plus
+    ``place_id``, ``distance_km`` and the six address columns, null when nothing is in range.
     """
     radius = float(radius_km)
-    inner = radius * coarse_fraction
-    base = places.select("place_id", "latitude", "longitude", *ADDRESS_COLUMNS)
-    near = _nearest_in_cubes(points, keys, base, inner, radius, lat, lon).withColumnRenamed("_best", "_near")
-    settled = F.coalesce(F.col("_near._d") <= F.lit(inner * (1 - 1e-6)), F.lit(False))
-    found = _nearest_in_cubes(near, keys, base, radius, radius, lat, lon, settled)
-    found = found.withColumn("_place", F.when(settled, F.col("_near")).otherwise(F.col("_best")))
-    return found.select(
+    # Nothing is nearer than zero, so a search for equal positions has cubes of one kilometre.
+    edge = _CUBE_RADII * radius or 1.0
+    placed = points.withColumns(dict(zip(_POINT, ecef_km(lat, lon))))
+    # Rows without a position are in a cube of their own, far from any place.
+    placed = placed.withColumns(
+        {c: F.coalesce(F.floor(F.col(q) / edge), F.lit(2**40)) for c, q in zip(_CUBE, _POINT)}
+    )
+    parts = placed.groupBy(*_CUBE).agg(F.ceil(F.count("*") / points_per_task).alias("_parts"))
+    spread = F.pmod(F.xxhash64(*points.columns), F.coalesce("_parts", F.lit(1)))
+    placed = placed.join(parts, _CUBE, "left").withColumn("_part", spread).drop("_parts")
+
+    copies = places.where("place_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL").select(
+        "place_id", F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon"), *ADDRESS_COLUMNS,
+        *[c.alias(p) for c, p in zip(ecef_km("latitude", "longitude"), _PLACE)],
+    )
+    carried = copies.schema
+    within = radius * (1 + 1e-9) + TIE_KM
+    for c, p in zip(_CUBE, _PLACE):
+        cubes = F.sequence(F.floor((F.col(p) - within) / edge), F.floor((F.col(p) + within) / edge))
+        copies = copies.withColumn(c, F.explode(cubes))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    copies = copies.join(parts, _CUBE).withColumn("_part", every_part).drop("_parts")
+
+    kept = [*points.columns, *_POINT]
+    near = T.StructField("_near", T.ArrayType(carried))
+
+    def search(some: pa.Table, around: pa.Table) -> pa.Table:
+        return some.select(kept).append_column("_near", _nearest(some, around.select(carried.names), within))
+
+    keys = [*_CUBE, "_part"]
+    schema = T.StructType([*placed.select(*kept).schema, near])
+    found = placed.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(search, schema)
+    return _choose(found, radius, lat, lon).select(
         *points.columns,
         F.col("_place.place_id").alias("place_id"),
         F.col("_place._d").alias("distance_km"),
@@ -157,6 +97,43 @@ def nearest_place(
     )
 
 
+def _nearest(points: pa.Table, places: pa.Table, within: float) -> pa.Array:
+    """For each point the rows of ``places`` that may be its nearest place: one, unless distances tie."""
+
+    def positions(rows: pa.Table, columns: list[str]) -> np.ndarray:
+        return np.stack([rows[c].to_numpy() for c in columns], axis=1)
+
+    point = place = np.zeros(0, np.int64)
+    if len(points) and len(places):
+        # Of places at one position only the smallest place_id can win.
+        where = positions(places, _PLACE)
+        order = np.lexsort((places["place_id"].to_numpy(), *where.T))
+        where = where[order]
+        first = np.append(True, (where[1:] != where[:-1]).any(axis=1))
+        point, place = BoxTree(where[first]).nearest(positions(points, _POINT), within, TIE_KM)
+        place = order[first][place]
+    ends = np.append(0, np.cumsum(np.bincount(point, minlength=len(points))))
+    rows = places.take(pa.array(place)).combine_chunks().to_struct_array()
+    rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+
+
+def _choose(found: DataFrame, radius: float, lat: str, lon: str) -> DataFrame:
+    """Add ``_place``, the winner of ``_near`` with its geodesic distance ``_d``; null when none is within the radius."""
+    if radius <= SHORT_HOP_KM:
+        # Every candidate is a short hop: the geodesic follows from the chord.
+        chord = "sqrt(" + " + ".join(f"pow({q} - p.{p}, 2)" for q, p in zip(_POINT, _PLACE)) + ")"
+        exact = f"2.0D * {MEAN_RADIUS_KM!r}D * asin(least(1.0D, {chord} / {2.0 * MEAN_RADIUS_KM!r}D))"
+    else:
+        exact = geodesic_km_sql(f"`{lat}`", f"`{lon}`", "p._plat", "p._plon")
+    fields = ", ".join(f"p.{c} AS {c}" for c in ADDRESS_COLUMNS)
+    measured = F.expr(f"transform(_near, p -> struct(p.place_id AS place_id, {exact} AS _d, {fields}))")
+    found = found.withColumn("_near", measured)
+    found = found.withColumn("_least", F.array_min(F.transform("_near", lambda p: p["_d"])))
+    tied = F.filter("_near", lambda p: (p["_d"] <= F.col("_least") + TIE_KM) & (p["_d"] <= radius))
+    return found.withColumn("_place", F.array_min(tied))
+
+
 # Reference SQL (DuckDB dialect) for reading the address fields of the gazetteer.
 GAZETTEER_ADDRESS_FIELDS_SQL = """
 SELECT place_id, latitude, longitude,
