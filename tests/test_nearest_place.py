@@ -8,7 +8,8 @@ import random
 import pytest
 
 from geodesic_reference import vincenty_km
-from trailspark.operators.geocode import nearest_place
+from trailspark.operators.geocode import nearest_place, place_addresses
+from trailspark.operators.reports import approx_distinct_trips_per_city
 from trailspark.schemas import ADDRESS_COLUMNS
 
 PLACE = "place_id long, latitude double, longitude double, " + ", ".join(f"{c} string" for c in ADDRESS_COLUMNS)
@@ -41,3 +42,17 @@ def test_crowded_town(spark, radius, spread):
         assert got[i].place_id == best
         assert got[i][ADDRESS_COLUMNS[0]] == (None if best is None else f"{ADDRESS_COLUMNS[0]} {best}")
         assert best is None or math.isclose(got[i].distance_km, least, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_trips_per_city_in_a_crowded_town(spark):
+    """Made-up town: 3,000 points within reach of 3,000 places, 9 million pairs, none of which need to be compared."""
+    places = spark.range(3000).selectExpr(
+        "id AS place_id", "50 + (id % 60) / 10000 AS latitude", "8 + floor(id / 60) / 10000 AS longitude",
+        "map('city', if(id % 60 < 30, 'South', 'North')) AS address",
+    )
+    points = spark.range(3000).selectExpr(
+        "concat('trip ', id % 50) AS trip", "id AS seq", "50 + (id % 60) / 10000 AS latitude", "8 + (id % 50) / 10000 AS longitude"
+    )
+    found = approx_distinct_trips_per_city(nearest_place(points, place_addresses(places)))
+    got = {r.city: (r.points, r.trips_estimate) for r in found.collect()}
+    assert got == {"North": (1500, 50), "South": (1500, 50)}

@@ -72,7 +72,7 @@ def nearest_place(
         "place_id", F.col("latitude").alias("_plat"), F.col("longitude").alias("_plon"), *ADDRESS_COLUMNS,
         *[c.alias(p) for c, p in zip(ecef_km("latitude", "longitude"), _PLACE)],
     )
-    carried = copies.schema
+    carried = T.StructType([T.StructField(f.name, f.dataType) for f in copies.schema])
     within = radius * (1 + 1e-9) + TIE_KM
     for c, p in zip(_CUBE, _PLACE):
         cubes = F.sequence(F.floor((F.col(p) - within) / edge), F.floor((F.col(p) + within) / edge))
@@ -113,8 +113,8 @@ def _nearest(points: pa.Table, places: pa.Table, within: float) -> pa.Array:
         point, place = BoxTree(where[first]).nearest(positions(points, _POINT), within, TIE_KM)
         place = order[first][place]
     ends = np.append(0, np.cumsum(np.bincount(point, minlength=len(points))))
-    rows = places.take(pa.array(place)).combine_chunks().to_struct_array()
-    rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+    rows = places.take(pa.array(place))
+    rows = pa.StructArray.from_arrays([c.combine_chunks() for c in rows.columns], names=rows.column_names)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
 
