@@ -44,6 +44,16 @@ def test_held_out_accuracy(labelled, odd_docs, no_docs, fit, score, label):
     score(docs, fit(docs, labels.where("false"))).limit(5).collect()  # nothing to learn from
 
 
+def test_quality_counts_every_label(spark):
+    """Made-up texts, 11,000 of them labelled: exactly as many score below the limit as were rejected."""
+    text = "concat_ws(' ', transform(sequence(1, 20 + id % 37), i -> concat(repeat('a', 1 + hash(id, i) & 7), if(hash(i, id) & 15 < 1 + 4 * quality, '', '%%'))))"
+    table = spark.range(11_000).selectExpr("id AS doc_id", "int(id % 3 != 0) AS quality").selectExpr("doc_id", "quality", text.replace("id", "doc_id"))
+    docs = table.toDF("doc_id", "quality", "text").cache()
+    learned = docs.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+    rejected = learned.where("quality = 0").count()
+    assert score_quality(learned, fit_quality(docs.drop("quality"), docs.drop("text"))).where("predicted = 0").count() == rejected
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = np.round(draw.standard_normal((900, 12)), 1)  # ties are common

@@ -3,8 +3,12 @@
 Each preference pair sets a document that people kept against one they rejected.
 The chance that the first wins is the logistic function of the difference of their
 strengths, and a strength is a weighted sum of simple text measures. Fitting the
-weights to many pairs gives a strength for any text; the least acceptable one is the
+weights to the pairs gives a strength for any text; the least acceptable one is the
 quantile of strengths that corresponds to the share of rejected documents.
+
+Every labelled text counts, however many there are: texts are dealt out to groups in which
+each of them is paired with several of the other kind, and every step of the fit adds up
+the pairs of all groups with Spark.
 """
 
 from __future__ import annotations
@@ -18,12 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trailspark.llm.labelled import in_fold, labelled_sample
+from trailspark.llm.labelled import in_fold
+from trailspark.llm.stages import saved
 from trailspark.llm.wordhash import words
+from trailspark.operators.ranking import global_row_number
 
 LEAST_SCORE = 0.3
-SAMPLE_PER_LABEL = 4000
-PAIRS = 40_000
+GROUP_TEXTS = 4000
+LEAST_OF_A_KIND = 20
+OPPONENTS = 4
+RIDGE = 1 / 40_000
+STEPS = 25
 
 _CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:!?'\"-()", b"|", b"#$%&*+/<=>@[\\]^_`{}~", b" \t\n\r\v\f")
 
@@ -68,61 +77,105 @@ def _by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    centre: np.ndarray
     weights: np.ndarray
     threshold: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """0 to 1; ``LEAST_SCORE`` at the threshold."""
-        strength = (_measures(texts) - self.centre) @ self.weights
+        strength = _measures(texts) @ self.weights
         shifted = np.clip(strength - self.threshold, -500, 500)
         return 1 / (1 + np.exp(-shifted) * (1 - LEAST_SCORE) / LEAST_SCORE)
 
 
-def fit_pairs(better: np.ndarray, worse: np.ndarray, pairs: int = PAIRS, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Weights that make ``better`` rows win against ``worse`` ones: Newton steps on the logistic loss."""
-    chance = np.random.default_rng(7)
-    gap = better[chance.integers(len(better), size=pairs)] - worse[chance.integers(len(worse), size=pairs)]
-    weights = np.zeros(gap.shape[1])
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-        slope = gap.T @ lost - ridge * weights
-        curve = (gap * (lost * (1 - lost))[:, None]).T @ gap + ridge * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curve, slope)
-    return weights
+def _rows(measures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of measures as a matrix."""
+    flat = measures.combine_chunks() if isinstance(measures, pa.ChunkedArray) else measures
+    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
-    """Learn from labels outside the held-out fold; only measures of up to ``2 * per_label`` texts reach the driver.
+def _lists(rows: np.ndarray) -> pa.Array:
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.reshape(-1)))
 
-    Without labels of both kinds nothing can be ranked: every text then scores 0.5 or so.
-    """
-    sample, share = labelled_sample(docs, labels, "quality", per_label, in_fold(F.col("doc_id")))
+
+def _measured(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """id, measures and label of every labelled document outside the held-out fold."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _measures(batch.column(0))
-            flat = pa.array(rows.reshape(-1))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), flat)
-            yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["measures", "label"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(_measures(batch.column(1)))], ["_id", "measures"])
 
-    seen = sample.mapInArrow(measure, "measures array<double>, label int").toArrow()
-    label = seen["label"].to_numpy()
-    width = _measures(pa.array([""])).shape[1]
-    rows = np.array(seen["measures"].combine_chunks().flatten()).reshape(-1, width)
-    order = np.lexsort(rows.T)  # rows arrive in any order
+    docs = docs.where(F.col("doc_id").isNotNull() & ~in_fold(F.col("doc_id"))).select("doc_id", "text")
+    schema = T.StructType([T.StructField("_id", docs.schema["doc_id"].dataType), T.StructField("measures", T.ArrayType(T.DoubleType()))])
+    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("label"))
+    # Measured before the join, which then moves no texts.
+    return docs.mapInArrow(measure, schema).join(known, "_id")
+
+
+def _pairs(texts: pa.Table) -> pa.Table:
+    """Measures of a kept text less those of a rejected one; each text of the group meets ``OPPONENTS`` or more."""
+    rows, label = _rows(texts["measures"]), texts["label"].to_numpy()
+    order = np.lexsort((*rows.T, texts["_order"].to_numpy()))  # rows arrive in any order
     rows, label = rows[order], label[order]
-    if not (label == 1).any() or not (label == 0).any():
-        return QualityModel(np.zeros(width), np.zeros(width), -1.0)
-    centre = rows.mean(axis=0)
-    weights = fit_pairs(rows[label == 1], rows[label == 0])
-    strength = (rows - centre) @ weights
-    # The quantile is taken with each label counted at its share of all labels.
-    heft = np.where(label == 1, share / (label == 1).sum(), (1 - share) / (label == 0).sum())
-    order = np.argsort(strength)
-    below = int(np.searchsorted(np.cumsum(heft[order]), 1 - share - 1e-9))
-    next_one = min(below + 1, len(order) - 1)
-    return QualityModel(centre, weights, float(strength[order[below]] + strength[order[next_one]]) / 2)
+    better, worse = rows[label == 1], rows[label == 0]
+    if not len(better) or not len(worse):
+        return pa.table({"gap": _lists(rows[:0])})
+    turn = np.arange(max(len(better), len(worse)))
+    gaps = [better[(turn + i * (len(better) < len(worse))) % len(better)] - worse[(turn + i * (len(better) >= len(worse))) % len(worse)] for i in range(OPPONENTS)]
+    return pa.table({"gap": _lists(np.concatenate(gaps))})
+
+
+def fit_pairs(gaps: DataFrame, width: int) -> np.ndarray:
+    """Weights that make kept texts win all their pairs: Newton steps on the logistic loss, each one pass over ``gaps``."""
+    weights = np.zeros(width)
+    for _ in range(STEPS):
+
+        def add_up(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((width + 1, width + 1))
+            for batch in batches:
+                gap = _rows(batch.column(0))
+                lost = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
+                total[:width, :width] += (gap * (lost * (1 - lost))[:, None]).T @ gap
+                total[width, :width] += gap.T @ lost
+                total[width, width] += len(gap)
+            yield pa.RecordBatch.from_arrays([_lists(total.reshape(1, -1))], ["total"])
+
+        # One small matrix per task.
+        total = _rows(gaps.mapInArrow(add_up, "total array<double>").toArrow()["total"])
+        total = total[np.lexsort(total.T)].sum(axis=0).reshape(width + 1, width + 1)
+        ridge = RIDGE * total[width, width]
+        step = np.linalg.solve(total[:width, :width] + ridge * np.eye(width), total[width, :width] - ridge * weights)
+        weights = weights + step
+        if np.abs(step).max() <= 1e-6 * np.abs(weights).max():
+            break
+    return weights
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all labels outside the held-out fold.
+
+    Without labels of both kinds nothing can be ranked: every text then scores 0.5 or so.
+    """
+    width = _measures(pa.array([""])).shape[1]
+    texts = saved(_measured(docs, labels), "measured")
+    counts = dict(texts.groupBy("label").count().collect())
+    kept, rejected = counts.get(1, 0), counts.get(0, 0)
+    if not kept or not rejected:
+        return QualityModel(np.zeros(width), -1.0)
+    groups = max(1, min((kept + rejected) // GROUP_TEXTS, min(kept, rejected) // LEAST_OF_A_KIND))
+    order = F.xxhash64("_id")
+    dealt = texts.select("measures", "label", order.alias("_order"), F.pmod(order, F.lit(groups)).alias("_group"))
+    weights = fit_pairs(saved(dealt.groupBy("_group").applyInArrow(_pairs, "gap array<double>"), "pairs"), width)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_rows(batch.column(0)) @ weights), batch.column(1)], ["strength", "_order"])
+
+    # As many strengths lie below the threshold as texts were rejected.
+    rated = texts.select("measures", order).mapInArrow(rate, "strength double, _order long")
+    ranked = global_row_number(rated, [F.col("strength"), F.col("_order")])
+    middle = ranked.where(F.col("rank").between(rejected, rejected + 1)).agg(F.avg("strength")).first()[0]
+    return QualityModel(weights, float(middle))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
