@@ -4,9 +4,9 @@ Two people on one ride, or a phone and a watch, give two trips where demand repo
 should count one. A trip is taken as a second recording of another one if most of its
 points have a point of the other nearby, in time and in space.
 
-Space and time are cut into boxes four times as wide as what counts as nearby. Each point
+Space and time are cut into boxes several times as wide as what counts as nearby. Each point
 is looked up in its own box only, while the points it is compared with are copied to every
-box they are near: five copies on average. So a trip is never compared with another as a
+box they are near: fewer than two copies on average. So a trip is never compared with another as a
 whole, however long both are, and only trips that meet are compared at all.
 """
 
@@ -27,7 +27,8 @@ DEFAULT_METRES = 100.0
 DEFAULT_MIN_SHARE = 0.8
 
 _BOX = ["bt", "bx", "by", "bz"]
-_WIDTH = 4
+# Width of a box in reaches. Longer times would compare more points of one trip with each other.
+_WIDTH = {"bt": 8, "bx": 16, "by": 16, "bz": 16}
 
 
 def rides_recorded_twice(
@@ -45,9 +46,8 @@ def rides_recorded_twice(
     that has no others keeps its row. Repeated rows count once.
     """
     spark = points.sparkSession
-    x, y, z = ecef_km("latitude", "longitude")
     at = F.unix_micros(F.col("time").cast("timestamp"))
-    placed = distinct_points(points).select("trip", "seq", "latitude", "longitude", at.alias("t"), x.alias("x"), y.alias("y"), z.alias("z"))
+    placed = distinct_points(points).select("trip", "seq", "latitude", "longitude", at.alias("t"))
     # Both sides of the join and the totals read the points.
     path = new_version(os.path.join(output_root(spark), "timed_points"))
     placed = save_and_reload(spark, placed, path, compression="zstd")
@@ -69,15 +69,18 @@ def rides_recorded_twice(
 
 
 def _meetings(placed: DataFrame, seconds: float, km: float) -> DataFrame:
-    """trip, seq, other: once for each point and each other trip that has a point near it."""
+    """trip, seq, other and the point's box: once for each point and each other trip that has a point near it."""
     reach = {"bt": ("t", seconds * 1e6), "bx": ("x", km), "by": ("y", km), "bz": ("z", km)}
 
     def box(axis: str, value: Column) -> Column:
         # Nothing is nearer than zero, so points that must agree exactly have boxes of one unit.
-        return F.floor(value / F.lit(_WIDTH * float(reach[axis][1]) or 1.0))
+        return F.floor(value / F.lit(_WIDTH[axis] * float(reach[axis][1]) or 1.0))
 
-    own = placed.withColumns({b: box(b, F.col(reach[b][0])) for b in _BOX})
-    copies = placed.select(
+    # Boxes need x, y and z too, but these are computed again after rows have moved: they are longer than the coordinates.
+    around = placed.withColumns(dict(zip("xyz", ecef_km("latitude", "longitude"))))
+    own = around.withColumns({b: box(b, F.col(reach[b][0])) for b in _BOX}).drop(*"xyz").repartition(*_BOX)
+    own = own.withColumns(dict(zip("xyz", ecef_km("latitude", "longitude"))))
+    copies = around.select(
         F.col("trip").alias("other"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"),
         *[F.col(c).alias(f"{c}2") for c in "txyz"],
     )
@@ -85,10 +88,14 @@ def _meetings(placed: DataFrame, seconds: float, km: float) -> DataFrame:
         value, within = F.col(f"{reach[b][0]}2"), F.lit(float(reach[b][1]) * (1 + 1e-9))
         copies = copies.withColumn(b, F.explode(F.sequence(box(b, value - within), box(b, value + within))))
 
+    copies = copies.drop("x2", "y2", "z2").repartition(*_BOX)
+    copies = copies.withColumns(dict(zip(("x2", "y2", "z2"), ecef_km("lat2", "lon2"))))
+
     chord = F.sqrt(sum((F.col(a) - F.col(f"{a}2")) ** 2 for a in "xyz"))
     if km <= SHORT_HOP_KM:
         away = 2.0 * MEAN_RADIUS_KM * F.asin(F.least(F.lit(1.0), chord / (2.0 * MEAN_RADIUS_KM)))
     else:
         away = geodesic_km("latitude", "longitude", "lat2", "lon2")
     near = (F.col("trip") != F.col("other")) & (F.abs(F.col("t") - F.col("t2")) <= seconds * 1e6) & (away <= km)
-    return own.join(copies, _BOX).where(near).select("trip", "seq", "other").distinct()
+    # With the box, of which a point has one, repeats are dropped where the join left them, without moving the rows again.
+    return own.join(copies, _BOX).where(near).select(*_BOX, "trip", "seq", "other").distinct()
